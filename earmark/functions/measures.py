@@ -15,8 +15,14 @@ SCORE_DECIMALS = 9
 
 
 def has_valid_hours(max_hours: float = MAX_SESSION_HOURS) -> Column:
-    """Whether both hour columns of a session lie in ``[0, max_hours]``. Never null, so it can be negated."""
-    hours, long_hours = (F.col(name).isNotNull() & F.col(name).between(0.0, max_hours) for name in (HOURS, LONG_HOURS))
+    """Whether both hour columns of a session lie in ``[0, max_hours]``. Never null, so it can be negated.
+
+    NaN fails the range anyway. It is named because Parquet statistics leave it out: a search for invalid rows by
+    range alone would skip the files in which it is the only flaw.
+    """
+    hours, long_hours = (
+        F.col(name).isNotNull() & ~F.isnan(name) & F.col(name).between(0.0, max_hours) for name in (HOURS, LONG_HOURS)
+    )
     return hours & long_hours
 
 

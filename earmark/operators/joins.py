@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from earmark.operators.frames import shuffle_width
 # A key with at least this share of the rows is hot, so there are at most 200 of them.
 HOT_KEY_SHARE = 0.005
 
+# Salts fall on partitions at random, so each must be a small part of a partition for the load to even out.
+_SALTS_PER_PARTITION = 32
+
 _ROUTE, _SALT = "_route", "_salt"
 
 
@@ -58,7 +63,7 @@ class DimensionJoin:
     """Joins anything drawn from a table of ``facts`` to anything drawn from a ``dimension``, on ``key``.
 
     A dimension within the session's broadcast limit is broadcast. A larger one is shuffled: the rows of hot keys are
-    then dealt over all tasks by a salt, and those keys' dimension rows are repeated once per salt. The salt is a
+    then dealt over many tasks by a salt, and those keys' dimension rows are repeated once per salt. The salt is a
     hash of the row, so a retried task deals its rows as the lost one did.
     """
 
@@ -70,18 +75,24 @@ class DimensionJoin:
         return fits_broadcast(self._dimension)
 
     @cached_property
-    def hot_keys(self) -> list:
-        """Every key with at least ``HOT_KEY_SHARE`` of the facts, and possibly some harmless others."""
-        keys = self._facts.select(self._key)
-        return keys.stat.freqItems([self._key], HOT_KEY_SHARE).first()[0]
+    def hot_shares(self) -> dict[Any, float]:
+        """Each hot key, null included, with its share of the facts."""
+        counts = self._facts.groupBy(self._key).count()
+        shares = counts.select(self._key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
+        return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_broadcast:
             return rows.join(F.broadcast(lookup), self._key, how)
-        key, salts = F.col(self._key), shuffle_width(rows.sparkSession)
-        is_hot = key.isNull() | key.isin([value for value in self.hot_keys if value is not None])
-        row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        repeated = lookup.where(key.isNotNull()).withColumn(_SALT, every_salt)
-        return rows.withColumn(_SALT, row_salt).join(repeated, [self._key, _SALT], how).drop(_SALT)
+        salts = self._salt_count()
+        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+        keyed = lookup.where(F.col(self._key).isNotNull())
+        repeated = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [self._key, _SALT], how).drop(_SALT)
+
+    def _salt_count(self) -> Column:
+        """The number of salts of a row's key: in proportion to its share if it is hot, else 1."""
+        key, for_all_rows = F.col(self._key), _SALTS_PER_PARTITION * shuffle_width(self._facts.sparkSession)
+        hot = (F.when(key.eqNullSafe(value), math.ceil(share * for_all_rows)) for value, share in self.hot_shares.items())
+        return F.coalesce(*hot, F.lit(1))

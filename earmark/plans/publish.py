@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,9 @@ from earmark.preparation.usage import Usage
 from earmark.quality import audits
 from earmark.reports import audience
 from earmark.schema import MART_NAMES
-from earmark.sources.inputs import read_sessions, read_titles
+from earmark.sources.inputs import DataFolder, read_sessions, read_titles
 from earmark.sources.mart_store import MartStore
+from earmark.sources.scratch import fresh_path
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,13 @@ def publish(
     return Publication(stored, reports.tables)
 
 
+def publish_folder(spark: SparkSession, data_dir: str, output_root: str | None = None, **options: Any) -> Publication:
+    """Run :func:`publish` on the exports in a data folder; by default into a new folder in the checkpoint folder."""
+    folder = DataFolder(spark, data_dir)
+    root = output_root or fresh_path(spark, "marts")
+    return publish(spark, folder.path("sessions"), folder.path("titles"), root, **options)
+
+
 def _diagnose(exported: DataFrame, session_filter: SessionFilter, usage: Usage, reports: RunReports) -> None:
     titles, selected = usage.catalog.titles, session_filter.apply(exported)
     reports.deliver(

@@ -18,7 +18,7 @@ from earmark.operators.changes import SESSION_RULES, TITLE_RULES, Revision
 from earmark.operators.frames import union_all
 from earmark.plans import session_archive
 from earmark.plans.merge import FedTable
-from earmark.plans.publish import JoinAddedRows, Publication, publish
+from earmark.plans.publish import JoinAddedRows, publish_folder
 from earmark.plans.refresh import refresh_all, refresh_dates
 from earmark.plans.restatement import changed_completions
 from earmark.plans.run_reports import audit_metrics, report_lines
@@ -36,13 +36,6 @@ from earmark.sources.scratch import fresh_path
 log = logging.getLogger(__name__)
 
 
-def publish_folder(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> Publication:
-    """Run :func:`earmark.plans.publish.publish`, with any of its options, on the exports in a data folder."""
-    folder = DataFolder(spark, data_dir)
-    root = output_root or fresh_path(spark, "marts")
-    return publish(spark, folder.path("sessions"), folder.path("titles"), root, **options)
-
-
 def publish_marts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The default run: publish all five marts, and return the rows and hours of each."""
     return mart_totals(publish_folder(spark, data_dir, output_root).marts)

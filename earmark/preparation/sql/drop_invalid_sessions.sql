@@ -1 +1 @@
-SELECT * FROM sessions WHERE "hours" BETWEEN 0 AND 24 AND hours_sessions_long BETWEEN 0 AND 24
+SELECT * EXCLUDE (session_date, day_of_week, is_valid) FROM $checked_sessions WHERE is_valid

@@ -13,13 +13,16 @@ INPUT_TABLES = ("sessions", "titles", "session_feed", "title_feed")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """The result of a DuckDB statement over the input tables in a data folder."""
+    """The result of a DuckDB statement over the input tables in a data folder.
+
+    The files are loaded rather than queried in place, where DuckDB would trust statistics that leave out NaN.
+    """
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -47,3 +50,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result as tuples, sorted with nulls last."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted((tuple(row) for row in rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a small query and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder with their modification times, to tell whether any was touched."""
+    files = {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+    assert files
+    return files

@@ -1,0 +1,24 @@
+"""Every query copes with tables that have no rows."""
+
+import pytest
+
+from earmark.registry import all_queries
+from earmark.sql_text import statement, statement_files
+from tests.comparison import assert_same_rows, run_sql
+from tests.samples import write_folder
+
+ROWS_WITHOUT_DATA = {"median_duration": 1, "recommender_backtest": 6, "write_marts": 41}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    result = all_queries()[name](spark, empty_dir).toArrow()
+    if name in statement_files():
+        assert_same_rows(result, run_sql(statement(name), empty_dir))
+    else:
+        assert result.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
