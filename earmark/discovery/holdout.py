@@ -28,9 +28,7 @@ class Holdout:
     def at(cls, usage: Usage, cutoff: date | str, days: int = HOLDOUT_DAYS) -> Holdout:
         """History up to and including ``cutoff``; targets are first played in the ``days`` after it."""
         known = usage.identified().until(as_date(cutoff) + timedelta(days))
-        flagged = known.with_column("in_history", F.col(BUSINESS_DATE) <= date_literal(cutoff))
-        pairs = flagged.tallies(USER, TITLE, "in_history").groupBy(USER, TITLE)
-        pairs = stage(pairs.agg(F.bool_or("in_history").alias("in_history")), "holdout")
+        pairs = stage(known.per_pair((F.min(BUSINESS_DATE) <= date_literal(cutoff)).alias("in_history")), "holdout")
         history = pairs.where(F.col("in_history")).select(USER, TITLE)
         later = pairs.where(~F.col("in_history")).select(USER, TITLE)
         return cls(history, stage(splittable_join(later, history.select(USER).distinct(), [USER]), "targets"))

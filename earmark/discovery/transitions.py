@@ -14,7 +14,8 @@ from earmark.sources.scratch import stage
 
 def title_transitions(usage: Usage) -> DataFrame:
     """For each two titles that users took up one after the other, those users and their share of all who moved on."""
-    steps = _successive_titles(_first_plays(usage))
+    taken_up = F.min(SESSION_DATE).alias("day"), F.min(SESSION_ID).alias("first_id")
+    steps = _successive_titles(usage.identified().dated().per_pair(*taken_up))
     counted = stage(steps.groupBy("from_content_id", "to_content_id").agg(F.count("*").alias("users")), "transitions")
     leaving = counted.groupBy("from_content_id").agg(F.sum("users").alias("leaving"))
     return splittable_join(counted, leaving, ["from_content_id"]).select(
@@ -28,19 +29,8 @@ def flow_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.8
     return pagerank(edges, iterations, damping).withColumnRenamed("node", TITLE)
 
 
-def _first_plays(usage: Usage) -> DataFrame:
-    """The day on which each known user took up each listed title, and their lowest session id for it."""
-    pairs = (
-        usage.identified()
-        .dated()
-        .sessions.groupBy(USER, TITLE)
-        .agg(F.min(SESSION_DATE).alias("day"), F.min(SESSION_ID).alias("first_id"))
-    )
-    return usage.join_titles(pairs, usage.catalog.copies_by(), "left_semi")
-
-
 def _successive_titles(first_plays: DataFrame) -> DataFrame:
-    """One row per user and two titles that follow each other.
+    """One row per user and two titles that follow each other, by first ``day``, then ``first_id``, then title.
 
     A user's titles are ordered day by day, so a huge account is spread over many tasks. Only the first and the last
     title of each day then meet, to link the days.

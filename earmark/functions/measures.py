@@ -53,14 +53,19 @@ def finished_fraction(hours: Column, duration: Column) -> Column:
     return F.least(hours / duration, F.lit(1.0))
 
 
-def comparable_hours(hours: Column | str) -> Column:
-    """Summed hours in the form in which they are ranked."""
-    return F.round(hours, HOURS_DECIMALS)
+def comparable_hours(name: str) -> Column:
+    """A column of summed hours in the form in which it is ranked."""
+    return _to_decimals(F.col(name), HOURS_DECIMALS)
 
 
-def comparable_score(score: Column | str) -> Column:
-    """A similarity or a score in the form in which it is ranked."""
-    return F.round(score, SCORE_DECIMALS)
+def comparable_score(name: str) -> Column:
+    """A column of similarities or scores in the form in which it is ranked."""
+    return _to_decimals(F.col(name), SCORE_DECIMALS)
+
+
+def _to_decimals(value: Column, decimals: int) -> Column:
+    """Half-up rounding by arithmetic. Spark's own goes through text, which is slow for a sort key."""
+    return F.floor(value * 10**decimals + 0.5) / 10**decimals
 
 
 def total(values: Column | str) -> Column:

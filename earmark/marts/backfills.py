@@ -5,38 +5,37 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.dates import as_date
+from earmark.functions.dates import as_date, date_literal
 from earmark.marts.builder import MartBuilder
-from earmark.marts.plays import PLAY_GRAIN, roll_up, session_plays
 from earmark.preparation.usage import Usage
 from earmark.schema import BUSINESS_DATE, GEO
+from earmark.sources.dated_table import DatedTable, on_dates
 
 MONTH_START = "month_start"
 AS_OF_DATE = "as_of_date"
 
 
-def titles_by_month_and_geo(usage: Usage) -> DataFrame:
-    """The content mart of every calendar month and geography, each from its own sessions alone."""
+def backfill_title_months(usage: Usage, path: str, months: Iterable[date | str] | None = None) -> DatedTable:
+    """Store the content mart of every calendar month and geography, each from its own sessions alone.
+
+    With ``months``, each named by any of its days, only those are computed and replaced.
+    """
     placed = usage.where(F.col(BUSINESS_DATE).isNotNull() & F.col(GEO).isNotNull())
     monthly = placed.with_column(MONTH_START, F.trunc(BUSINESS_DATE, "month"))
-    return MartBuilder(monthly, by=(MONTH_START, GEO)).content_mart()
+    starts = None if months is None else {as_date(day).replace(day=1) for day in months}
+    if starts is not None:
+        monthly = monthly.where(on_dates(F.col(MONTH_START), starts))
+    with MartBuilder(monthly, by=(MONTH_START, GEO)).sharing_plays() as builder:
+        return DatedTable.store(builder.content_mart(), path, MONTH_START, starts)
 
 
-def profiles_as_of(usage: Usage, dates: Iterable[date | str]) -> DataFrame:
-    """The user mart as it stood at the end of each of ``dates``.
-
-    Sessions are summed once per interval between two dates. Only those sums are repeated for the later dates.
-    """
-    cutoffs = sorted({as_date(day).isoformat() for day in dates})
+def backfill_profiles(usage: Usage, path: str, dates: Iterable[date | str]) -> DatedTable:
+    """Store the user mart as it stood at the end of each of ``dates``. Other stored dates stay as they are."""
+    cutoffs = sorted({as_date(day) for day in dates})
     if not cutoffs:
         raise ValueError("name at least one date")
-    day = F.col(BUSINESS_DATE)
-    interval = F.coalesce(*(F.when(day <= cutoff, number) for number, cutoff in enumerate(cutoffs, start=1)))
-    sessions = usage.sessions.where(day <= cutoffs[-1]).withColumn("interval", interval)
-    by_interval = roll_up(session_plays(sessions, ["interval"]), "interval", *PLAY_GRAIN)
-    counts_for = F.slice(F.lit(cutoffs).cast("array<date>"), F.col("interval"), len(cutoffs))
-    plays = by_interval.withColumn(AS_OF_DATE, F.explode(counts_for))
-    return MartBuilder(usage, by=(AS_OF_DATE,), summed_plays=plays).user_mart()
+    per_cutoff = usage.with_column(AS_OF_DATE, F.explode(F.array(*map(date_literal, cutoffs))))
+    known_by_then = per_cutoff.where(F.col(BUSINESS_DATE) <= F.col(AS_OF_DATE))
+    return DatedTable.store(MartBuilder(known_by_then, by=(AS_OF_DATE,)).user_mart(), path, AS_OF_DATE, cutoffs)

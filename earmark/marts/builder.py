@@ -14,7 +14,7 @@ from earmark.functions.measures import comparable_hours, finished_fraction
 from earmark.marts.plays import PLAY_GRAIN, roll_up, session_plays
 from earmark.marts.profiles import user_profiles
 from earmark.operators.joins import splittable_join
-from earmark.preparation.catalog import COPIES
+from earmark.preparation.catalog import COPIES, GENRE_FACET, LABELS
 from earmark.preparation.usage import Usage
 from earmark.schema import (
     ADULT,
@@ -29,7 +29,6 @@ from earmark.schema import (
     TITLE,
     USER,
 )
-from earmark.sources.scratch import staged
 
 
 @dataclass(frozen=True)
@@ -37,21 +36,37 @@ class MartBuilder:
     """Defines the marts of a :class:`Usage`.
 
     Sessions are summed before they meet the catalog, and never gathered by user or by title alone, so neither a
-    shared account nor a hit makes a long task.
-
-    With ``by``, each combination of those non-null columns gets a mart of its own, as if it were the only data.
-    ``summed_plays`` are the plays at ``PLAY_GRAIN``, if they are at hand already.
+    shared account nor a hit makes a long task. With ``by``, each combination of those non-null session columns gets
+    marts of its own, as if it were the only data.
     """
 
     usage: Usage
     by: Sequence[str] = ()
-    summed_plays: DataFrame | None = None
+    shared_plays: DataFrame | None = None
 
     @contextmanager
     def sharing_plays(self) -> Iterator[MartBuilder]:
-        """A builder whose marts, all but the daily one, start from a single stored pass over the sessions."""
-        with staged(self._finest_plays(), "plays") as plays:
-            yield replace(self, summed_plays=plays)
+        """A builder whose marts, all but the daily one, start from a single pass over the sessions.
+
+        The plays are cached rather than written, because a cache keeps their partitioning. It keeps their lineage
+        too, so the part that a lost executor held is computed again.
+        """
+        plays = self.plays().persist()
+        try:
+            plays.count()
+            yield replace(self, shared_plays=plays)
+        finally:
+            plays.unpersist()
+
+    def plays(self) -> DataFrame:
+        """The plays of listed titles at ``PLAY_GRAIN``, each with the catalog's summary of its title.
+
+        They are partitioned into ranges of user and title. That keeps an ordinary user within one task, where most
+        of the later summing can be done, while it spreads a huge account over as many tasks as it needs.
+        """
+        if self.shared_plays is not None:
+            return self.shared_plays
+        return self._summed(PLAY_GRAIN, self.usage.catalog.summaries()).repartitionByRange(USER, TITLE)
 
     def build(self, mart: str) -> DataFrame:
         """The mart with the given name."""
@@ -68,7 +83,7 @@ class MartBuilder:
         """How far each user got through each title. ``finished_percent`` is a fraction between 0 and 1."""
         hours, sessions = F.col(HOURS) * F.col(COPIES), F.col("sessions") * F.col(COPIES)
         finished = finished_fraction(hours, F.col(DURATION))
-        return self.usage.join_titles(self._pairs(), self.usage.catalog.lengths()).select(
+        return self._pairs().select(
             *self.by,
             USER,
             TITLE,
@@ -83,14 +98,14 @@ class MartBuilder:
 
     def user_genre_mart(self) -> DataFrame:
         """Each known user's hours, completed titles and rank per genre. A session counts in full for every genre."""
-        catalog = self.usage.catalog
-        genres = catalog.copies_by(GENRE).withColumnRenamed(COPIES, "mentions").join(catalog.lengths(), TITLE)
         completed = finished_fraction(F.col(HOURS) * F.col(COPIES), F.col(DURATION)) >= 1
         # By now a user has one row per genre, so the window's groups are no larger than the list of genres.
         by_hours = Window.partitionBy(USER, *self.by).orderBy(comparable_hours("total_hours").desc(), GENRE)
         ranked = (
-            self.usage.join_titles(self._pairs().where(F.col(USER).isNotNull()), genres)
-            .groupBy(*self.by, USER, GENRE)
+            self._pairs(with_labels=True)
+            .select("*", F.inline_outer(LABELS))
+            .where(F.col(USER).isNotNull() & (F.col("facet") == GENRE_FACET))
+            .groupBy(*self.by, USER, F.col("value").alias(GENRE))
             .agg(
                 F.sum(F.col(HOURS) * F.col("mentions")).alias("total_hours"),
                 F.sum(F.col("sessions") * F.col("mentions")).alias("sessions_count"),
@@ -104,7 +119,7 @@ class MartBuilder:
 
     def user_mart(self) -> DataFrame:
         """Each user's activity, variety, completion rate and favourites."""
-        return self._in_order(user_profiles(self._finest_plays(), self.usage, self.by), "user_mart")
+        return self._in_order(user_profiles(self.plays(), self.by), "user_mart")
 
     def content_mart(self) -> DataFrame:
         """Each played title's reach, completion as a percentage, and share of the audience."""
@@ -119,10 +134,10 @@ class MartBuilder:
     def daily_user_mart(self) -> DataFrame:
         """Each user's titles, hours and sessions per day. A null user or date is a group like any other."""
         days = (
-            self.usage.tallies(*self.by, USER, BUSINESS_DATE, TITLE)
+            self.usage.totals(*self.by, USER, BUSINESS_DATE, TITLE)
             .groupBy(*self.by, USER, F.col(BUSINESS_DATE).alias(SESSION_DATE))
             .agg(
-                F.count_distinct(TITLE).alias("content_count"),
+                F.count("*").alias("content_count"),
                 F.sum("total_hours").alias("hours_spent"),
                 F.sum("sessions").alias("sessions_count"),
             )
@@ -143,25 +158,26 @@ class MartBuilder:
 
     def title_measures(self) -> DataFrame:
         """The columns of the content mart that depend on a title's own sessions alone: all but ``popularity``."""
-        platforms = self._plays().groupBy(*self.by, TITLE).agg(F.count_distinct(PLATFORM).alias("platforms_count"))
+        rows = self.usage.sessions if self.shared_plays is None else self.shared_plays
+        platforms = rows.groupBy(*self.by, TITLE).agg(F.count_distinct(PLATFORM).alias("platforms_count"))
         return self.title_reach().join(platforms, [*self.by, TITLE])
 
     def audience_size(self) -> DataFrame:
         """The number of users with a joined row, where all null users together count as one."""
-        users = self._plays().select(*self.by, USER, TITLE)
-        if not self.usage.join_titles.is_broadcast:
-            users = users.distinct()
-        listed = self.usage.join_titles(users, self.usage.catalog.copies_by(), "left_semi")
-        return listed.select(*self.by, USER).distinct().groupBy(*self.by).agg(F.count("*").alias("audience_size"))
-
-    def _plays(self) -> DataFrame:
-        return session_plays(self.usage.sessions, self.by) if self.summed_plays is None else self.summed_plays
+        rows = self.usage.tallies(*self.by, USER) if self.shared_plays is None else self.shared_plays
+        return rows.select(*self.by, USER).distinct().groupBy(*self.by).agg(F.count("*").alias("audience_size"))
 
-    def _finest_plays(self) -> DataFrame:
-        return roll_up(self._plays(), *self.by, *PLAY_GRAIN) if self.summed_plays is None else self.summed_plays
-
-    def _pairs(self) -> DataFrame:
-        return roll_up(self._plays(), *self.by, USER, TITLE)
+    def _pairs(self, with_labels: bool = False) -> DataFrame:
+        """One play per user and listed title, with the title's copies and length, and its labels if asked for."""
+        catalog = self.usage.catalog
+        if self.shared_plays is None:
+            return self._summed((USER, TITLE), catalog.summaries() if with_labels else catalog.lengths())
+        of_title = [COPIES, DURATION, LABELS] if with_labels else [COPIES, DURATION]
+        return roll_up(self.shared_plays, *self.by, USER, TITLE, *of_title)
+
+    def _summed(self, grain: Sequence[str], lookup: DataFrame) -> DataFrame:
+        plays = roll_up(session_plays(self.usage.sessions, self.by), *self.by, *grain)
+        return self.usage.join_titles(plays, lookup, salt_by=[USER])
 
     def _in_order(self, rows: DataFrame, mart: str) -> DataFrame:
         return rows.select(*self.by, *MARTS[mart].names)

@@ -13,24 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.genres import split_genres
-from earmark.functions.measures import comparable_hours, finished_fraction
+from earmark.functions.measures import comparable_hours, finished_fraction, total
 from earmark.marts.plays import DAY_BLOCK
 from earmark.operators.ranking import leader
-from earmark.preparation.catalog import COPIES, Catalog
-from earmark.preparation.usage import Usage
-from earmark.schema import ADULT, CONTENT_TYPE, DURATION, GENRE_LIST, HOURS, KIDS, PLATFORM, TITLE, USER
+from earmark.preparation.catalog import COPIES, GENRE_FACET, LABELS, TYPE_FACET
+from earmark.schema import ADULT, DURATION, HOURS, KIDS, PLATFORM, TITLE, USER
 
-_TITLES, _PLATFORMS, _DAYS, _TYPES, _GENRES = range(5)
+# The facets that come from a play's own columns, numbered on from the two in its title's labels.
+_PLAY_FACETS = {TITLE: 2, PLATFORM: 3, DAY_BLOCK: 4}
 
 
-def user_profiles(plays: DataFrame, usage: Usage, by: Sequence[str] = ()) -> DataFrame:
-    """One profile per user, and per combination of the columns ``by``.
+def user_profiles(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One profile per user, and per combination of the columns ``by``, from plays with their titles' summaries.
 
     The null user gets totals, but neither a completion rate nor favourites: it is many people.
     """
-    titles, platforms, days, types, genres = (
-        F.col("facet") == facet for facet in (_TITLES, _PLATFORMS, _DAYS, _TYPES, _GENRES)
+    types, genres, titles, platforms, days = (
+        F.col("facet") == facet for facet in (TYPE_FACET, GENRE_FACET, *_PLAY_FACETS.values())
     )
     finished = finished_fraction(F.col(HOURS), F.col(DURATION))
 
@@ -41,11 +40,11 @@ def user_profiles(plays: DataFrame, usage: Usage, by: Sequence[str] = ()) -> Dat
         return personal(leader(F.col("value"), comparable_hours(HOURS), among=facet))
 
     return (
-        _facet_totals(plays, usage, by)
+        _facet_totals(plays, by)
         .groupBy(USER, *by)
         .agg(
             F.sum(F.when(titles, F.col(HOURS))).alias("total_hours"),
-            F.coalesce(F.sum(F.when(days, F.bit_count("day_bits"))), F.lit(0)).alias("active_days"),
+            total(F.when(days, F.bit_count("day_bits"))).alias("active_days"),
             F.count_if(titles).alias("unique_content_count"),
             personal(F.nullifzero(F.count_if(genres))).alias("unique_genres_count"),
             personal(F.avg(F.when(titles, finished))).alias("completion_rate"),
@@ -59,20 +58,17 @@ def user_profiles(plays: DataFrame, usage: Usage, by: Sequence[str] = ()) -> Dat
     )
 
 
-def _facet_totals(plays: DataFrame, usage: Usage, by: Sequence[str]) -> DataFrame:
-    """The plays of listed titles, summed per user, facet and value."""
-    facet = F.col("facet")
-    value = (
-        F.when(facet == _TITLES, F.col(TITLE))
-        .when(facet == _PLATFORMS, F.col(PLATFORM))
-        .when(facet == _DAYS, F.col(DAY_BLOCK).cast("string"))
-        .otherwise(F.col("label"))
+def _facet_totals(plays: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The plays summed per user, facet and value."""
+    own = (
+        F.struct(F.lit(code).alias("facet"), F.col(name).cast("string").alias("value"), F.col(COPIES).alias("mentions"))
+        for name, code in _PLAY_FACETS.items()
     )
     return (
-        usage.join_titles(plays, _title_facets(usage.catalog))
-        .groupBy(USER, *by, "facet", value.alias("value"))
+        plays.select("*", F.inline_outer(F.concat(F.array(*own), LABELS)))
+        .groupBy(USER, *by, "facet", "value")
         .agg(
-            F.sum(F.col(HOURS) * F.col(COPIES)).alias(HOURS),
+            F.sum(F.col(HOURS) * F.col("mentions")).alias(HOURS),
             F.bit_or("day_bits").alias("day_bits"),
             F.max("last_date").alias("last_date"),
             F.max(DURATION).alias(DURATION),
@@ -80,19 +76,3 @@ def _facet_totals(plays: DataFrame, usage: Usage, by: Sequence[str]) -> DataFram
             F.bool_or(KIDS).alias(KIDS),
         )
     )
-
-
-def _title_facets(catalog: Catalog) -> DataFrame:
-    """Where a play of each title is booked, and how many times.
-
-    A row's labels stand in the order of the facets. The first three are blank, as the play itself supplies them.
-    """
-    blank = F.lit(None).cast("string")
-    genres = F.array_remove(F.coalesce(split_genres(GENRE_LIST), F.array()), "")
-    labels = F.concat(F.array(blank, blank, blank, F.col(CONTENT_TYPE)), genres)
-    return (
-        catalog.imputed()
-        .select(TITLE, DURATION, F.posexplode_outer(labels).alias("index", "label"))
-        .groupBy(TITLE, F.least("index", F.lit(_GENRES)).alias("facet"), "label")
-        .agg(F.count("*").alias(COPIES), F.max(DURATION).alias(DURATION))
-    )

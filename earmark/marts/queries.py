@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from earmark.defaults import FAVOURITE_DIMENSIONS, PROFILE_DATES
 from earmark.marts.authors import author_reach
-from earmark.marts.backfills import AS_OF_DATE, MONTH_START, profiles_as_of, titles_by_month_and_geo
+from earmark.marts.backfills import backfill_profiles, backfill_title_months
 from earmark.marts.builder import MartBuilder
 from earmark.marts.favourites import top_values
 from earmark.marts.features import pair_features
@@ -22,7 +22,6 @@ from earmark.marts.writer import write_marts
 from earmark.operators.frames import labelled_rows
 from earmark.preparation.usage import Usage
 from earmark.schema import CONTENT_TYPE, GENRE, PLATFORM, TITLE, USER
-from earmark.sources.dated_table import DatedTable
 from earmark.sources.folders import child, write_folder
 from earmark.sources.mart_store import MartStore
 from earmark.sources.scratch import fresh_path
@@ -60,11 +59,9 @@ def _stored_mart(spark: SparkSession, data_dir: str, output_root: str | None, ma
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's hours, active days, titles, last date, and adult and kids titles."""
-    return (
-        MartBuilder(Usage.read(spark, data_dir))
-        .user_mart()
-        .drop("unique_genres_count", "completion_rate", "favorite_genre", "favorite_content_type", "favourite_platform")
-    )
+    activity = ("total_hours", "active_days", "unique_content_count", "last_date")
+    profiles = MartBuilder(Usage.read(spark, data_dir)).user_mart()
+    return profiles.select(USER, *activity, "adult_content_count", "kids_content_count")
 
 
 def user_genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +123,12 @@ def author_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_reach(Usage.read(spark, data_dir))
 
 
-def content_mart_by_month_geo(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the content mart of every month and geography, one folder per month."""
+def content_mart_by_month_geo(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, months: Sequence[date | str] | None = None
+) -> DataFrame:
+    """Store the content mart of every month and geography, one folder per month, or replace only some ``months``."""
     path = child(output_root or fresh_path(spark, "backfill"), "content_mart_by_month_geo.parquet")
-    return DatedTable.create(titles_by_month_and_geo(Usage.read(spark, data_dir)), path, MONTH_START).read()
+    return backfill_title_months(Usage.read(spark, data_dir), path, months).read()
 
 
 def user_mart_as_of(
@@ -137,7 +136,7 @@ def user_mart_as_of(
 ) -> DataFrame:
     """Store the user profiles as they stood on each of ``dates``, one folder per date."""
     path = child(output_root or fresh_path(spark, "backfill"), "user_mart_as_of.parquet")
-    return DatedTable.create(profiles_as_of(Usage.read(spark, data_dir), dates), path, AS_OF_DATE).read()
+    return backfill_profiles(Usage.read(spark, data_dir), path, dates).read()
 
 
 def user_title_features(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

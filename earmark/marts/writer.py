@@ -38,12 +38,11 @@ def write_marts(
     Nothing is read from earlier output, so a run that died anywhere is repaired by running it again.
     """
     require_mart_names(marts)
-    if marts:
+    from_plays = set(marts) - {"daily_user_mart"}
+    if from_plays:
         usage.catalog.require_median()
-    builder = MartBuilder(usage)
-    shares_plays = len(set(marts) - {"daily_user_mart"}) > 1
-    stored = {}
-    with builder.sharing_plays() if shares_plays else nullcontext(builder) as builder:
+    builder, stored = MartBuilder(usage), {}
+    with builder.sharing_plays() if len(from_plays) > 1 else nullcontext(builder) as builder:
         for names in filter(None, ([mart for mart in stage if mart in marts] for stage in STAGES)):
             stored |= for_each(store.spark, lambda mart: store.write(mart, builder.build(mart)), names)
             log.info("published %s under %s", ", ".join(names), store.root)

@@ -22,18 +22,18 @@ def churn_risk(usage: Usage, cutoff: date | str, horizon: int = 14) -> DataFrame
 
     ``churned`` tells whether the data shows such a gap. It plays no part in the prediction.
     """
-    days = usage.identified().tallies(USER, BUSINESS_DATE).groupBy(USER, BUSINESS_DATE)
+    days = usage.identified().totals(USER, BUSINESS_DATE)
     age = F.col("age")
     known_age = F.when(age >= 0, age)
     examples = (
-        in_snapshots(days.agg(F.sum("total_hours").alias("hours")), cutoff, horizon, _TRAINING_SNAPSHOTS)
+        in_snapshots(days, cutoff, horizon, _TRAINING_SNAPSHOTS)
         .groupBy(USER, SNAPSHOT)
         .agg(
             F.min(known_age).alias("idle_days"),
             F.max(known_age).alias("tenure"),
             F.count(known_age).alias("active_days"),
             *(F.count_if(known_age < span).alias(f"active_in_{span}") for span in _SPANS),
-            F.sum(F.when(known_age < RECENT_DAYS, F.col("hours"))).alias("recent_hours"),
+            F.sum(F.when(known_age < RECENT_DAYS, F.col("total_hours"))).alias("recent_hours"),
             (F.min(age) >= 0).cast("int").alias("churned"),
         )
         .where(F.col("idle_days") < RECENT_DAYS)

@@ -34,8 +34,8 @@ def recommend(usage: Usage, cutoff: date | str, limit: int = LIST_LENGTH) -> Dat
     scores the sum of these shares over the user's titles, each fading with its age.
     """
     age = F.datediff(date_literal(cutoff), F.max(BUSINESS_DATE))
-    tastes = usage.identified().until(cutoff).tallies(USER, TITLE, BUSINESS_DATE).groupBy(USER, TITLE)
-    tastes = stage(tastes.agg(F.pow(0.5, age / TASTE_HALF_LIFE_DAYS).alias("freshness")), "tastes")
+    freshness = F.pow(0.5, age / TASTE_HALF_LIFE_DAYS).alias("freshness")
+    tastes = stage(usage.identified().until(cutoff).per_pair(freshness), "tastes")
     played = tastes.select(USER, TITLE)
 
     also_play = F.col("shared_users") / (F.col("unique_users") + DOUBTERS)
@@ -49,7 +49,8 @@ def recommend(usage: Usage, cutoff: date | str, limit: int = LIST_LENGTH) -> Dat
     scored = (
         by_taste.unionByName(by_popularity)
         .groupBy(USER, TITLE)
-        .agg(comparable_score(F.sum("score")).alias("score"))
+        .agg(F.sum("score").alias("score"))
+        .withColumn("score", comparable_score("score"))
         .join(played, [USER, TITLE], "left_anti")
     )
     ranked = top_per_group(scored, [USER], [F.desc("score"), TITLE], limit, "title_rank")

@@ -81,12 +81,17 @@ class DimensionJoin:
         shares = counts.select(self._key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
         return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
 
-    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def __call__(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", salt_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        The salt is drawn from all columns of ``rows``. Naming fewer in ``salt_by`` leaves Spark free to skip the rest.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(lookup), self._key, how)
         salts = self._salt_count()
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts).cast("int"))
         keyed = lookup.where(F.col(self._key).isNotNull())
         repeated = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [self._key, _SALT], how).drop(_SALT)

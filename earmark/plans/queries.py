@@ -113,7 +113,7 @@ def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str
     folder = DataFolder(spark, data_dir)
     sessions, catalog = folder.sessions(), Catalog(folder.titles())
     path = child(output_root or fresh_path(spark, "marts"), "daily_user_mart_by_date.parquet")
-    mart = DatedTable.create(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), path, SESSION_DATE)
+    mart = DatedTable.store(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), path, SESSION_DATE)
     refresh_dates(mart, Revision.of(SESSION_RULES, sessions, folder.session_feed()), catalog)
     return mart.read()
 

@@ -19,7 +19,7 @@ from earmark.sources.dated_table import DatedTable
 
 def archive_sessions(sessions: DataFrame, path: str) -> DatedTable:
     """Store all valid sessions, one folder per date and one for those without a date."""
-    return DatedTable.create(clean(sessions), path, BUSINESS_DATE)
+    return DatedTable.store(clean(sessions), path, BUSINESS_DATE)
 
 
 def reload_dates(archive: DatedTable, sessions: DataFrame, dates: Collection[date | str | None]) -> None:

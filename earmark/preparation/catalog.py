@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from earmark.functions.genres import split_genres
 from earmark.functions.measures import has_usable_duration
 from earmark.operators.quantiles import exact_quantiles
-from earmark.schema import DURATION, GENRE, GENRE_LIST, TITLE
+from earmark.schema import CONTENT_TYPE, DURATION, GENRE, GENRE_LIST, TITLE
 
 # The number of catalog rows, or of genre occurrences in them, that one row of a lookup stands for.
 COPIES = "copies"
 
+# The list of a title's content types and genres, and the codes that tell the two apart in it.
+LABELS = "labels"
+TYPE_FACET, GENRE_FACET = 0, 1
+
 
 class NoUsableDuration(ValueError):
     """Some title lengths need replacing, but the catalog has no good one to take a median from."""
@@ -85,6 +89,27 @@ class Catalog:
         listed = self.titles.where(F.col(TITLE).isNotNull())
         return listed.groupBy(TITLE).agg(F.count("*").alias(COPIES), F.max(self.duration()).alias(DURATION))
 
+    def summaries(self) -> DataFrame:
+        """The :meth:`lengths` together with each title's ``labels``: its distinct content types and genres.
+
+        A label has a ``facet``, a ``value`` and the number of its ``mentions`` in the title's rows. Repeats are counted
+        before they are listed, so a key with any number of copies has a short list.
+        """
+        values = F.concat(F.array(CONTENT_TYPE), F.array_remove(F.coalesce(split_genres(GENRE_LIST), F.array()), ""))
+        facet = F.when(F.col("index") == 0, TYPE_FACET).otherwise(GENRE_FACET)
+        return (
+            self.imputed()
+            .select(TITLE, DURATION, F.posexplode_outer(values).alias("index", "value"))
+            .groupBy(TITLE, facet.alias("facet"), "value")
+            .agg(F.count("*").alias("mentions"), F.max(DURATION).alias(DURATION))
+            .groupBy(TITLE)
+            .agg(
+                F.sum(F.when(F.col("facet") == TYPE_FACET, F.col("mentions"))).alias(COPIES),
+                F.max(DURATION).alias(DURATION),
+                F.collect_list(F.struct("facet", "value", "mentions")).alias(LABELS),
+            )
+        )
+
     def genres(self) -> DataFrame:
         """The distinct pairs of a title and a genre that any of its rows names."""
         return self.copies_by(GENRE).drop(COPIES)

@@ -18,6 +18,8 @@ from earmark.preparation.sessions import clean
 from earmark.schema import BUSINESS_DATE, GENRE, HOURS, SESSION_DATE, TITLE, TITLES, USER
 from earmark.sources.inputs import DataFolder
 
+_MEASURES = ("sessions", "total_hours")
+
 
 @dataclass(frozen=True)
 class Usage:
@@ -83,20 +85,34 @@ class Usage:
         """Partial sums over the joined rows: ``columns``, ``sessions`` and ``total_hours``.
 
         Group by any of ``columns`` and add up the two measures to get the number of joined rows and their hours.
-        With ``genre`` among the columns, a joined row counts once for each time that it names the genre. When the
-        join needs a shuffle, sessions are summed first so that fewer rows travel.
+        With ``genre`` among the columns, a joined row counts once for each time that it names the genre.
+
+        Sessions are summed before the join if that would shuffle or multiply them, or if they are wanted per title
+        anyway. Otherwise they stream through a broadcast join into the caller's own aggregation.
         """
         self.require_columns(columns)
         columns = list(dict.fromkeys(columns))
         of_title = [name for name in columns if name not in self.sessions.columns]
         of_session = list(dict.fromkeys([TITLE, *(name for name in columns if name not in of_title)]))
-        if self.join_titles.is_broadcast:
+        if self.join_titles.is_broadcast and not {TITLE, GENRE}.intersection(columns):
             rows = self.sessions.select(*of_session, F.lit(1).alias("sessions"), F.col(HOURS).alias("total_hours"))
         else:
             grouped = self.sessions.groupBy(*of_session)
             rows = grouped.agg(F.count("*").alias("sessions"), F.sum(HOURS).alias("total_hours"))
-        weighted = ((F.col(measure) * F.col(COPIES)).alias(measure) for measure in ("sessions", "total_hours"))
-        return self.join_titles(rows, self.catalog.copies_by(*of_title)).select(*columns, *weighted)
+        joined = self.join_titles(rows, self.catalog.copies_by(*of_title), salt_by=of_session)
+        return joined.select(*columns, *((F.col(name) * F.col(COPIES)).alias(name) for name in _MEASURES))
+
+    def totals(self, *columns: str) -> DataFrame:
+        """The :meth:`tallies` summed up: one row per combination of ``columns``."""
+        tallies = self.tallies(*columns)
+        if TITLE in columns:
+            return tallies
+        return tallies.groupBy(*columns).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+    def per_pair(self, *aggregates: Column) -> DataFrame:
+        """Aggregates over the sessions of each user and listed title, for measures that repeats do not change."""
+        pairs = self.sessions.groupBy(USER, TITLE).agg(*aggregates)
+        return self.join_titles(pairs, self.catalog.copies_by(), salt_by=[USER]).select(*pairs.columns)
 
     def user_tallies_by(self, dimensions: Sequence[str]) -> DataFrame:
         """Tallies per user for each of several dimensions: its name in ``dimension``, and its ``value`` as text.
@@ -119,4 +135,4 @@ class Usage:
 
     def distinct(self, *columns: str) -> DataFrame:
         """The combinations of ``columns`` that occur in the joined rows."""
-        return self.tallies(*columns).select(*columns).distinct()
+        return self.totals(*columns).select(*columns)

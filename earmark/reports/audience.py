@@ -90,6 +90,6 @@ def audience_cube(usage: Usage, columns: Sequence[str] = (GEO, PLATFORM, CONTENT
     The cube repeats its input once per subset, so sessions are first summed per user.
     """
     hours = F.sum("total_hours").alias("total_hours")
-    by_user = usage.tallies(USER, *columns).groupBy(USER, *columns).agg(_sessions(), hours)
-    cube = by_user.cube(*columns).agg(F.grouping_id().cast("int").alias("total_level"), _users(), _sessions(), hours)
+    level = F.grouping_id().cast("int").alias("total_level")
+    cube = usage.totals(USER, *columns).cube(*columns).agg(level, _users(), _sessions(), hours)
     return cube.select("total_level", *columns, "users", "sessions", "total_hours")

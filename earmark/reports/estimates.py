@@ -50,11 +50,9 @@ def title_reach(usage: Usage, sketch_bits: int = SKETCH_BITS) -> DataFrame:
 
 def rolling_genre_audience(usage: Usage, days: int = 28, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """For each genre and each date on which it is played, its estimated users in the ``days`` that end then."""
+    sessions = usage.identified().dated().sessions.select(TITLE, SESSION_DATE, _user_token().alias("user_token"))
     daily = (
-        usage.identified()
-        .dated()
-        .with_column("user_token", _user_token())
-        .tallies(GENRE, SESSION_DATE, "user_token")
+        usage.join_titles(sessions, usage.catalog.genres())
         .groupBy(GENRE, SESSION_DATE)
         .agg(F.theta_sketch_agg("user_token", sketch_bits).alias("users"))
     )

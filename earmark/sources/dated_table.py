@@ -6,19 +6,21 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from earmark.sources.folders import child, exists, write_folder
-from earmark.sources.scratch import staged
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Dates as such or as yyyy-MM-dd, where None is the null date.
+Dates = Collection[date | str | None]
 
-def on_dates(day: Column, dates: Collection[date | str | None]) -> Column:
-    """Whether ``day`` is one of ``dates``, given as dates or as ``yyyy-MM-dd``; ``None`` selects the null date."""
+
+def on_dates(day: Column, dates: Dates) -> Column:
+    """Whether ``day`` is one of ``dates``."""
     known = day.isin([F.lit(str(value)).cast(DateType()) for value in dates if value is not None])
     return known | day.isNull() if None in dates else known
 
@@ -38,27 +40,33 @@ class DatedTable:
     date_column: str
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, date_column: str) -> DatedTable:
-        """Store ``rows`` as the whole table, in place of anything that it held."""
+    def store(cls, rows: DataFrame, path: str, date_column: str, dates: Dates | None = None) -> DatedTable:
+        """Store ``rows`` in place of all that the table held or, with ``dates``, in place of those dates only."""
         table = cls(rows.sparkSession, path, rows.schema, date_column)
-        table._write(rows, overwrite="static")
+        if dates is None:
+            table._write(table._balanced(rows), "static")
+        else:
+            table.replace_dates(rows, dates)
         return table
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date | str | None]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make each of ``dates`` hold exactly what ``rows`` has for it. No file of another date is touched."""
-        with staged(rows.where(on_dates(F.col(self.date_column), dates)), "dates") as fresh:
-            self._write(fresh, overwrite="dynamic")
-            # Spark replaces only the dates that it gets rows for, so those that lost every row are emptied here.
-            for emptied in {day and str(day) for day in dates} - distinct_dates(fresh, F.col(self.date_column)):
-                folder = child(self.path, f"{self.date_column}={emptied or _NULL_FOLDER}")
-                if exists(self.spark, folder):
-                    write_folder(fresh.drop(self.date_column).limit(0), folder)
+        day, written = F.col(self.date_column), Observation()
+        folder_names = F.collect_set(F.coalesce(day.cast("string"), F.lit(_NULL_FOLDER))).alias("names")
+        self._write(self._balanced(rows.where(on_dates(day, dates))).observe(written, folder_names), "dynamic")
+        # Spark replaces only the dates that it gets rows for, so those that lost every row are emptied here.
+        for name in {str(value or _NULL_FOLDER) for value in dates}.difference(written.get["names"]):
+            folder = child(self.path, f"{self.date_column}={name}")
+            if exists(self.spark, folder):
+                write_folder(rows.select(*self.schema.names).drop(self.date_column).limit(0), folder)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each quiet date into one task, and so one file, and spread a busy one over several."""
+        return rows.select(*self.schema.names).hint("rebalance", self.date_column)
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:
-        # Rebalancing gathers a quiet date into one file and spreads a busy one over several tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.date_column)
-        writer = balanced.write.option("partitionOverwriteMode", overwrite)
+        writer = rows.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)

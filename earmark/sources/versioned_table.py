@@ -111,6 +111,7 @@ class VersionedTable:
         return self.spark.read.schema(stored).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        present = [name for name in self.schema.names if name in rows.columns]
-        numbered = rows.select(*present, IS_REMOVED, F.lit(version).cast("long").alias(_VERSION))
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in rows.columns}
+        stamp = F.lit(version).cast("long").alias(_VERSION)
+        numbered = rows.withColumns(absent).select(*self.schema.names, IS_REMOVED, stamp)
         write_folder(numbered, self._folder(kind, version))

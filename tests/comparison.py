@@ -52,10 +52,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def initial_plan(frame: DataFrame) -> str:
+    """The physical plan of a query that has not run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a small query and return the physical plan that adaptive execution ended with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return initial_plan(frame).split("== Initial Plan ==")[0]
 
 
 def data_files(folder: Path) -> dict[Path, int]:

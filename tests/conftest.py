@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from earmark.registry import all_queries
 from tests import samples
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -32,6 +35,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="class")
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Starts the queries that a class's selected tests ``name``, several at a time and in a session of their own.
+
+    On small tables a query mostly waits, so this shortens the suite a lot.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def start(data_dir: str, settings: dict[str, str] | None = None) -> dict[str, Future]:
+        def run(name: str) -> pa.Table:
+            session = spark.newSession()
+            for key, value in (settings or {}).items():
+                session.conf.set(key, value)
+            return all_queries()[name](session, data_dir).toArrow()
+
+        return {name: pool.submit(run, name) for name in names}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""

@@ -57,7 +57,7 @@ def test_only_touched_dates_of_the_daily_mart_are_rewritten(spark, tmp_path):
     days = ["2025-03-01", "2025-03-02", "2025-03-03", "oops"]
     sessions = frame(spark, "sessions", [session(id, day=day) for id, day in enumerate(days)])
     catalog = Catalog(frame(spark, "titles", [title()]))
-    mart = DatedTable.create(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), str(tmp_path), "session_date")
+    mart = DatedTable.store(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), str(tmp_path), "session_date")
     untouched = data_files(tmp_path / "session_date=2025-03-01")
     feed = [
         message(1, 0, session(1, day="2025-03-01")),

@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earmark.marts import queries
-from earmark.marts.backfills import profiles_as_of
 from earmark.marts.builder import MartBuilder
 from earmark.preparation.usage import Usage
 from earmark.schema import MART_NAMES, MARTS
@@ -57,7 +56,7 @@ def test_past_profiles_are_stored_one_folder_per_date(spark, tiny_dir, tmp_path)
     first_day = spark.read.parquet(str(tmp_path / "user_mart_as_of.parquet" / "as_of_date=2024-11-25"))
     assert rows_of(first_day, "puid", "total_hours", "completion_rate") == [("u1", 1.0, 0.5)]
     with pytest.raises(ValueError, match="at least one date"):
-        profiles_as_of(Usage.read(spark, tiny_dir), [])
+        queries.user_mart_as_of(spark, tiny_dir, dates=[])
 
 
 FLAGS = st.sampled_from([True, False, None])

@@ -53,7 +53,7 @@ def test_a_cluster_gets_no_temporary_folder():
 
 def test_replacing_dates_adds_changes_and_empties_only_those(spark, tmp_path):
     ddl = "day date, value int"
-    table = DatedTable.create(plain_frame(spark, ddl, [(MONDAY, 1), (TUESDAY, 2), (None, 3)]), str(tmp_path), "day")
+    table = DatedTable.store(plain_frame(spark, ddl, [(MONDAY, 1), (TUESDAY, 2), (None, 3)]), str(tmp_path), "day")
     monday_files = data_files(tmp_path / "day=2025-03-03")
     fresh = plain_frame(spark, ddl, [(MONDAY, 10), (TUESDAY, 20), (WEDNESDAY, 30)])
     table.replace_dates(fresh, [TUESDAY, "2025-03-05", None, date(2030, 1, 1)])
@@ -65,7 +65,7 @@ def test_replacing_dates_adds_changes_and_empties_only_those(spark, tmp_path):
 
 def test_dates_outside_the_python_calendar_can_be_replaced(spark, tmp_path):
     texts = plain_frame(spark, "text string", [("45663",), ("0000-01-01",), ("0001-01-01",)])
-    table = DatedTable.create(texts.withColumn("day", F.to_date("text")), str(tmp_path), "day")
+    table = DatedTable.store(texts.withColumn("day", F.to_date("text")), str(tmp_path), "day")
     assert table.read().where(F.col("day") == F.to_date("text")).count() == 3
     table.replace_dates(table.read().limit(0), distinct_dates(texts, F.to_date("text")))
     assert table.read().isEmpty()

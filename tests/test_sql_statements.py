@@ -1,27 +1,59 @@
-"""Every query that SQL can state returns what its statement does in DuckDB."""
+"""Every query that SQL can state returns what its statement does in DuckDB, and all cope with empty tables."""
 
 import pytest
 
 from earmark.registry import all_queries
 from earmark.sql_text import statement, statement_files
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import write_folder
 
-STATED_QUERIES = [name for name in all_queries() if name in statement_files()]
-SORTED_REPORTS = {"distribution_by_column", "distribution_by_genre", "content_type_report", "weekday_report", "geo_report"}
+STATED = [name for name in all_queries() if name in statement_files()]
+SORTED = {"distribution_by_column", "distribution_by_genre", "content_type_report", "weekday_report", "geo_report"}
+ROWS_WITHOUT_DATA = {"median_duration": 1, "recommender_backtest": 6, "write_marts": 41}
 
 
-def check(spark, name, data_dir):
-    expected = run_sql(statement(name), data_dir)
-    assert_same_rows(all_queries()[name](spark, data_dir), expected, ordered=name in SORTED_REPORTS)
-    return expected.num_rows
+def assert_matches_statement(name, result, data_dir):
+    assert_same_rows(result, run_sql(statement(name), data_dir), ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_the_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(run_ahead, small_dir):
+        return run_ahead(small_dir)
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, small_dir, name):
+        assert_matches_statement(name, results[name].result(), small_dir)
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_messy_rows_without_broadcasts_in_an_odd_time_zone(spark, messy_dir, no_broadcast, configure, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert check(spark, name, messy_dir) > 0
+
+class TestMessyTablesWithoutBroadcastsInAnOddTimeZone:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(run_ahead, messy_dir):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+        return run_ahead(messy_dir, settings)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, messy_dir, name):
+        assert results[name].result().num_rows
+        assert_matches_statement(name, results[name].result(), messy_dir)
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def empty_dir(tmp_path_factory):
+        return write_folder(tmp_path_factory.mktemp("empty"))
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(run_ahead, empty_dir):
+        return run_ahead(empty_dir)
+
+    @pytest.mark.parametrize("name", all_queries())
+    def test_query(self, results, empty_dir, name):
+        if name in STATED:
+            assert_matches_statement(name, results[name].result(), empty_dir)
+        else:
+            assert results[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
