@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--to", dest="end_date", metavar="DATE", help="last business date to count")
     run.add_argument("--geo", help="the one geography to count")
     run.add_argument("--marts", nargs="*", choices=MART_NAMES, default=MART_NAMES, help="the marts to replace")
+    run.add_argument("--strict-dates", action="store_true", help="fail on a business date that cannot be read")
     run.add_argument("--diagnostics", action="store_true", help="audit each stage; stop if the join adds rows")
     run.add_argument("--distributions", nargs="*", default=(), metavar="COLUMN", help="columns, or genre, to report on")
     run.add_argument("--analytics", action="store_true", help="report on content types, weekdays and geographies")
@@ -73,6 +74,7 @@ def _publish(arguments: argparse.Namespace) -> int:
         arguments.output_root,
         session_filter=session_filter,
         marts=arguments.marts,
+        strict_dates=arguments.strict_dates,
         diagnostics=arguments.diagnostics,
         distributions=arguments.distributions,
         analytics=arguments.analytics,

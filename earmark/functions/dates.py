@@ -33,9 +33,13 @@ def date_literal(value: date | str) -> Column:
     return F.lit(as_date(value).isoformat()).cast("date")
 
 
-def parse_date(text: Column | str) -> Column:
-    """The date that a text names, or null if it names none. A date stays as it is."""
-    return F.try_to_date(text)
+def parse_date(text: Column | str, strict: bool = False) -> Column:
+    """The date that a text names. Text that names none gives null or, if ``strict``, fails the job."""
+    day = F.try_to_date(text)
+    if not strict:
+        return day
+    failure = F.raise_error(F.concat(F.lit("unreadable business date: "), text))
+    return F.coalesce(day, F.when(F.isnotnull(text), failure))
 
 
 def weekday_label(day: Column | str, labels: Sequence[str] = WEEKDAY_LABELS) -> Column:

@@ -27,8 +27,7 @@ def backfill_title_months(usage: Usage, path: str, months: Iterable[date | str]
     starts = None if months is None else {as_date(day).replace(day=1) for day in months}
     if starts is not None:
         monthly = monthly.where(on_dates(F.col(MONTH_START), starts))
-    with MartBuilder(monthly, by=(MONTH_START, GEO)).sharing_plays() as builder:
-        return DatedTable.store(builder.content_mart(), path, MONTH_START, starts)
+    return DatedTable.store(MartBuilder(monthly, by=(MONTH_START, GEO)).content_mart(), path, MONTH_START, starts)
 
 
 def backfill_profiles(usage: Usage, path: str, dates: Iterable[date | str]) -> DatedTable:

@@ -43,8 +43,8 @@ def completion_chance(usage: Usage, cutoff: date | str, horizon: int = 14) -> Da
         )
         .where(F.col("idle_days") < RECENT_DAYS)
     )
-    duration = F.col(DURATION)
-    so_far, final = (finished_fraction(F.col(name) * F.col(COPIES), duration) for name in ("hours_so_far", "final_hours"))
+    duration, copies = F.col(DURATION), F.col(COPIES)
+    so_far, final = (finished_fraction(F.col(name) * copies, duration) for name in ("hours_so_far", "final_hours"))
     in_progress = usage.join_titles(pairs, usage.catalog.lengths()).where(so_far < 1)
     examples = in_progress.withColumn("completed", (final >= 1).cast("int"))
 

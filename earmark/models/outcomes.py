@@ -45,8 +45,8 @@ def predict(examples: DataFrame, features: Sequence[Column], outcome: str, proba
     if 0 < positives < count:
         training = past.select(array_to_vector(F.array(*features)).alias("features"), outcome)
         model = LogisticRegression(labelCol=outcome, regParam=1e-3, maxIter=50).fit(training)
-        log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
-        estimate = 1 / (1 + F.exp(-log_odds))
+        effects = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+        estimate = 1 / (1 + F.exp(-sum(effects, model.intercept)))
     else:
         estimate = F.lit((positives + 1) / (count + 2))
     return examples.where(F.col(SNAPSHOT) == 0).withColumn(probability, F.round(estimate, _PROBABILITY_DECIMALS))

@@ -53,6 +53,7 @@ def learn_vectors(played: DataFrame, dimensions: int = DIMENSIONS, plays_per_sha
 
 def _with_shard(plays: DataFrame, key: str, other: str, plays_per_shard: int) -> DataFrame:
     """Add ``<key>_shard``, which deals an oversized key's plays out by the ``other`` key and is 0 for the rest."""
-    oversized = plays.groupBy(key).agg(F.ceil(F.count("*") / plays_per_shard).alias("shards")).where(F.col("shards") > 1)
+    sized = plays.groupBy(key).agg(F.ceil(F.count("*") / plays_per_shard).alias("shards"))
+    oversized = sized.where(F.col("shards") > 1)
     shard = F.coalesce(F.pmod(F.xxhash64(other), F.col("shards")), F.lit(0))
     return splittable_join(plays, oversized, [key], "left").withColumn(f"{key}_shard", shard).drop("shards")

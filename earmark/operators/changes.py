@@ -40,7 +40,7 @@ class FeedRules:
     def latest(self, changes: DataFrame) -> DataFrame:
         """The winning change of each non-null key, with ``is_removed`` false where the feed has no such column."""
         keyed = changes.where(F.col(self.key).isNotNull())
-        if IS_REMOVED not in keyed.columns:
+        if IS_REMOVED not in self.schema.names:
             keyed = keyed.withColumn(IS_REMOVED, F.lit(False))
         return top_per_group(keyed, [self.key], [F.desc(name) for name in self.order], 1, "_age").drop("_age")
 

@@ -115,9 +115,9 @@ def _heavy_candidates(heavy: DataFrame, wanted: Overlap, tile_size: int) -> Data
         partners = top_per_group(seekers, ["member", "fingerprint"], ["size", "item"], wanted.best_partners + 1, "rank")
 
     tiles = F.ceil(F.col("load") / tile_size)
-    entry = F.struct("item", "size")
-    seekers = seekers.select("member", F.pmod(F.xxhash64("item"), tiles).alias("tile"), entry.alias("seeker"))
-    partners = partners.select("member", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), entry.alias("partner"))
+    own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    seekers = seekers.select("member", own_tile.alias("tile"), F.struct("item", "size").alias("seeker"))
+    partners = partners.select("member", every_tile.alias("tile"), F.struct("item", "size").alias("partner"))
     return (
         fan_out(seekers, "member", "tile")
         .join(partners, ["member", "tile"])

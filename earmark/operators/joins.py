@@ -98,6 +98,6 @@ class DimensionJoin:
 
     def _salt_count(self) -> Column:
         """The number of salts of a row's key: in proportion to its share if it is hot, else 1."""
-        key, for_all_rows = F.col(self._key), _SALTS_PER_PARTITION * shuffle_width(self._facts.sparkSession)
-        hot = (F.when(key.eqNullSafe(value), math.ceil(share * for_all_rows)) for value, share in self.hot_shares.items())
+        key, in_all = F.col(self._key), _SALTS_PER_PARTITION * shuffle_width(self._facts.sparkSession)
+        hot = (F.when(key.eqNullSafe(value), math.ceil(share * in_all)) for value, share in self.hot_shares.items())
         return F.coalesce(*hot, F.lit(1))

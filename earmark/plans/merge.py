@@ -35,12 +35,11 @@ class FedTable:
         rules = self._rules
         version = version or self._rows.version() + 1
         feed = feed.select(*rules.schema.names)
+        self._rejected.write(rules.rejects(feed), version)
         # Exported rows lose against any change, so only rows that came from earlier feeds have to compete.
         changed_before = self._rows.entries(version - 1).where(F.col(rules.order[0]).isNotNull())
-        incoming = rules.latest(feed)
-        rivals = changed_before.join(incoming, rules.key, "left_semi")
-        self._rejected.write(rules.rejects(feed), version)
-        self._rows.write_changes(rules.latest(incoming.unionByName(rivals)), version)
+        rivals = changed_before.join(feed.select(rules.key).distinct(), rules.key, "left_semi")
+        self._rows.write_changes(rules.latest(feed.unionByName(rivals, allowMissingColumns=True)), version)
         return self.revision(version)
 
     def revision(self, version: int) -> Revision:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earmark.marts.writer import StageListener, require_mart_names, write_marts
 from earmark.operators.frames import number_lines
 from earmark.plans.run_reports import RunReports
-from earmark.preparation.sessions import ALL_SESSIONS, SessionFilter
+from earmark.preparation.sessions import ALL_SESSIONS, SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
 from earmark.quality import audits
 from earmark.reports import audience
@@ -47,6 +47,7 @@ def publish(
     *,
     session_filter: SessionFilter = ALL_SESSIONS,
     marts: Collection[str] = MART_NAMES,
+    strict_dates: bool = False,
     diagnostics: bool = False,
     distributions: Sequence[str] = (),
     analytics: bool = False,
@@ -59,6 +60,7 @@ def publish(
         output_root: where the marts go. Without one, no mart is written.
         session_filter: the sessions that count. The catalog and its median are never filtered.
         marts: the marts to write; the others keep their files.
+        strict_dates: fail on a date that cannot be read, instead of counting its session without a date.
         diagnostics: profile and audit the inputs, cleaning and the join, and preview every stage. Findings only
             warn, but a join that adds rows on balance stops the run before it writes a mart.
         distributions: columns, or ``genre``, whose most popular values are reported.
@@ -73,7 +75,7 @@ def publish(
     """
     require_mart_names(marts)
     exported, titles = read_sessions(spark, sessions_path), read_titles(spark, titles_path)
-    usage = Usage.of(session_filter.apply(exported), titles)
+    usage = Usage.of(session_filter.apply(with_parsed_dates(exported, strict_dates)), titles)
     usage.require_columns(distributions)
     reports = RunReports(spark, report_root)
 

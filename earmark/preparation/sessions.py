@@ -16,14 +16,14 @@ from earmark.schema import APP_VERSION, BUSINESS_DATE, GEO
 UNKNOWN_VERSION = "unknown"
 
 
-def with_parsed_dates(sessions: DataFrame) -> DataFrame:
-    """Turn the business date into a date under the same name; unreadable text becomes null.
+def with_parsed_dates(sessions: DataFrame, strict: bool = False) -> DataFrame:
+    """Turn the business date into a date under the same name; unreadable text becomes null unless ``strict``.
 
     A column that is a date already is left alone, so that filters on it reach the folders and files.
     """
     if sessions.schema[BUSINESS_DATE].dataType == DateType():
         return sessions
-    return sessions.withColumn(BUSINESS_DATE, parse_date(BUSINESS_DATE))
+    return sessions.withColumn(BUSINESS_DATE, parse_date(BUSINESS_DATE, strict))
 
 
 @dataclass(frozen=True)

@@ -54,6 +54,10 @@ class Usage:
         """The usage in the sessions that agree with some row of ``keys``, where null equals null."""
         return replace(self, sessions=with_keys_in(self.sessions, keys))
 
+    def skewed_like(self, sessions: DataFrame) -> Usage:
+        """The same usage, taking its hot titles from other ``sessions`` that are cheaper to read."""
+        return replace(self, join_titles=DimensionJoin(sessions, self.catalog.titles, TITLE))
+
     def with_column(self, name: str, value: Column) -> Usage:
         """The same usage with one more session column to group by."""
         return replace(self, sessions=self.sessions.withColumn(name, value))

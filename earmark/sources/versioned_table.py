@@ -111,7 +111,7 @@ class VersionedTable:
         return self.spark.read.schema(stored).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in rows.columns}
-        stamp = F.lit(version).cast("long").alias(_VERSION)
-        numbered = rows.withColumns(absent).select(*self.schema.names, IS_REMOVED, stamp)
-        write_folder(numbered, self._folder(kind, version))
+        present = set(rows.columns)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
+        stamped = rows.withColumns({**absent, _VERSION: F.lit(version).cast("long")})
+        write_folder(stamped.select(*self.schema.names, IS_REMOVED, _VERSION), self._folder(kind, version))

@@ -37,7 +37,9 @@ class SessionIngest(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         outcome = (
-            F.when(~has_valid_hours(), "invalid_hours").when(F.col(COPIES).isNull(), "unknown_title").otherwise(ACCEPTED)
+            F.when(~has_valid_hours(), "invalid_hours")
+            .when(F.col(COPIES).isNull(), "unknown_title")
+            .otherwise(ACCEPTED)
         )
         with staged(batch, "messages", self.spark) as messages:
             join_titles = DimensionJoin(messages, self._catalog.titles, TITLE)

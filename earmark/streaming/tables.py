@@ -71,7 +71,7 @@ class LiveMart(StreamJob):
             revision = self._sessions.merge(messages, version)
         touched = with_parsed_dates(revision.touched()).select(*self._groups.values()).distinct()
         with staged(touched, "groups") as groups:
-            usage = Usage.of(revision.after(), self._catalog).matching(groups)
+            usage = Usage.of(revision.after(), self._catalog).matching(groups).skewed_like(revision.winners)
             rows = MartBuilder(usage).build(self._name).withColumn(IS_REMOVED, F.lit(False))
             removals = groups.toDF(*self._groups).withColumn(IS_REMOVED, F.lit(True))
             # Every touched group is up for removal, which its new row, if it has one, overrules.

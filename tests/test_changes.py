@@ -116,8 +116,8 @@ class TestRefreshAll:
         self.check(store, folder)
 
     def test_a_mart_that_was_cut_off_is_built_anew(self, store, folder):
-        cut_off = store.spark.createDataFrame([], store.read("user_genre_mart").schema).write.mode("overwrite")
-        cut_off.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.path("user_genre_mart"))
+        unmarked = store.spark.range(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(store.path("user_genre_mart"), mode="overwrite")
         self.refresh(store, folder)
         self.check(store, folder)
 

@@ -33,7 +33,8 @@ def brute_force(memberships, wanted):
     for member, item in memberships:
         members[item].add(member)
     pairs = (
-        (a, b, len(members[a]), len(members[b]), len(members[a] & members[b])) for a, b in combinations(sorted(members), 2)
+        (a, b, len(members[a]), len(members[b]), len(members[a] & members[b]))
+        for a, b in combinations(sorted(members), 2)
     )
     return [
         (a, b, size_a, size_b, shared)
@@ -76,7 +77,8 @@ def test_best_partners_survive_the_pruning(spark, memberships, basket_limit):
 @pytest.mark.parametrize("min_cosine", [0.6, 0.9])
 def test_one_best_partner_keeps_families_connected(spark, memberships, min_cosine):
     def families(pairs):
-        return smallest_in_component([(a, b) for a, b, m, n, shared in pairs if shared / math.sqrt(m * n) >= min_cosine])
+        links = [(a, b) for a, b, size_a, size_b, shared in pairs if shared / math.sqrt(size_a * size_b) >= min_cosine]
+        return smallest_in_component(links)
 
     wanted = Overlap(3, min_share=min_cosine**2, best_partners=1)
     assert families(found_by_spark(spark, memberships, wanted, 10)) == families(brute_force(memberships, Overlap(3)))

@@ -11,13 +11,14 @@ from earmark.sql_text import expand
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import frame, session, title
 
+HOURS_BY_GROUP = expand('SELECT usage_platform_ru, main_content_type, list("hours") FROM $joined_rows GROUP BY ALL')
 EXACT_REACH = expand("""
 SELECT main_content_id, count(*) AS sessions, count(DISTINCT puid) AS approx_users,
-       any_value($audience_size) AS approx_audience, count(DISTINCT puid) / any_value($audience_size) AS approx_popularity
-FROM $joined_rows
+       any_value(audience) AS approx_audience, approx_users / approx_audience AS approx_popularity
+FROM (SELECT *, $audience_size AS audience FROM $joined_rows)
 GROUP BY main_content_id
 """)
-EXACT_ROLLING_AUDIENCE = expand("""
+EXACT_ROLLING = expand("""
 WITH played AS (SELECT DISTINCT genre, session_date, puid FROM $genre_rows WHERE puid IS NOT NULL)
 SELECT today.genre, today.session_date, count(DISTINCT puid) AS approx_users_28d
 FROM (SELECT DISTINCT genre, session_date FROM played) AS today
@@ -45,7 +46,7 @@ def test_the_median_length_is_within_one_percent_of_the_middle(spark, data_dir):
 
 
 def test_session_quantiles_are_within_their_rank_error(spark, data_dir):
-    groups = run_sql(expand('SELECT usage_platform_ru, main_content_type, list("hours") FROM $joined_rows GROUP BY ALL'), data_dir)
+    groups = run_sql(HOURS_BY_GROUP, data_dir)
     exact = {(platform, kind): hours for platform, kind, hours in zip(*groups.to_pydict().values())}
     found = queries.approx_session_quantiles(spark, data_dir).collect()
     assert len(found) == len(exact)
@@ -57,7 +58,7 @@ def test_session_quantiles_are_within_their_rank_error(spark, data_dir):
 
 def test_small_audiences_are_counted_exactly(spark, messy_dir, no_broadcast):
     assert_same_rows(queries.approx_title_reach(spark, messy_dir), run_sql(EXACT_REACH, messy_dir))
-    assert_same_rows(queries.approx_rolling_genre_audience(spark, messy_dir), run_sql(EXACT_ROLLING_AUDIENCE, messy_dir))
+    assert_same_rows(queries.approx_rolling_genre_audience(spark, messy_dir), run_sql(EXACT_ROLLING, messy_dir))
 
 
 def test_large_audiences_are_close_and_unmoved_by_repeats_and_order(spark):

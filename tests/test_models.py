@@ -111,7 +111,8 @@ def test_without_a_past_to_learn_from_the_odds_are_even(spark, tiny_dir):
     ids=["users", "platforms"],
 )
 def test_forecasts_beat_zero_and_last_week(spark, large_dir, query, grid, power):
-    days = query(spark, large_dir).drop("actual_hours").toArrow().to_pandas().merge(run_sql(grid, large_dir).to_pandas())
+    forecasts = query(spark, large_dir).drop("actual_hours").toArrow().to_pandas()
+    days = forecasts.merge(run_sql(grid, large_dir).to_pandas())
     model, zero, last_week = (
         ((guess - days.actual_hours).abs() ** power).sum() for guess in (days.forecast_hours, 0, days.last_week)
     )

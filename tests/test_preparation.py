@@ -69,7 +69,8 @@ def test_genre_text_is_split_literally(spark):
 
 
 def test_percentages_take_exact_halves_away_from_zero(spark):
-    cases = {(201, 20_000): 1.01, (-201, 20_000): -1.01, (1, 3): 33.33, (0, 5): 0.0, (0, 0): None, (2**62, 2**62): 100.0}
+    cases = {(201, 20_000): 1.01, (-201, 20_000): -1.01, (1, 3): 33.33, (0, 5): 0.0}
+    cases |= {(0, 0): None, (2**62, 2**62): 100.0}
     share = percent(F.col("part"), F.col("whole"))
     assert evaluate(spark, "part long, whole long", cases, share) == list(cases.values())
 

@@ -2,6 +2,7 @@ import json
 import logging
 
 import pytest
+from pyspark.errors import PySparkException
 
 from earmark.cli import main
 from earmark.plans import queries
@@ -13,7 +14,7 @@ from earmark.quality.reconcile import reconcile
 from earmark.schema import MART_NAMES, MARTS, SchemaError
 from earmark.sources.mart_store import MartStore
 from tests.comparison import data_files, rows_of
-from tests.samples import TINY_MARTS, TINY_SESSIONS, TINY_TITLES, title, write_folder
+from tests.samples import TINY_MARTS, TINY_SESSIONS, TINY_TITLES, session, title, write_folder
 
 FIRST_DAYS = SessionFilter(end_date="2024-11-25")
 
@@ -100,6 +101,15 @@ def test_bad_catalogs_stop_the_run_before_it_touches_a_mart(spark, stale_root, t
     assert data_files(stale_root) == files
 
 
+def test_strict_dates_accept_a_missing_date_but_not_an_unreadable_one(spark, tmp_path):
+    missing = write_folder(tmp_path / "missing", [session(day=None)], [title()])
+    assert publish_folder(spark, missing, strict_dates=True, marts=["daily_user_mart"]).marts["daily_user_mart"].count()
+    unreadable = write_folder(tmp_path / "unreadable", [session(day="oops")], [title()])
+    with pytest.raises(PySparkException, match="unreadable business date: oops"):
+        publish_folder(spark, unreadable, str(tmp_path / "marts"), strict_dates=True)
+    assert not (tmp_path / "marts").exists()
+
+
 def test_lost_sessions_can_offset_added_rows(spark, tmp_path):
     data_dir = write_folder(tmp_path, TINY_SESSIONS, [*TINY_TITLES, title("C")])
     reports = publish_folder(spark, data_dir, diagnostics=True, marts=[]).reports

@@ -6,7 +6,7 @@ from tests.samples import session, title, write_folder
 
 
 def test_nan_is_found_in_a_file_whose_statistics_look_clean(spark, tmp_path):
-    data_dir = write_folder(tmp_path, [session(hours=1.0), session(hours=math.nan)], [title(), title(duration=math.nan)])
+    data_dir = write_folder(tmp_path, [session(), session(hours=math.nan)], [title(), title(duration=math.nan)])
     assert rows_of(queries.invalid_hours_audit(spark, data_dir)) == [("nan", "ok", 1)]
     assert rows_of(queries.duration_audit(spark, data_dir)) == [(2, 0, 1, 0, 0, 1)]
 
@@ -25,7 +25,8 @@ def test_the_report_on_the_tiny_tables(spark, tiny_dir):
 def test_copies_are_told_from_conflicts_where_nan_equals_nan(spark, tmp_path):
     sessions = [session(2**40, hours=math.nan)] * 3 + [session(None, user="a"), session(None, user="A"), session(7)]
     data_dir = write_folder(tmp_path, sessions, [title("A"), title("a"), title("A ")])
-    assert rows_of(queries.duplicate_keys(spark, data_dir)) == [("sessions", str(2**40), 3, 1), ("sessions", None, 2, 2)]
+    repeats = rows_of(queries.duplicate_keys(spark, data_dir))
+    assert repeats == [("sessions", str(2**40), 3, 1), ("sessions", None, 2, 2)]
 
 
 def test_audits_still_run_when_no_length_is_usable(spark, tmp_path):
