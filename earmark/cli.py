@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-root", help="folder for the marts; without it none is written")
     run.add_argument("--from", dest="start_date", metavar="DATE", help="first business date to count")
     run.add_argument("--to", dest="end_date", metavar="DATE", help="last business date to count")
-    run.add_argument("--geo", help="the one geography to count")
+    run.add_argument("--geo", type=_intact_text, help="the one geography to count")
     run.add_argument("--marts", nargs="*", choices=MART_NAMES, default=MART_NAMES, help="the marts to replace")
     run.add_argument("--strict-dates", action="store_true", help="fail on a business date that cannot be read")
     run.add_argument("--diagnostics", action="store_true", help="audit each stage; stop if the join adds rows")
@@ -65,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _intact_text(value: str) -> str:
+    """Refuse text that spark-submit has garbled. As a filter it would match nothing and publish empty marts."""
+    if "??" in value or "\N{REPLACEMENT CHARACTER}" in value:
+        raise argparse.ArgumentTypeError(f"{value!r} looks garbled; submit the job under a UTF-8 locale")
+    return value
+
+
 def _publish(arguments: argparse.Namespace) -> int:
     session_filter = SessionFilter(arguments.start_date, arguments.end_date, arguments.geo)
     publish(

@@ -45,7 +45,7 @@ def completion_chance(usage: Usage, cutoff: date | str, horizon: int = 14) -> Da
     )
     duration, copies = F.col(DURATION), F.col(COPIES)
     so_far, final = (finished_fraction(F.col(name) * copies, duration) for name in ("hours_so_far", "final_hours"))
-    in_progress = usage.join_titles(pairs, usage.catalog.lengths()).where(so_far < 1)
+    in_progress = usage.join_titles(pairs, usage.catalog.lengths(), salt_by=[USER]).where(so_far < 1)
     examples = in_progress.withColumn("completed", (final >= 1).cast("int"))
 
     length = F.least(duration, F.lit(_LONGEST_HOURS))

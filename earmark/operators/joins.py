@@ -63,8 +63,7 @@ class DimensionJoin:
     """Joins anything drawn from a table of ``facts`` to anything drawn from a ``dimension``, on ``key``.
 
     A dimension within the session's broadcast limit is broadcast. A larger one is shuffled: the rows of hot keys are
-    then dealt over many tasks by a salt, and those keys' dimension rows are repeated once per salt. The salt is a
-    hash of the row, so a retried task deals its rows as the lost one did.
+    then dealt over many tasks by a salt, and those keys' dimension rows are repeated once per salt.
     """
 
     def __init__(self, facts: DataFrame, dimension: DataFrame, key: str) -> None:
@@ -81,17 +80,16 @@ class DimensionJoin:
         shares = counts.select(self._key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
         return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
 
-    def __call__(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", salt_by: Sequence[str] | None = None
-    ) -> DataFrame:
+    def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, salt_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        The salt is drawn from all columns of ``rows``. Naming fewer in ``salt_by`` leaves Spark free to skip the rest.
+        The salt is a hash of the columns ``salt_by``, which should vary within a key. They must not be floating-point
+        sums: after a lost executor those can differ in their last bits, and a row would be dealt twice or never.
         """
         if self.is_broadcast:
             return rows.join(F.broadcast(lookup), self._key, how)
         salts = self._salt_count()
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts).cast("int"))
+        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
         keyed = lookup.where(F.col(self._key).isNotNull())
         repeated = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [self._key, _SALT], how).drop(_SALT)

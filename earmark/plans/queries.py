@@ -31,7 +31,7 @@ from earmark.sources.dated_table import DatedTable
 from earmark.sources.folders import child
 from earmark.sources.inputs import DataFolder
 from earmark.sources.mart_store import MartStore, mart_totals
-from earmark.sources.scratch import fresh_path
+from earmark.sources.scratch import fresh_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -119,11 +119,10 @@ def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Apply both feeds to the five marts of the exports, publishing those first if need be; return the user mart."""
+    """Publish the five marts of the exports, bring them up to date with both feeds, and return the user mart."""
     folder = DataFolder(spark, data_dir)
     store = MartStore(spark, output_root or fresh_path(spark, "marts"))
-    if not store.is_complete():
-        publish_folder(spark, data_dir, store.root)
+    publish_folder(spark, data_dir, store.root)
     sessions = Revision.of(SESSION_RULES, folder.sessions(), folder.session_feed())
     refresh_all(store, sessions, Revision.of(TITLE_RULES, folder.titles(), folder.title_feed()))
     return store.read("user_mart")
@@ -133,4 +132,4 @@ def restate_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose completed titles change when the title feed is applied."""
     folder = DataFolder(spark, data_dir)
     titles = Revision.of(TITLE_RULES, folder.titles(), folder.title_feed())
-    return changed_completions(folder.sessions(), Catalog(titles.before), Catalog(titles.after()))
+    return changed_completions(folder.sessions(), Catalog(titles.before), Catalog(stage(titles.after(), "catalog")))

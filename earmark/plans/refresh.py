@@ -16,13 +16,13 @@ from earmark.functions.dates import parse_date
 from earmark.marts.builder import MartBuilder
 from earmark.marts.writer import write_marts
 from earmark.operators.changes import Revision
-from earmark.operators.joins import splittable_join, without_keys_in
+from earmark.operators.joins import DimensionJoin, without_keys_in
 from earmark.preparation.catalog import Catalog
 from earmark.preparation.usage import Usage
-from earmark.schema import BUSINESS_DATE, CONTENT_TYPE, DURATION, GENRE_LIST, MART_NAMES, MARTS, TITLE, USER
+from earmark.schema import BUSINESS_DATE, CONTENT_TYPE, DURATION, GENRE_LIST, HOURS, MART_NAMES, MARTS, TITLE, USER
 from earmark.sources.dated_table import DatedTable, distinct_dates, on_dates
 from earmark.sources.mart_store import MartStore
-from earmark.sources.scratch import staged
+from earmark.sources.scratch import stage, staged
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +46,12 @@ def refresh_all(
     Only the rows of affected users and titles are recomputed. All marts are built anew if that is most of them,
     or if an earlier run died while it was replacing one.
     """
-    catalog = Catalog(titles.after())
+    catalog = Catalog(stage(titles.after(), "catalog"))
     usage = Usage.of(sessions.after(), catalog)
-    revised_titles = _titles_that_differ(Catalog(titles.before), catalog)
-    of_revised_titles = splittable_join(usage.sessions.select(USER, TITLE), revised_titles, [TITLE], "left_semi")
-    with staged(sessions.touched().select(USER, TITLE).unionByName(of_revised_titles).distinct(), "affected") as pairs:
+    revised = stage(_titles_that_differ(Catalog(titles.before), catalog), "revised-titles")
+    join_revised = DimensionJoin(usage.sessions, revised, TITLE)
+    of_revised = join_revised(usage.sessions, revised, "left_semi", salt_by=[USER, HOURS]).select(USER, TITLE)
+    with staged(sessions.touched().select(USER, TITLE).unionByName(of_revised).distinct(), "affected") as pairs:
         users = pairs.select(USER).distinct()
         if store.is_complete() and users.count() <= rebuild_above * store.read("user_mart").count():
             log.info("patching the marts under %s", store.root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import finished_fraction
-from earmark.operators.joins import splittable_join
+from earmark.operators.joins import DimensionJoin
 from earmark.preparation.catalog import COPIES, Catalog
 from earmark.preparation.sessions import drop_invalid
 from earmark.schema import DURATION, HOURS, TITLE, USER
@@ -26,7 +26,9 @@ def changed_completions(sessions: DataFrame, old: Catalog, new: Catalog) -> Data
     revised = old_lengths.join(new_lengths, TITLE, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     revised = stage(revised, "revised-titles")
     played = drop_invalid(sessions).select(USER, TITLE, HOURS)
-    pairs = splittable_join(played, revised, [TITLE], "left_semi").groupBy(USER, TITLE).agg(F.sum(HOURS).alias(HOURS))
+    join_revised = DimensionJoin(played, revised, TITLE)
+    affected = join_revised(played, revised, "left_semi", salt_by=[USER, HOURS])
+    pairs = affected.groupBy(USER, TITLE).agg(F.sum(HOURS).alias(HOURS))
     before, after = (
         F.when(side.isNotNull(), finished_fraction(F.col(HOURS) * side[COPIES], side[DURATION]))
         for side in (F.col("old"), F.col("new"))
@@ -38,7 +40,7 @@ def changed_completions(sessions: DataFrame, old: Catalog, new: Catalog) -> Data
         .when((before >= 1) & (after < 1), "reopened")
     )
     return (
-        splittable_join(pairs, revised, [TITLE])
+        join_revised(pairs, revised, salt_by=[USER])
         .select(
             USER,
             TITLE,

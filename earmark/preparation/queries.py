@@ -102,5 +102,4 @@ def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid session once per genre of its title, with its hours in full."""
     usage = Usage.read(spark, data_dir)
-    sessions = usage.sessions.select(SESSION_ID, USER, TITLE, HOURS)
-    return usage.join_titles(sessions, usage.catalog.spread_by(GENRE)).select(*sessions.columns, GENRE)
+    return usage.sessions_with(usage.catalog.spread_by(GENRE)).select(SESSION_ID, USER, TITLE, HOURS, GENRE)

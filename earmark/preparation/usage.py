@@ -76,7 +76,11 @@ class Usage:
 
     def joined_rows(self) -> DataFrame:
         """The joined rows in full: the key, the other session columns, then the catalog's with genres as a list."""
-        return self.join_titles(self.sessions, self.catalog.cleaned().drop(*set(self.sessions.columns) - {TITLE}))
+        return self.sessions_with(self.catalog.cleaned().drop(*set(self.sessions.columns) - {TITLE}))
+
+    def sessions_with(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The single sessions joined to a lookup from the catalog, for work that cannot sum them first."""
+        return self.join_titles(self.sessions, lookup, how, salt_by=[USER, HOURS])
 
     def require_columns(self, columns: Sequence[str]) -> None:
         """Reject a name that is neither a column of the joined rows nor ``genre``."""

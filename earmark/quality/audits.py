@@ -97,9 +97,8 @@ def join_effect(usage: Usage) -> DataFrame:
 
 def unlisted_titles(usage: Usage) -> DataFrame:
     """The titles that are played but not in the catalog, with the usage that the marts lose through them."""
-    sessions = usage.sessions.select(TITLE, USER, HOURS, BUSINESS_DATE)
     return (
-        usage.join_titles(sessions, usage.catalog.copies_by(), "left_anti")
+        usage.sessions_with(usage.catalog.copies_by(), "left_anti")
         .groupBy(TITLE)
         .agg(
             F.count("*").alias("sessions"),

@@ -23,7 +23,7 @@ LENGTH_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 def session_length_quantiles(usage: Usage, rank_error: float = 0.001) -> DataFrame:
     """The median and the long tail of session length per platform and content type, beside the exact count."""
-    rows = usage.join_titles(usage.sessions.select(TITLE, PLATFORM, HOURS), usage.catalog.copies_by(CONTENT_TYPE))
+    rows = usage.sessions_with(usage.catalog.copies_by(CONTENT_TYPE))
     quantiles = approx_weighted_quantiles(rows, [PLATFORM, CONTENT_TYPE], HOURS, COPIES, LENGTH_QUANTILES, rank_error)
     return quantiles.withColumnRenamed(COPIES, "sessions")
 
@@ -50,12 +50,8 @@ def title_reach(usage: Usage, sketch_bits: int = SKETCH_BITS) -> DataFrame:
 
 def rolling_genre_audience(usage: Usage, days: int = 28, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """For each genre and each date on which it is played, its estimated users in the ``days`` that end then."""
-    sessions = usage.identified().dated().sessions.select(TITLE, SESSION_DATE, _user_token().alias("user_token"))
-    daily = (
-        usage.join_titles(sessions, usage.catalog.genres())
-        .groupBy(GENRE, SESSION_DATE)
-        .agg(F.theta_sketch_agg("user_token", sketch_bits).alias("users"))
-    )
+    rows = usage.identified().dated().sessions_with(usage.catalog.genres())
+    daily = rows.groupBy(GENRE, SESSION_DATE).agg(F.theta_sketch_agg(_user_token(), sketch_bits).alias("users"))
     trailing = Window.partitionBy(GENRE).orderBy(F.unix_date(SESSION_DATE)).rangeBetween(1 - days, 0)
     estimate = F.theta_sketch_estimate(F.theta_union_agg("users", sketch_bits).over(trailing))
     return daily.select(GENRE, SESSION_DATE, estimate.alias(f"approx_users_{days}d"))

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     file_system, hadoop_path = locate(spark, folder)

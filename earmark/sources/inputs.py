@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from earmark.schema import BUSINESS_DATE, SESSION_FEED, SESSIONS, TITLE_FEED, TITLES, require_columns
-from earmark.sources.folders import child
+from earmark.sources.folders import child, is_file
 
 # A backlog is worked off in micro-batches of about this size.
 DEFAULT_BATCH_BYTES = 8 * 2**30
@@ -37,9 +37,11 @@ def read_title_feed(spark: SparkSession, path: str) -> DataFrame:
 def stream_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream over the Parquet files at ``path``, those already there and those that arrive later."""
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
-    # Spark streams from a folder or a pattern, not from one file. In braces, the last name is a pattern for either.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**pace).parquet(f"{parent}{slash}{{{name}}}")
+    if is_file(spark, path):
+        # Spark streams from a folder or a pattern, not from one file. Braces make a pattern of the file's name.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**pace).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -29,9 +29,9 @@ from earmark.sources.folders import child, complete_numbers, size_in_bytes, writ
 _SNAPSHOT, _CHANGES = "snapshot-", "changes-"
 _VERSION = "table_version"
 
-# A new snapshot is due once there are this many sets of changes and they reach this share of the last snapshot.
-_COMPACT_AFTER_VERSIONS = 4
-_COMPACT_AT_SHARE = 0.25
+# A new snapshot is due once the changes reach this share of the last one, but within these numbers of versions.
+_SNAPSHOT_AT_SHARE = 0.25
+_FEWEST_VERSIONS, _MOST_VERSIONS = 4, 500
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,9 @@ class VersionedTable:
 
     def _snapshot_is_due(self, version: int) -> bool:
         snapshot, changes = self._folders(version)
-        if len(changes) < _COMPACT_AFTER_VERSIONS:
+        if len(changes) < _FEWEST_VERSIONS:
             return False
-        return self._size(changes) >= _COMPACT_AT_SHARE * self._size(snapshot)
+        return len(changes) >= _MOST_VERSIONS or self._size(changes) >= _SNAPSHOT_AT_SHARE * self._size(snapshot)
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(size_in_bytes(self.spark, folder) for folder in folders)

@@ -43,7 +43,8 @@ class SessionIngest(StreamJob):
         )
         with staged(batch, "messages", self.spark) as messages:
             join_titles = DimensionJoin(messages, self._catalog.titles, TITLE)
-            checked = join_titles(messages, self._catalog.copies_by(), "left").withColumn("outcome", outcome)
+            looked_up = join_titles(messages, self._catalog.copies_by(), "left", salt_by=[DELIVERY_ID])
+            checked = looked_up.withColumn("outcome", outcome)
             self.accepted.write(checked.where(F.col("outcome") == ACCEPTED), version)
             self.quarantine.write(checked.where(F.col("outcome") != ACCEPTED), version)
 

@@ -115,6 +115,17 @@ class TestRefreshAll:
         assert "patching" in caplog.text
         self.check(store, folder)
 
+    def test_daily_merges_into_stored_tables_carry_the_marts_along(self, spark, store, folder, tmp_path, no_broadcast):
+        sessions = FedTable(spark, str(tmp_path / "sessions"), SESSION_RULES)
+        titles = FedTable(spark, str(tmp_path / "titles"), TITLE_RULES)
+        sessions.start_with(folder.sessions())
+        titles.start_with(folder.titles())
+        for day in (1, 2):
+            messages = folder.session_feed().where(F.col("delivery_id") % 2 == day - 1)
+            changes = folder.title_feed().where(F.col("change_id") % 2 == day - 1)
+            refresh_all(store, sessions.merge(messages, day), titles.merge(changes, day), rebuild_above=1.0)
+        self.check(store, folder)
+
     def test_a_mart_that_was_cut_off_is_built_anew(self, store, folder):
         unmarked = store.spark.range(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         unmarked.parquet(store.path("user_genre_mart"), mode="overwrite")

@@ -1,3 +1,5 @@
+import pytest
+
 from earmark.cli import main
 from earmark.registry import all_queries
 from tests.comparison import rows_of
@@ -22,3 +24,10 @@ def test_bad_arguments_end_with_a_message(tiny_dir, tmp_path, caplog):
     assert main(["publish", "--sessions", "unread", "--titles", "unread", "--from", "31.01.2025"]) == 1
     assert main(["query", "geo_report", tiny_dir, "--output-root", str(tmp_path)]) == 1
     assert "yyyy-MM-dd" in caplog.text and "stores no tables" in caplog.text
+
+
+def test_a_garbled_geography_is_refused(capsys):
+    # Made up for the test: what a JVM without a UTF-8 locale leaves of a Cyrillic label.
+    with pytest.raises(SystemExit):
+        main(["publish", "--sessions", "unread", "--titles", "unread", "--geo", "????, ??"])
+    assert "UTF-8 locale" in capsys.readouterr().err

@@ -9,8 +9,9 @@ from earmark.marts import queries
 from earmark.marts.builder import MartBuilder
 from earmark.preparation.usage import Usage
 from earmark.schema import MART_NAMES, MARTS
+from earmark.sources.mart_store import hours_column
 from earmark.sql_text import statement
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, data_files, rows_of, run_sql
 from tests.samples import DEC_1, TINY_MARTS, frame, session, title, write_folder
 
 
@@ -59,6 +60,33 @@ def test_past_profiles_are_stored_one_folder_per_date(spark, tiny_dir, tmp_path)
         queries.user_mart_as_of(spark, tiny_dir, dates=[])
 
 
+def test_one_month_of_the_title_backfill_can_be_replaced_alone(spark, tiny_dir, tmp_path):
+    root = tmp_path / "backfill"
+    queries.content_mart_by_month_geo(spark, tiny_dir, str(root))
+    november = root / "content_mart_by_month_geo.parquet" / "month_start=2024-11-01"
+    november_files = data_files(november)
+    corrected = write_folder(tmp_path / "corrected", [session(day="2024-11-02"), session(day="2024-12-02")], [title()])
+    table = queries.content_mart_by_month_geo(spark, corrected, str(root), months=["2024-12-31"])
+    assert rows_of(table.where(F.col("month_start") == DEC_1)) == [(DEC_1, "g1", "A", 1, 1.0, 50.0, 1, 1.0)]
+    assert data_files(november) == november_files
+
+
+def test_a_title_with_thousands_of_copies_does_not_multiply_its_sessions(spark, no_broadcast):
+    """The joined rows would number 400 million."""
+    builder = builder_for(spark, [session(user=f"u{number % 2}") for number in range(20_000)], [title()] * 20_000)
+    for mart in MART_NAMES:
+        assert builder.build(mart).select(F.sum(hours_column(mart))).first()[0] == 20_000**2
+
+
+def test_marts_survive_the_loss_of_the_cached_plays(spark, messy_dir, no_broadcast):
+    with MartBuilder(Usage.read(spark, messy_dir)).sharing_plays() as builder:
+        context = spark.sparkContext._jsc.sc()
+        for cached in context.getRDDStorageInfo():
+            context.env().blockManager().master().removeRdd(cached.id(), True)
+        for mart in MART_NAMES:
+            assert_same_rows(builder.build(mart), run_sql(statement(mart), messy_dir))
+
+
 FLAGS = st.sampled_from([True, False, None])
 ANY_SESSION = st.builds(
     session,

@@ -26,14 +26,18 @@ def dimension(spark):
     return spark.range(1000).select((F.col("id") % 900).alias("key"), F.col("id").alias("value"))
 
 
+def dimension_join(facts, dimension, how="inner"):
+    return DimensionJoin(facts, dimension, "key")(facts, dimension, how, salt_by=["id"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(no_broadcast, facts, dimension, how):
-    assert_same_rows(DimensionJoin(facts, dimension, "key")(facts, dimension, how), facts.join(dimension, "key", how))
+    assert_same_rows(dimension_join(facts, dimension, how), facts.join(dimension, "key", how))
 
 
 def test_salting_spreads_hot_keys_evenly(no_broadcast, configure, facts, dimension):
     configure({"spark.sql.adaptive.enabled": "false"})
-    joined = DimensionJoin(facts, dimension, "key")(facts, dimension, "left")
+    joined = dimension_join(facts, dimension, "left")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
@@ -41,7 +45,7 @@ def test_salting_spreads_hot_keys_evenly(no_broadcast, configure, facts, dimensi
 def test_only_a_dimension_within_the_limit_is_broadcast(configure, facts, dimension):
     assert DimensionJoin(facts, dimension, "key").is_broadcast
     configure({"spark.sql.autoBroadcastJoinThreshold": "1kb"})
-    assert "Broadcast" not in final_plan(DimensionJoin(facts, dimension, "key")(facts, dimension))
+    assert "Broadcast" not in final_plan(dimension_join(facts, dimension))
 
 
 def test_a_skewed_join_between_aggregations_is_split(no_broadcast, configure, facts):
