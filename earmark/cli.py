@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--distributions", nargs="*", default=(), metavar="COLUMN", help="columns, or genre, to report on")
     run.add_argument("--analytics", action="store_true", help="report on content types, weekdays and geographies")
     run.add_argument("--report-root", help="folder that keeps the logged reports as tables")
+    run.add_argument("--run-id", help="name of this run; a retry under the same name keeps the finished marts")
 
     check = commands.add_parser("reconcile", help="check that stored marts come from the same run")
     check.set_defaults(command=_reconcile)
@@ -86,6 +87,7 @@ def _publish(arguments: argparse.Namespace) -> int:
         distributions=arguments.distributions,
         analytics=arguments.analytics,
         report_root=arguments.report_root,
+        run_id=arguments.run_id,
     )
     return 0
 

@@ -30,22 +30,33 @@ def require_mart_names(marts: Collection[str]) -> None:
 
 
 def write_marts(
-    usage: Usage, store: MartStore, marts: Collection[str] = MART_NAMES, after_stage: StageListener | None = None
+    usage: Usage,
+    store: MartStore,
+    marts: Collection[str] = MART_NAMES,
+    *,
+    run_id: str | None = None,
+    after_stage: StageListener | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the named marts in ``store`` and return them as stored.
 
-    ``after_stage`` is told the marts of each finished stage, for instance to start the jobs that wait for them.
-    Nothing is read from earlier output, so a run that died anywhere is repaired by running it again.
+    A run that died anywhere is repaired by running it again. With the same ``run_id`` it then keeps the marts that
+    it had finished. ``after_stage`` is told the marts of each stage that it writes, for instance to start the jobs
+    that wait for them.
     """
     require_mart_names(marts)
-    from_plays = set(marts) - {"daily_user_mart"}
+    stored = {mart: store.read(mart) for mart in marts if run_id and store.is_from_run(mart, run_id)}
+    if stored:
+        log.info("keeping %s from an earlier attempt of run %s", ", ".join(stored), run_id)
+    missing = set(marts) - set(stored)
+    from_plays = missing - {"daily_user_mart"}
     if from_plays:
         usage.catalog.require_median()
-    builder, stored = MartBuilder(usage), {}
-    with builder.sharing_plays() if len(from_plays) > 1 else nullcontext(builder) as builder:
-        for names in filter(None, ([mart for mart in stage if mart in marts] for stage in STAGES)):
-            stored |= for_each(store.spark, lambda mart: store.write(mart, builder.build(mart)), names)
-            log.info("published %s under %s", ", ".join(names), store.root)
-            if after_stage:
-                after_stage(names)
+    unshared = MartBuilder(usage)
+    with unshared.sharing_plays() if len(from_plays) > 1 else nullcontext(unshared) as builder:
+        for stage in STAGES:
+            if names := [mart for mart in stage if mart in missing]:
+                stored |= for_each(store.spark, lambda mart: store.write(mart, builder.build(mart), run_id), names)
+                log.info("published %s under %s", ", ".join(names), store.root)
+                if after_stage:
+                    after_stage(names)
     return stored

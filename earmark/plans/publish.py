@@ -52,6 +52,7 @@ def publish(
     distributions: Sequence[str] = (),
     analytics: bool = False,
     report_root: str | None = None,
+    run_id: str | None = None,
     after_stage: StageListener | None = None,
 ) -> Publication:
     """Read, check, clean and join both exports, and replace the marts under ``output_root``.
@@ -66,6 +67,7 @@ def publish(
         distributions: columns, or ``genre``, whose most popular values are reported.
         analytics: report on content types, weekdays and geographies.
         report_root: where reports are stored beside being logged; by default in the checkpoint folder.
+        run_id: names this run, with its inputs and options. A retry under the same name keeps the finished marts.
         after_stage: is told the marts of each stage once they are in place.
 
     Raises:
@@ -82,7 +84,9 @@ def publish(
     if diagnostics:
         _diagnose(exported, session_filter, usage, reports)
     reports.deliver(_audience_reports(usage, distributions, analytics))
-    stored = write_marts(usage, MartStore(spark, output_root), marts, after_stage) if output_root else {}
+    stored = {}
+    if output_root:
+        stored = write_marts(usage, MartStore(spark, output_root), marts, run_id=run_id, after_stage=after_stage)
     if diagnostics:
         reports.preview(stored)
     return Publication(stored, reports.tables)

@@ -68,10 +68,12 @@ def _titles_that_differ(before: Catalog, after: Catalog) -> DataFrame:
 
 
 def _patch_users(store: MartStore, usage: Usage, users: DataFrame) -> None:
-    def patch(mart: str) -> None:
-        _replace(store, mart, without_keys_in(store.read(mart), users).unionByName(builder.build(mart)))
-
+    """Recompute all rows of some users in the four marts that are keyed by user."""
     with MartBuilder(usage.matching(users)).sharing_plays() as builder:
+
+        def patch(mart: str) -> None:
+            _replace(store, mart, without_keys_in(store.read(mart), users).unionByName(builder.build(mart)))
+
         for_each(store.spark, patch, [mart for mart in MART_NAMES if USER in MARTS[mart].names])
 
 

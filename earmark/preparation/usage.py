@@ -130,17 +130,14 @@ class Usage:
         if not dimensions:
             raise ValueError("name at least one column")
         plain = [name for name in dimensions if name != GENRE]
-        passes = filter(None, (plain, [GENRE] if GENRE in dimensions else []))
-        return union_all(
-            self.tallies(USER, *names).select(
-                USER,
-                labelled_rows({name: F.col(name).cast("string") for name in names}, "dimension", "value"),
-                "sessions",
-                "total_hours",
-            )
-            for names in passes
-        )
+        return union_all(map(self._unpivoted_tallies, filter(None, (plain, [GENRE] if GENRE in dimensions else []))))
 
     def distinct(self, *columns: str) -> DataFrame:
         """The combinations of ``columns`` that occur in the joined rows."""
         return self.totals(*columns).select(*columns)
+
+    def _unpivoted_tallies(self, dimensions: Sequence[str]) -> DataFrame:
+        # Several dimensions multiply the rows too. Asking for the title has the sessions summed before that.
+        tallies = self.tallies(USER, *dimensions, *([TITLE] if len(dimensions) > 1 else []))
+        values = labelled_rows({name: F.col(name).cast("string") for name in dimensions}, "dimension", "value")
+        return tallies.select(USER, values, *_MEASURES)

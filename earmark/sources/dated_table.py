@@ -6,11 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from earmark.sources.folders import child, exists, write_folder
+from earmark.sources.scratch import staged
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -44,7 +45,7 @@ class DatedTable:
         """Store ``rows`` in place of all that the table held or, with ``dates``, in place of those dates only."""
         table = cls(rows.sparkSession, path, rows.schema, date_column)
         if dates is None:
-            table._write(table._balanced(rows), "static")
+            table._write(rows, "static")
         else:
             table.replace_dates(rows, dates)
         return table
@@ -54,19 +55,16 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make each of ``dates`` hold exactly what ``rows`` has for it. No file of another date is touched."""
-        day, written = F.col(self.date_column), Observation()
-        folder_names = F.collect_set(F.coalesce(day.cast("string"), F.lit(_NULL_FOLDER))).alias("names")
-        self._write(self._balanced(rows.where(on_dates(day, dates))).observe(written, folder_names), "dynamic")
-        # Spark replaces only the dates that it gets rows for, so those that lost every row are emptied here.
-        for name in {str(value or _NULL_FOLDER) for value in dates}.difference(written.get["names"]):
-            folder = child(self.path, f"{self.date_column}={name}")
-            if exists(self.spark, folder):
-                write_folder(rows.select(*self.schema.names).drop(self.date_column).limit(0), folder)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each quiet date into one task, and so one file, and spread a busy one over several."""
-        return rows.select(*self.schema.names).hint("rebalance", self.date_column)
+        day = F.col(self.date_column)
+        with staged(rows.where(on_dates(day, dates)).select(*self.schema.names), "dates") as fresh:
+            self._write(fresh, "dynamic")
+            # Spark replaces only the dates that it gets rows for, so those that lost every row are emptied here.
+            for emptied in {value and str(value) for value in dates} - distinct_dates(fresh, day):
+                folder = child(self.path, f"{self.date_column}={emptied or _NULL_FOLDER}")
+                if exists(self.spark, folder):
+                    write_folder(fresh.drop(self.date_column).limit(0), folder)
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite)
+        # Rebalancing gathers a quiet date into one file and spreads a busy one over several tasks.
+        writer = rows.hint("rebalance", self.date_column).write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)

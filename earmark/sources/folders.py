@@ -1,4 +1,4 @@
-"""A look at folders through the file system that Spark itself uses for them."""
+"""Folders and marker files, through the file system that Spark itself uses for them."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     file_system, hadoop_path = locate(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from earmark.functions.measures import total
 from earmark.operators.frames import union_all
 from earmark.schema import MART_NAMES, MARTS, require_columns
-from earmark.sources.folders import child, is_complete, write_folder
+from earmark.sources.folders import child, exists, is_complete, touch, write_folder
 
 
 def hours_column(mart: str) -> str:
@@ -43,9 +44,16 @@ class MartStore:
     def path(self, mart: str) -> str:
         return child(self.root, f"{mart}.parquet")
 
-    def write(self, mart: str, rows: DataFrame) -> DataFrame:
-        """Replace one mart, leaving the others as they are, and return it as stored."""
-        return write_folder(require_columns(rows, MARTS[mart], mart), self.path(mart))
+    def write(self, mart: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Replace one mart, leaving the others as they are, and return it as stored. ``run_id`` is noted beside it."""
+        stored = write_folder(require_columns(rows, MARTS[mart], mart), self.path(mart))
+        if run_id:
+            touch(self.spark, self._run_marker(mart, run_id))
+        return stored
+
+    def is_from_run(self, mart: str, run_id: str) -> bool:
+        """Whether the given run was the last to write a mart, and finished doing so."""
+        return exists(self.spark, self._run_marker(mart, run_id))
 
     def read(self, mart: str) -> DataFrame:
         """One mart, after checking that its files have the mart's columns."""
@@ -58,3 +66,6 @@ class MartStore:
     def is_complete(self) -> bool:
         """Whether all five marts are there and none was cut off while it was written."""
         return all(is_complete(self.spark, self.path(mart)) for mart in MART_NAMES)
+
+    def _run_marker(self, mart: str, run_id: str) -> str:
+        return child(self.path(mart), f"_RUN_{quote(run_id, safe='')}")

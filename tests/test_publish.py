@@ -76,17 +76,29 @@ def test_unknown_names_are_rejected_before_any_write(spark, tiny_dir, tmp_path,
     assert not any(tmp_path.iterdir())
 
 
-def test_a_run_that_died_between_the_stages_is_repaired_by_running_it_again(spark, tiny_dir, stale_root):
+@pytest.mark.parametrize("run_id", [None, "nightly/2024-12-02T03:00=1"])
+def test_a_run_that_died_between_the_stages_is_repaired_by_running_it_again(spark, tiny_dir, stale_root, run_id):
     def die(_marts):
         raise ConnectionError
 
     with pytest.raises(ConnectionError):
-        publish_folder(spark, tiny_dir, str(stale_root), after_stage=die)
+        publish_folder(spark, tiny_dir, str(stale_root), run_id=run_id, after_stage=die)
     current = [mart for mart, rows in stored_rows(spark, stale_root).items() if rows == TINY_MARTS[mart]]
     assert current == ["user_content_mart", "user_genre_mart", "user_mart"]
-    publish_folder(spark, tiny_dir, str(stale_root))
+    finished = data_files(stale_root / "user_mart.parquet")
+    publish_folder(spark, tiny_dir, str(stale_root), run_id=run_id)
     assert stored_rows(spark, stale_root) == TINY_MARTS
     assert not list(stale_root.rglob("_temporary"))
+    assert (data_files(stale_root / "user_mart.parquet") == finished) == bool(run_id)
+
+
+def test_a_mart_that_another_run_replaced_is_not_kept(spark, tiny_dir, tmp_path):
+    def run(**options):
+        return publish_folder(spark, tiny_dir, str(tmp_path), marts=["daily_user_mart"], **options).marts
+
+    run(run_id="first")
+    run(run_id="second", session_filter=FIRST_DAYS)
+    assert rows_of(run(run_id="first")["daily_user_mart"]) == TINY_MARTS["daily_user_mart"]
 
 
 def test_bad_catalogs_stop_the_run_before_it_touches_a_mart(spark, stale_root, tmp_path):
