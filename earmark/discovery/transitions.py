@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.operators.graphs import pagerank
 from earmark.operators.joins import splittable_join
+from earmark.operators.ranking import successive_values
 from earmark.preparation.usage import Usage
 from earmark.schema import SESSION_DATE, SESSION_ID, TITLE, USER
 from earmark.sources.scratch import stage
 
 
 def title_transitions(usage: Usage) -> DataFrame:
-    """For each two titles that users took up one after the other, those users and their share of all who moved on."""
-    taken_up = F.min(SESSION_DATE).alias("day"), F.min(SESSION_ID).alias("first_id")
-    steps = _successive_titles(usage.identified().dated().per_pair(*taken_up))
-    counted = stage(steps.groupBy("from_content_id", "to_content_id").agg(F.count("*").alias("users")), "transitions")
+    """For each two titles that users took up one after the other, those users and their share of all who moved on.
+
+    A user's titles are ordered by their first day, then by their lowest session id, then by their own id.
+    """
+    taken_up = usage.identified().dated().per_pair(F.min(SESSION_DATE).alias("day"), F.min(SESSION_ID).alias("id"))
+    steps = successive_values(taken_up, USER, ["day", F.asc_nulls_last("id"), TITLE], TITLE)
+    ends = F.col("current").alias("from_content_id"), F.col("following").alias("to_content_id")
+    counted = stage(steps.groupBy(*ends).agg(F.count("*").alias("users")), "transitions")
     leaving = counted.groupBy("from_content_id").agg(F.sum("users").alias("leaving"))
     return splittable_join(counted, leaving, ["from_content_id"]).select(
         *counted.columns, (F.col("users") / F.col("leaving")).alias("share")
@@ -27,23 +32,3 @@ def flow_rank(transitions: DataFrame, iterations: int = 20, damping: float = 0.8
     """The PageRank of every title in ``transitions``: how much of the flow of users leads to it."""
     edges = transitions.select("from_content_id", "to_content_id", "share").toDF("source", "target", "weight")
     return pagerank(edges, iterations, damping).withColumnRenamed("node", TITLE)
-
-
-def _successive_titles(first_plays: DataFrame) -> DataFrame:
-    """One row per user and two titles that follow each other, by first ``day``, then ``first_id``, then title.
-
-    A user's titles are ordered day by day, so a huge account is spread over many tasks. Only the first and the last
-    title of each day then meet, to link the days.
-    """
-    within_day = Window.partitionBy(USER, "day").orderBy(F.asc_nulls_last("first_id"), TITLE)
-    ordered = first_plays.select(
-        USER,
-        "day",
-        F.col(TITLE).alias("from_content_id"),
-        F.lead(TITLE).over(within_day).alias("to_content_id"),
-        F.first(TITLE).over(within_day).alias("opens_day"),
-    )
-    closes_day = F.col("to_content_id").isNull()
-    opens_next_day = F.lead("opens_day").over(Window.partitionBy(USER).orderBy("day"))
-    overnight = ordered.where(closes_day).withColumn("to_content_id", opens_next_day)
-    return ordered.unionByName(overnight).where(F.col("to_content_id").isNotNull())

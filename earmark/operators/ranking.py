@@ -29,10 +29,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], posi
     The rows are sorted into slices of even size and numbered there. Only the slices' row counts meet, to tell each
     slice where its numbers start. ``order`` must leave no ties.
     """
-    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    sliced = stage(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}), "slices"
-    )
+    sliced = _sorted_slices(rows, group, order)
     slices = sliced.groupBy(group, "_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_position = F.sum("size").over(Window.partitionBy(group).orderBy("_slice"))
     shifts = slices.select(group, "_slice", (last_position - F.col("last_serial")).alias("_shift"))
@@ -40,6 +37,32 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], posi
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
 
 
+def successive_values(rows: DataFrame, group: str, order: Sequence[Column | str], column: str) -> DataFrame:
+    """For each two rows that follow each other in a group, their non-null ``column`` as ``current`` and ``following``.
+
+    A group is cut into slices of even size, so a huge one is spread over many tasks. Only the ends of its slices
+    then meet, to link them. ``order`` must leave no ties.
+    """
+    within_slice = Window.partitionBy(group, "_slice").orderBy(*order)
+    linked = _sorted_slices(rows, group, order).select(
+        group,
+        "_slice",
+        F.col(column).alias("current"),
+        F.lead(column).over(within_slice).alias("following"),
+        F.first(column).over(within_slice).alias("opens_slice"),
+    )
+    opens_next_slice = F.lead("opens_slice").over(Window.partitionBy(group).orderBy("_slice"))
+    across = linked.where(F.col("following").isNull()).withColumn("following", opens_next_slice)
+    return linked.unionByName(across).where(F.col("following").isNotNull()).select(group, "current", "following")
+
+
+def _sorted_slices(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their ``_slice`` of a global sort and a ``_serial`` in it, stored so that both stay fixed."""
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return stage(ordered.withColumns(marks), "slices")
+
+
 def leader(value: Column, weight: Column, among: Column | None = None) -> Column:
     """An aggregate for the ``value`` with the greatest ``weight``, optionally ``among`` some of the rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earmark.operators.joins import DimensionJoin, splittable_join, with_keys_in, without_keys_in
 from earmark.operators.quantiles import approx_weighted_quantiles, exact_quantiles
-from earmark.operators.ranking import leader, number_rows
+from earmark.operators.ranking import leader, number_rows, successive_values
 from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.samples import plain_frame
 
@@ -91,6 +91,16 @@ def test_rows_are_numbered_across_slices(spark, configure):
     assert rows_of(number_rows(table, "grp", [F.desc("score"), "id"], "position")) == sorted(expected)
 
 
+def test_successors_are_linked_across_slices_but_not_across_groups(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(6)
+    rows = [(rng.choice("abbbbbbc"), rng.choice([1, 2, None]), id) for id in range(2000)] + [("alone", 1, -1)]
+    ordered = sorted(rows, key=lambda row: (row[0], row[1] or math.inf, row[2]))
+    expected = [(one[0], one[2], other[2]) for one, other in zip(ordered, ordered[1:]) if one[0] == other[0]]
+    table = plain_frame(spark, "grp string, day int, id int", rows)
+    assert rows_of(successive_values(table, "grp", [F.asc_nulls_last("day"), "id"], "id")) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "values",
     [
