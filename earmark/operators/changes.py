@@ -68,15 +68,21 @@ class Revision:
 
     def after(self) -> DataFrame:
         """The table afterwards. A changed key has one row or none; all others keep theirs, repeats included."""
-        return self._stored("left_anti").unionByName(self._new_rows())
+        return self._by_changed_key(self.before, "left_anti").unionByName(self._new_rows())
 
     def touched(self) -> DataFrame:
-        """The rows that leave the table and those that enter it."""
-        return self._stored("left_semi").unionByName(self._new_rows())
+        """The rows that leave the table and those that enter it.
 
-    def _stored(self, how: str) -> DataFrame:
+        The search is bounded by the range of the changed keys, which lets Parquet skip the files of older ids.
+        """
         key = self.rules.key
-        return splittable_join(self.before, self.winners.select(key), [key], how).select(*self.rules.table_columns)
+        lowest, highest = self.winners.select(F.min(key), F.max(key)).first()
+        in_range = self.before.where(F.col(key).between(lowest, highest))
+        return self._by_changed_key(in_range, "left_semi").unionByName(self._new_rows())
+
+    def _by_changed_key(self, rows: DataFrame, how: str) -> DataFrame:
+        key = self.rules.key
+        return splittable_join(rows, self.winners.select(key), [key], how).select(*self.rules.table_columns)
 
     def _new_rows(self) -> DataFrame:
         return self.winners.where(~F.col(IS_REMOVED)).select(*self.rules.table_columns)

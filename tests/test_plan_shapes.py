@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from earmark.marts.builder import MartBuilder
+from earmark.operators.changes import SESSION_RULES, Revision
 from earmark.preparation.usage import Usage
 from earmark.registry import all_queries
 from earmark.schema import MART_NAMES
+from earmark.sources.inputs import DataFolder
 from tests.comparison import initial_plan
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Expand")
@@ -58,6 +60,12 @@ def test_the_geography_filter_reaches_the_files(spark, small_dir):
     assert "EqualTo(usage_geo_id," in scan
 
 
+def test_the_search_for_replaced_sessions_reaches_the_files_as_a_range_of_ids(spark, small_dir):
+    folder = DataFolder(spark, small_dir)
+    [scan] = session_scans(initial_plan(Revision.of(SESSION_RULES, folder.sessions(), folder.session_feed()).touched()))
+    assert "GreaterThanOrEqual(audition_id," in scan
+
+
 @pytest.mark.parametrize(("name", "scans"), [("null_profile", 1), ("quality_report", 2), ("distribution_multi", 2)])
 def test_checks_and_reports_share_their_passes(spark, small_dir, name, scans):
     assert len(session_scans(initial_plan(all_queries()[name](spark, small_dir)))) == scans
