@@ -31,7 +31,16 @@ def same_document(documents: str, results: str) -> Column:
     return same_id & (F.xxhash64(f"{documents}.{TEXT}") == F.col(f"{results}.{TEXT_HASH}"))
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ``documents``, with all their columns, that ``rejected`` does not list by ``doc_id`` and ``text_hash``."""
-    listed = broadcast_if_short(store(rejected.select(DOC_ID, TEXT_HASH), "rejected"))
-    return documents.alias("documents").join(listed.alias("listed"), same_document("documents", "listed"), "left_anti")
+def among(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``documents``, with all their columns, that are ``listed`` by ``doc_id`` and ``text_hash``."""
+    return _filter_by_list(documents, listed, "left_semi")
+
+
+def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``documents`` that :func:`among` leaves out."""
+    return _filter_by_list(documents, listed, "left_anti")
+
+
+def _filter_by_list(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_short(store(listed.select(DOC_ID, TEXT_HASH), "listed"))
+    return documents.alias("documents").join(keys.alias("listed"), same_document("documents", "listed"), how)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from earmark.llm.corpus import DOC_ID, TEXT, read_table
 from earmark.llm.decontamination import benchmark_overlap
 from earmark.llm.expressions import count_words
 from earmark.llm.language_id import identify_languages, train_language_model
+from earmark.llm.line_dedup import remove_repeated_lines
 from earmark.llm.mixing import Mix, plan_mix, repeating_weights
+from earmark.llm.near_dedup import Similarity, near_duplicates
 from earmark.llm.neighbours import VEC_ID, nearest_neighbours
-from earmark.llm.relational import store
+from earmark.llm.relational import broadcast_if_short, store
 from earmark.llm.sharding import address_of, assign_shards, regular_layout
 from earmark.llm.substring_dedup import remove_repeated_passages
+from earmark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 SHARDS = 8
 
@@ -23,6 +28,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents are linked by a similarity of 0.85 on shingles of three words."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), Similarity(3, Fraction(85, 100)))
+    return groups.select(DOC_ID, "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, from a model that never saw the fifth of them that is marked ``held_out``."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select(DOC_ID, _in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that never saw the third of them that is marked ``held_out``."""
     documents = read_table(spark, data_dir, "documents")
@@ -44,6 +62,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or within two edits."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, decided by its id alone, and the shard that it gets once there is one more."""
     size = F.coalesce(F.octet_length(TEXT), F.lit(0)).cast("long") + 1
@@ -67,6 +90,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(store(sized, "word-counts"), F.col("words")).report()
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model from the folder's labelled documents, except for a fifth that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").select(DOC_ID, "toxic").where(~_in_fold(0, of=5))
+    texts = read_table(spark, data_dir, "documents").select(DOC_ID, TEXT)
+    return train_toxicity_model(texts.join(broadcast_if_short(labels), DOC_ID))
+
+
 def training_mix(documents: DataFrame, words: Column) -> Mix:
     """Sources weigh 5, 2 and 1 in turn. Where a source is sampled, longer documents are mildly preferred."""
     return plan_mix(documents, repeating_weights(5, 2, 1), words, importance=F.sqrt(words), max_copies=3)
