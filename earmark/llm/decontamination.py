@@ -81,8 +81,9 @@ def _words() -> Column:
 
 
 def _prefix_index(benchmark: DataFrame, window_words: int, containment: float, shingle_words: int) -> DataFrame:
-    """Each distinct ``window`` once per shingle of its prefix, with that shingle's ``token``, ``offset`` and ``width``."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), _words().alias("words"))
+    """Each distinct ``window`` once per prefix shingle, with that shingle's ``token``, ``offset`` and ``width``."""
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("id"), _words().alias("words"))
     windows = (
         items.select("*", F.posexplode("words").alias("at", "word"))
         .where((F.col("at") == 0) | (F.col("at") + window_words <= F.size("words")))

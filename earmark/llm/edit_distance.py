@@ -91,7 +91,8 @@ def _banded(chars: Column, edits: int) -> Column:
             grows = last.falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(last.rises)))
             below = F.shiftright(level, 1)
             rises = level.bitwiseAND(last.rises).bitwiseOR(F.bitwise_not(below.bitwiseOR(grows)))
-            return state(rises.bitwiseAND(band), below.bitwiseAND(grows), last.score + 1 - F.bit_get(level, edits + surplus))
+            score = last.score + 1 - F.bit_get(level, edits + surplus)
+            return state(rises.bitwiseAND(band), below.bitwiseAND(grows), score)
 
         return F.when(last.score > edits, last).otherwise(bind(bind(matches, level_cells), advance))
 

@@ -40,10 +40,8 @@ class Forest:
 
 def train_forest(examples: DataFrame, trees: int, depth: int, seed: int = 0) -> Forest:
     """Fit a forest to at least one row of ``features``, an array of doubles, and a boolean ``label``."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = examples.select(
-        array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label", metadata=two_classes)
-    )
+    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    rows = examples.select(array_to_vector("features").alias("features"), label)
     # MLlib ends a branch when none of the features drawn for it helps, so each split draws a generous half of them.
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed).fit(rows)
     return Forest([_nodes(text) for text in model.toDebugString.split("Tree ")[1:]], depth)

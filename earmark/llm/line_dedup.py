@@ -80,7 +80,7 @@ def _bucket_members(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_earlier_match(members: DataFrame, lines: DataFrame, max_edits: int, lines_per_tile: int) -> DataFrame:
-    """The ``first`` place of each line that is similar to an earlier one. The search stops at a match and lists no pairs."""
+    """The ``first`` place of each line like an earlier one. The search stops at a match and lists no pairs."""
     sizes = store(members.groupBy("key").agg(F.count("*").alias("size")), "bucket-sizes")
     per_line = salted_join(members, sizes, ["key"], "size", ["id"]).groupBy("id").agg(
         F.collect_list(F.struct("key", "own", F.ceil(F.col("size") / lines_per_tile).alias("tiles"))).alias("buckets"),
@@ -104,7 +104,7 @@ def _with_earlier_match(members: DataFrame, lines: DataFrame, max_edits: int, li
 
 
 def _reassemble(texts: DataFrame, lines: DataFrame, similar: DataFrame) -> DataFrame:
-    """Gather each document's blank lines and first occurrences. A similar line is struck out by an entry without text."""
+    """Gather each document's blank lines and first occurrences. An entry without text strikes out its line."""
     split = F.split(TEXT, "\n")
     numbered = F.transform(split, lambda line, number: F.struct(number.alias("number"), line.alias("line")))
     blank_lines = F.filter(numbered, lambda entry: entry.line.rlike(_BLANK))

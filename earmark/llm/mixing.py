@@ -64,7 +64,7 @@ class Mix:
     _decided: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, ``taken`` and ``copies``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``copies``."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return self._decided.select(f"row.{DOC_ID}", "size", "source_size", "target", taken, "copies")
 
@@ -130,7 +130,8 @@ def _quotas(sized: DataFrame, weights: Weights, share: float, max_copies: int) -
     rows = []
     for stratum, name in enumerate(sources):
         whole, remainder = divmod(targets[name], max(sizes[name], 1))
-        rows.append(dict(zip(_QUOTAS.names, (name, stratum, sizes[name], float(targets[name]), whole, float(remainder)))))
+        quota = (name, stratum, sizes[name], float(targets[name]), whole, float(remainder))
+        rows.append(dict(zip(_QUOTAS.names, quota)))
     return sized.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _QUOTAS))
 
 

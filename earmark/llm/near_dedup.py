@@ -104,8 +104,9 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     to_pivots = pivots.where(F.col("node") != F.col("pivot")).select("node", F.col("pivot").alias("partner"))
     joined = store(_confirm(to_pivots, candidates, similarity), "pivot-links")
 
-    clusters = pivots.join(joined, "node", "left").select("node", "pivot", F.coalesce("partner", "node").alias("cluster"))
-    unsettled = candidates.join(_unsettled(members, store(clusters, "clusters")), "node")
+    cluster = F.coalesce("partner", "node").alias("cluster")
+    clusters = store(pivots.join(joined, "node", "left").select("node", "pivot", cluster), "clusters")
+    unsettled = candidates.join(_unsettled(members, clusters), "node")
     prefixes = store(_prefixes(store(_tokens(unsettled, similarity.shingle_words), "tokens"), similarity), "prefixes")
     return joined.unionByName(_confirm(_possible_pairs(prefixes, similarity), candidates, similarity))
 
@@ -169,7 +170,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ``rest`` counts the node's tokens from this one on, and so bounds such an overlap. Tokens that only one cluster
     has are left out. Documents that merely share a passage thus have no prefix at all.
     """
-    tokens = sets.select("node", "cluster", "centrality", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.select("*", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     census = tokens.groupBy("token").agg(
         F.count("*").alias("count"),
         F.max_by("cluster", "centrality").alias("main_cluster"),

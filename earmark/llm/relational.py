@@ -14,7 +14,7 @@ from earmark.sources.scratch import stage
 # So many rows of a few fixed-width columns take some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
 
-# The heaviest keys of a join are salted. Any other key holds less than this fraction's inverse of the rows.
+# So many of a join's heaviest keys are salted. Any other key holds at most one row in so many.
 SALTED_KEYS = 50_000
 
 MAX_CLASSES = 10_000
@@ -44,7 +44,9 @@ def broadcast_if_short(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, salt_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, salt_by: Sequence[str]
+) -> DataFrame:
     """Inner join to a stored ``lookup`` with one row per fixed-width key, whose ``weight`` counts the key's ``rows``.
 
     The rows of the heaviest keys are dealt over many tasks by a hash of ``salt_by``, and their lookup rows follow.

@@ -47,7 +47,7 @@ class SecretModel:
 
 
 def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
-    """A row per candidate: ``doc_id``, ``path``, its ``start`` from 0, its ``value``, and the text ``before`` and ``after``.
+    """A row per candidate: ``doc_id``, ``path``, ``start`` from 0, ``value``, and the text ``before`` and ``after``.
 
     These rows, with a label added, are what :func:`train_secret_model` learns from.
     """
@@ -151,7 +151,7 @@ def _features(dictionary: Sequence[str]) -> Column:
 
 
 def _covered_characters(dictionary: Sequence[str]) -> Column:
-    """The characters of ``value`` that lie in some dictionary word. Spark turns the long ``IN`` list into a hash set."""
+    """The characters of ``value`` that lie in a dictionary word. Spark turns the long ``IN`` list into a hash set."""
     words = ", ".join(["''", *(f"'{word}'" for word in dictionary if word.isalpha())])
     return F.expr(f"""
         aggregate(

@@ -101,7 +101,8 @@ def _subtrees(places: Sequence[Place], depth: int) -> list[dict]:
     path_of, nodes = attrgetter(*LEVELS[: depth + 1]), []
     for path, members in groupby(sorted(places, key=path_of), path_of):
         below = list(members)
-        node = {"path": str(path), "weight": math.fsum(p.weight for p in below), "full": not any(p.vacant for p in below)}
+        weight, full = math.fsum(place.weight for place in below), not any(place.vacant for place in below)
+        node = {"path": str(path), "weight": weight, "full": full}
         if depth + 1 < len(LEVELS):
             node["children"] = _subtrees(below, depth + 1)
         else:

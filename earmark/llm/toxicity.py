@@ -108,11 +108,12 @@ def _word_counts(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndar
         .agg(F.count("*").alias("all"), *(F.count_if(F.col("cell") == number) for number in range(2 * _FOLDS)))
     )
     words, _, *cells = vocabulary.orderBy(F.desc("all"), "word").limit(max_words).toArrow().columns
-    return np.array(words.to_pylist(), bytes), np.array([cell.to_numpy() for cell in cells]).reshape(_FOLDS, 2, len(words))
+    counts = np.array([column.to_numpy() for column in cells]).reshape(_FOLDS, 2, len(words))
+    return np.array(words.to_pylist(), bytes), counts
 
 
 def _blind_evidence(sample: DataFrame, blind: Sequence[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's evidence at every candidate gain, from the dictionaries trained without its fold, and its label."""
+    """Each example's evidence at every candidate gain, from dictionaries without its fold, and its label."""
 
     def measure(texts: pd.Series, folds: pd.Series) -> pd.Series:
         meters = [dictionaries.meter() for dictionaries in blind]

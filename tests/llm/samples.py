@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for their results or on the way to them.
 CLASHING_NAMES = (
-    "score count size row slot shard kept text_hash node words line value before label copies position _salt _cell id key"
+    "score count size row slot shard kept text_hash node words line value before label copies position _cell id key"
 ).split()
 
 

@@ -46,8 +46,8 @@ def test_hits_match_brute_force(spark, containment, block_bytes):
 def test_odd_rows(spark):
     item = prose(1, 12)
     items = table(spark, [(10, item), (9, item), (9, item), (None, "Émile"), (3, None), (4, "?!")], ITEMS)
-    rows = [(1, f"x_y {item.upper().replace(' ', ', ')}"), (2, "émile"), (3, "ÉMILE!"), (3, "ÉMILE!"), (4, None), (5, "")]
-    rows += [(None, f"{prose(2, 50_000)} {item}"), (6, " ".join(item.split()[:9]))]
+    rows = [(1, f"x_y {item.upper().replace(' ', ', ')}"), (2, "émile"), (3, "ÉMILE!"), (3, "ÉMILE!")]
+    rows += [(4, None), (5, ""), (None, f"{prose(2, 50_000)} {item}"), (6, " ".join(item.split()[:9]))]
     documents = with_clashing_columns(table(spark, rows))
     assert rows_of(benchmark_overlap(documents, with_clashing_columns(items)).drop("text_hash")) == in_order(
         [(1, 14, 12, [(2, 14)], ["10", "9"]), (2, 1, 0, [], []), (3, 1, 1, [(0, 1)], [""]), (4, 0, 0, [], [])]
@@ -57,5 +57,6 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(benchmark_overlap(table(spark, [(1, "a b")]), table(spark, [], ITEMS)), "n_words", "n_hit") == [(2, 0)]
+    without_items = benchmark_overlap(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
+    assert rows_of(without_items, "n_words", "n_hit") == [(2, 0)]
     assert benchmark_overlap(table(spark, []), table(spark, [(1, "a b")], ITEMS)).collect() == []

@@ -45,7 +45,8 @@ def brute_force(texts, edits, min_length):
 def test_the_bit_parallel_band_agrees_with_the_full_matrix(spark):
     generator = random.Random(1)
     texts = ["".join(generator.choices(LETTERS, k=generator.choice([0, 1, 3, 9, 30, 150]))) for _ in range(1500)]
-    pairs = table(spark, [(text, mutated(text, generator.randint(0, 8), generator)) for text in texts], "a string, b string")
+    rows = [(text, mutated(text, generator.randint(0, 8), generator)) for text in texts]
+    pairs = table(spark, rows, "a string, b string")
     one, other = F.col("a"), F.col("b")
     for edits in (0, 1, 2, 5):
         expected = F.levenshtein(one, other) <= edits

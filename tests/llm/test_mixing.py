@@ -45,8 +45,8 @@ def test_odd_rows(spark):
     documents = with_clashing_columns(table(spark, rows, TEXTS))
     mix = plan_mix(documents, repeating_weights(5, 2, 1), count_words("text"), importance=F.lit(None))
     assert rows_of(mix.report()) == in_order(
-        [(1, 2, 4, 12.0, 6, 3), (1, 2, 4, 12.0, 6, 3), (None, 1, 1, 3.0, 3, 3), (2, 0, 0, 0.0, 0, 0), (3, 0, 0, 0.0, 0, 0)]
-        + [(4, 10**5, 10**5, 99_990.0, 10**5, 1)]
+        [(1, 2, 4, 12.0, 6, 3), (1, 2, 4, 12.0, 6, 3), (None, 1, 1, 3.0, 3, 3), (2, 0, 0, 0.0, 0, 0)]
+        + [(3, 0, 0, 0.0, 0, 0), (4, 10**5, 10**5, 99_990.0, 10**5, 1)]
     )
     assert mix.documents().columns == documents.columns
     assert rows_of(mix.documents(), "doc_id", "copies") == [(1, "extra")] * 6 + [(4, "extra")] + [(None, "extra")] * 3

@@ -29,8 +29,9 @@ def test_collision_counting_spares_most_vectors_their_verification():
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [(0, [1.0, 0.0]), (4, [2.0, 0.0]), (3, [1e300, 0.0]), (3, [1e300, 0.0]), (5, [-1.0, 0.0]), (6, [1.0, 0.0, 0.0])]
-    rows += [(7, None), (8, []), (9, [0.0, 0.0]), (10, [1.0, None]), (11, [math.nan, 1.0]), (12, [-math.inf, 1.0])]
+    rows = [(0, [1.0, 0.0]), (4, [2.0, 0.0]), (3, [1e300, 0.0]), (3, [1e300, 0.0]), (5, [-1.0, 0.0])]
+    rows += [(6, [1.0, 0.0, 0.0]), (7, None), (8, []), (9, [0.0, 0.0])]
+    rows += [(10, [1.0, None]), (11, [math.nan, 1.0]), (12, [-math.inf, 1.0])]
     vectors = with_clashing_columns(table(spark, [*rows, (None, [1.0, 0.0])], VECTORS))
     queries = vectors.where("vec_id = 0 OR vec_id > 5")
     assert rows_of(nearest_neighbours(vectors, queries, 5)) == [(0, 1, 3, 1.0), (0, 2, 4, 1.0), (0, 3, 5, -1.0)]

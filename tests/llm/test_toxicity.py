@@ -32,7 +32,8 @@ def test_held_out_precision_and_recall(spark, large_dir):
 
 def test_odd_rows(spark, model):
     toxic_at_the_end = f"{prose('long', 30_000)} {insulting('end').upper()}"
-    rows = [(1, None), (2, ""), (3, prose("new", 80)), (3, prose("new", 80)), (4, insulting("new")), (None, toxic_at_the_end)]
+    rows = [(1, None), (2, ""), (3, prose("new", 80)), (3, prose("new", 80))]
+    rows += [(4, insulting("new")), (None, toxic_at_the_end)]
     documents = with_clashing_columns(table(spark, rows))
     assert [score >= 0.5 for _, score in rows_of(score_toxicity(documents, model))] == [False] * 4 + [True] * 2
     assert rows_of(drop_toxic(documents, model), "doc_id", "score") == [(n, "extra") for n in (1, 2, 3, 3)]
