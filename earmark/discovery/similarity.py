@@ -10,11 +10,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.measures import SCORE_DECIMALS, comparable_score
-from earmark.operators.cooccurrence import Overlap, overlapping_items
+from earmark.functions.measures import SCORE_DECIMALS
+from earmark.operators.cooccurrence import Overlap, nearest_items, overlapping_items
 from earmark.operators.graphs import connected_components, spread_from
 from earmark.operators.joins import splittable_join
-from earmark.operators.ranking import top_per_group
 from earmark.preparation.catalog import Catalog
 from earmark.preparation.usage import Usage
 from earmark.schema import GENRE, TITLE, USER
@@ -28,15 +27,13 @@ def played_titles(usage: Usage) -> DataFrame:
 
 def nearest_titles(played: DataFrame, limit: int = 10, min_shared: int = 2) -> DataFrame:
     """Each title's nearest titles by the cosine of their audiences."""
-    pairs = overlapping_items(played, USER, TITLE, Overlap(min_shared, best_partners=limit))
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias(TITLE, "similar_content_id"),
+    return nearest_items(played, USER, TITLE, limit, min_shared).select(
+        F.col("item").alias(TITLE),
+        F.col("rank").alias("neighbour_rank"),
+        F.col("partner").alias("similar_content_id"),
         F.col("shared").alias("shared_users"),
-        (F.col("shared") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))).alias("similarity"),
+        F.col("cosine").alias("similarity"),
     )
-    order = [comparable_score("similarity").desc(), "similar_content_id"]
-    ranked = top_per_group(both_ways, [TITLE], order, limit, "neighbour_rank")
-    return ranked.select(TITLE, "neighbour_rank", "similar_content_id", "shared_users", "similarity")
 
 
 def coinciding_audiences(played: DataFrame, min_jaccard: float = 0.3, min_users: int = 5) -> DataFrame:
@@ -59,7 +56,7 @@ def linked_families(played: DataFrame, min_shared: int = 3, min_cosine: float =
 
     Of several interchangeable partners one is enough here, because the others are connected through it.
     """
-    wanted = Overlap(min_shared, min_share=min_cosine**2, best_partners=1)
+    wanted = Overlap(min_shared, min_share=min_cosine**2, connect_only=True)
     shared, size_a = F.col("shared").cast("double"), F.col("size_a").cast("double")
     strong = shared * shared >= min_cosine**2 * size_a * F.col("size_b")
     members = connected_components(overlapping_items(played, USER, TITLE, wanted).where(strong), "item_a", "item_b")

@@ -58,9 +58,9 @@ def comparable_hours(name: str) -> Column:
     return _to_decimals(F.col(name), HOURS_DECIMALS)
 
 
-def comparable_score(name: str) -> Column:
+def comparable_score(score: Column | str) -> Column:
     """A column of similarities or scores in the form in which it is ranked."""
-    return _to_decimals(F.col(name), SCORE_DECIMALS)
+    return _to_decimals(F.col(score) if isinstance(score, str) else score, SCORE_DECIMALS)
 
 
 def _to_decimals(value: Column, decimals: int) -> Column:

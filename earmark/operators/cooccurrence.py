@@ -1,12 +1,12 @@
 """Exact counts of the members that two items share: the users of two titles, or of two genres.
 
 Pairing up all items of a member is quadratic, and one shared account can play the whole catalog. So members are
-handled in two ways, and nobody is left out:
+handled in two ways. Nobody is left out, and no result depends on where the line between the two is drawn.
 
 * An *ordinary* member has at most ``basket_limit`` items. These are paired directly, which bounds the work per row.
 * A *heavy* member's items are never paired wholesale. Heavy members are looked up for the pairs that are known
   already, and the pairs that only heavy members share are found by prefix filtering (Chaudhuri, Ganti and Kaushik,
-  "A Primitive Operator for Similarity Joins in Data Cleaning", 2006); see :func:`_heavy_candidates`.
+  "A Primitive Operator for Similarity Joins in Data Cleaning", 2006); see :func:`_listings`.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earmark.functions.measures import SCORE_DECIMALS, comparable_score
 from earmark.operators.frames import fan_out
 from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import top_per_group
@@ -24,6 +25,8 @@ from earmark.sources.scratch import stage
 BASKET_LIMIT = 500
 
 _PAIR = ["item_a", "item_b", "size_a", "size_b"]
+_CLASS = ["member", "fingerprint"]
+_MASK = ["mask_0", "mask_1", "mask_2", "mask_3"]
 
 
 @dataclass(frozen=True)
@@ -34,14 +37,13 @@ class Overlap:
         min_shared: the fewest members that the two items share.
         min_share: the shared members' smallest share of either item.
         min_size: the smallest size of either item.
-        best_partners: if set, only so many best partners of each item must be found, where a partner is better if
-            it shares as many members and is smaller, or equally small and first by id. Other pairs may be missing.
+        connect_only: a pair may be missing if pairs of at least its cosine connect its items by another way.
     """
 
     min_shared: int
     min_share: float = 0.0
     min_size: int = 1
-    best_partners: int | None = None
+    connect_only: bool = False
 
     def is_enough(self, shared: Column, size: Column) -> Column:
         """Whether so many shared members would satisfy an item of this size."""
@@ -55,19 +57,71 @@ def overlapping_items(
 
     ``memberships`` holds distinct non-null pairs of ``member`` and ``item``. It is read several times.
     """
+    ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
+    found = _basket_pairs(ordinary)
+    if heavy is not None:
+        listings = _listings(heavy, wanted)
+        if wanted.connect_only:
+            meetings = _meetings(listings, _smallest(listings, _CLASS, 1), basket_limit)
+        else:
+            meetings = _meetings(listings, listings, basket_limit).where(F.col("seeker.item") < F.col("partner.item"))
+        possible = wanted.is_enough(_most_shared(), F.greatest("seeker.size", "partner.size"))
+        found = found.unionByName(_uncounted_pairs(meetings.where(possible)))
+    return _exact_pairs(found, heavy, wanted)
+
+
+def nearest_items(
+    memberships: DataFrame, member: str, item: str, limit: int, min_shared: int, basket_limit: int = BASKET_LIMIT
+) -> DataFrame:
+    """Each ``item`` with its best ``limit`` of ``partner``, ``shared`` and ``cosine``, numbered by ``rank``.
+
+    Partners rank by their rounded cosine, then by id. With heavy members, the ordinary pairs and a few likely
+    partners give each item a provisional list first. Only pairs that might still enter a list are counted then.
+    """
+    wanted = Overlap(min_shared)
+    ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
+    if heavy is None:
+        return _ranked(_exact_pairs(_basket_pairs(ordinary), heavy, wanted), limit)
+
+    listings = stage(_listings(heavy, wanted), "listings")
+    smallest = _side(_smallest(listings, ["signature"], limit), "partner", "signature")
+    likely = splittable_join(_side(listings, "seeker", "signature"), smallest, ["signature"])
+    found = _basket_pairs(ordinary).unionByName(_uncounted_pairs(likely))
+    known = stage(_exact_pairs(found, heavy, wanted), "known-pairs")
+
+    last_in_list = _ranked(known, limit).where(F.col("rank") == limit)
+    floors = last_in_list.select("item", comparable_score("cosine").alias("floor"))
+    seekers = listings.join(floors, "item", "left").fillna({"floor": 0.0})
+    hopeful = seekers.where(comparable_score(_cosine(F.col("depth"), "size", "depth")) >= F.col("floor"))
+    at_best = comparable_score(_cosine(_most_shared(), "seeker.size", "partner.size"))
+    meetings = _meetings(hopeful, _unbeaten(listings, limit, min_shared), basket_limit)
+    promising = _uncounted_pairs(meetings.where((_most_shared() >= min_shared) & (at_best >= F.col("seeker.floor"))))
+    return _ranked(known.unionByName(_exact_pairs(promising.join(known, _PAIR, "left_anti"), heavy, wanted)), limit)
+
+
+def _split_members(
+    memberships: DataFrame, member: str, item: str, wanted: Overlap, basket_limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary members and, if there are any, of heavy ones, each with its item's ``size``."""
     rows = memberships.select(F.col(member).alias("member"), F.col(item).alias("item"))
     sizes = rows.groupBy("item").agg(F.count("*").alias("size"))
     sized = splittable_join(rows, sizes.where(F.col("size") >= max(wanted.min_size, wanted.min_shared)), ["item"])
     heavy_members = rows.groupBy("member").agg(F.count("*").alias("load")).where(F.col("load") > basket_limit)
     if heavy_members.isEmpty():
-        pairs = _count_pairs(_basket_pairs(sized), wanted)
-    else:
-        heavy_members = stage(heavy_members, "heavy-members")
-        heavy = stage(splittable_join(sized, heavy_members, ["member"]), "heavy-memberships")
-        ordinary = splittable_join(sized, heavy_members, ["member"], "left_anti")
-        found = _basket_pairs(ordinary).unionByName(_heavy_candidates(heavy, wanted, basket_limit))
-        pairs = _add_heavy_members(stage(_count_pairs(found, wanted), "pairs"), heavy)
-    return pairs.where(wanted.is_enough(F.col("shared"), F.greatest("size_a", "size_b")))
+        return sized, None
+    heavy_members = stage(heavy_members, "heavy-members")
+    heavy = stage(splittable_join(sized, heavy_members, ["member"]), "heavy-memberships")
+    return splittable_join(sized, heavy_members, ["member"], "left_anti"), heavy
+
+
+def _cosine(shared: Column, one_size: str, other_size: str) -> Column:
+    return shared / F.sqrt(F.col(one_size).cast("double") * F.col(other_size))
+
+
+def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+    ends = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "partner")
+    both_ways = pairs.select(ends, "shared", _cosine(F.col("shared"), "size_a", "size_b").alias("cosine"))
+    return top_per_group(both_ways, ["item"], [comparable_score("cosine").desc(), "partner"], limit, "rank")
 
 
 def _pair_columns(first: Column, second: Column, shared: int) -> list[Column]:
@@ -75,12 +129,6 @@ def _pair_columns(first: Column, second: Column, shared: int) -> list[Column]:
     return [*(value.alias(name) for name, value in zip(_PAIR, values)), F.lit(shared).alias("shared")]
 
 
-def _count_pairs(found: DataFrame, wanted: Overlap) -> DataFrame:
-    """Sum per pair, after dropping those whose sizes are too far apart ever to qualify."""
-    possible = wanted.is_enough(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
-    return found.where(possible).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-
-
 def _basket_pairs(ordinary: DataFrame) -> DataFrame:
     """One row per ordinary member and pair of its items."""
     basket = F.sort_array(F.collect_list(F.struct("item", "size")))
@@ -95,35 +143,81 @@ def _basket_pairs(ordinary: DataFrame) -> DataFrame:
     )
 
 
-def _heavy_candidates(heavy: DataFrame, wanted: Overlap, tile_size: int) -> DataFrame:
-    """Pairs, with nothing counted yet, that include every wanted pair whose shared members are all heavy.
+def _listings(heavy: DataFrame, wanted: Overlap) -> DataFrame:
+    """The heavy memberships through which a wanted pair without an ordinary member has to be looked for.
 
     Each item lists its heavy members from the heaviest down. A pair needs to be found only through its lightest
-    shared member, and that one stands at least as deep in both lists as the pair has shared members. So the top of
-    each list pairs nothing, and the heaviest members of all never do.
-
-    Items whose lists agree down to a member are interchangeable as partners through it, apart from their sizes. If
-    only the best partners are wanted, the smallest few of them stand for the rest. What remains is joined in tiles,
-    so that no task gets a whole member.
+    shared member, whose ``depth`` in both lists is at least the number shared. So the top of each list pairs nothing,
+    and the heaviest members of all never do. The list so far is summed up by a mask with one bit per member and
+    by a ``fingerprint``. Items with the same member and fingerprint form a *class*: they differ only in size.
+    The ``signature`` covers just the last ``min_shared`` members, so items that share it are certain to be a pair.
     """
     heaviest_first = Window.partitionBy("item").orderBy(F.desc("load"), "member")
     list_so_far = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "member")).over(heaviest_first) for half in (0, 1)))
-    listed = heavy.withColumns({"depth": F.row_number().over(heaviest_first), "fingerprint": list_so_far})
-    seekers = partners = listed.where(wanted.is_enough(F.col("depth"), F.col("size")))
-    if wanted.best_partners is not None:
-        # One more than wanted, because the seeking item may be among them.
-        partners = top_per_group(seekers, ["member", "fingerprint"], ["size", "item"], wanted.best_partners + 1, "rank")
+    word, bit = F.pmod(F.xxhash64("member"), len(_MASK)), F.expr("shiftleft(1L, hash(member))")
+    mask = {name: F.bit_or(F.when(word == at, bit).otherwise(0)).over(heaviest_first) for at, name in enumerate(_MASK)}
+    signature = F.xxhash64(*(F.lag("member", back).over(heaviest_first) for back in range(max(1, wanted.min_shared))))
+    depth = F.row_number().over(heaviest_first)
+    listed = heavy.withColumns({"depth": depth, "fingerprint": list_so_far, "signature": signature, **mask})
+    return listed.where(wanted.is_enough(F.col("depth"), F.col("size")))
+
+
+def _smallest(listings: DataFrame, group: list[str], count: int) -> DataFrame:
+    """The smallest items of each group. They are one more than ``count``, because the item that seeks may be one."""
+    return top_per_group(listings, group, ["size", "item"], count + 1, "place")
 
+
+def _unbeaten(listings: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """The listings that are not outranked, for every seeker, by ``limit`` others of their class.
+
+    Equal sizes are decided by id. A larger item is out only if its cosine must be lower even after rounding, which
+    is hardest for the largest seeker with the fewest shared members.
+    """
+    smallest = _smallest(listings, _CLASS, limit)
+    last = smallest.where(F.col("place") > limit).select(*_CLASS, F.col("size").alias("last_size"))
+    largest = listings.select(F.max("size")).scalar()
+    least_gap = min_shared * (1 / F.sqrt("last_size") - 1 / F.sqrt("size")) / F.sqrt(largest)
+    close = splittable_join(listings, last, _CLASS, "left").where(F.nvl(least_gap, F.lit(0)) < 2 / 10**SCORE_DECIMALS)
+    return _smallest(close, [*_CLASS, "size"], limit)
+
+
+def _side(listings: DataFrame, role: str, *keys: Column | str) -> DataFrame:
+    fields = (name for name in ("item", "size", "depth", "floor", *_MASK) if name in listings.columns)
+    return listings.select(*keys, *fields).alias(role)
+
+
+def _meetings(seekers: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``seeker`` with each ``partner`` of its member, in tiles. Filters on them run within the join."""
     tiles = F.ceil(F.col("load") / tile_size)
     own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    seekers = seekers.select("member", own_tile.alias("tile"), F.struct("item", "size").alias("seeker"))
-    partners = partners.select("member", every_tile.alias("tile"), F.struct("item", "size").alias("partner"))
-    return (
-        fan_out(seekers, "member", "tile")
-        .join(partners, ["member", "tile"])
-        .where(F.col("seeker.item") != F.col("partner.item"))
-        .select(*_pair_columns(F.least("seeker", "partner"), F.greatest("seeker", "partner"), shared=0))
-    )
+    seekers = fan_out(_side(seekers, "seeker", "member", own_tile.alias("tile")), "member", "tile")
+    return seekers.join(_side(partners, "partner", "member", every_tile.alias("tile")), ["member", "tile"])
+
+
+def _most_shared() -> Column:
+    """A bound on the members that two lists share so far: a bit that only one mask has is a member that is not."""
+
+    def unrefuted(own: str, other: str) -> Column:
+        only_own = (F.col(f"{own}.{word}").bitwiseAND(F.bitwise_not(f"{other}.{word}")) for word in _MASK)
+        return F.col(f"{own}.depth") - sum(map(F.bit_count, only_own))
+
+    return F.least(unrefuted("seeker", "partner"), unrefuted("partner", "seeker"))
+
+
+def _uncounted_pairs(meetings: DataFrame) -> DataFrame:
+    ends = [F.struct(f"{role}.item", f"{role}.size") for role in ("seeker", "partner")]
+    different = meetings.where(F.col("seeker.item") != F.col("partner.item"))
+    return different.select(*_pair_columns(F.least(*ends), F.greatest(*ends), shared=0))
+
+
+def _exact_pairs(found: DataFrame, heavy: DataFrame | None, wanted: Overlap) -> DataFrame:
+    """The wanted pairs among those ``found``. Sizes too far apart ever to qualify are dropped before the shuffle."""
+    larger = F.greatest("size_a", "size_b")
+    possible = found.where(wanted.is_enough(F.least("size_a", "size_b"), larger))
+    pairs = possible.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    if heavy is not None:
+        pairs = _add_heavy_members(stage(pairs, "pairs"), heavy)
+    return pairs.where(wanted.is_enough(F.col("shared"), larger))
 
 
 def _add_heavy_members(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from earmark.discovery.similarity import nearest_titles
-from earmark.operators.cooccurrence import Overlap, overlapping_items
+from earmark.operators import cooccurrence
+from earmark.operators.cooccurrence import Overlap, nearest_items, overlapping_items
 from tests.brute_force import smallest_in_component
 from tests.comparison import rows_of
 from tests.samples import plain_frame
@@ -66,12 +68,51 @@ def test_all_wanted_pairs_are_found_with_exact_counts(spark, memberships, wanted
     assert expected and found_by_spark(spark, memberships, wanted, basket_limit) == expected
 
 
+def ranked_by_spark(spark, memberships, limit, basket_limit=500):
+    table = plain_frame(spark, "who string, what string", memberships)
+    ranked = nearest_items(table, "who", "what", limit, 2, basket_limit)
+    partners = defaultdict(list)
+    for item, _, partner, cosine in rows_of(ranked, "item", "rank", "partner", "cosine"):
+        partners[item].append((-round(cosine, 9), partner))
+    return partners
+
+
 @pytest.mark.parametrize("basket_limit", [3, 10, 50])
 def test_best_partners_survive_the_pruning(spark, memberships, basket_limit):
-    wanted = Overlap(2, best_partners=3)
-    found, everything = found_by_spark(spark, memberships, wanted, basket_limit), brute_force(memberships, wanted)
-    assert set(found) < set(everything)
-    assert best_partners(found, 3) == best_partners(everything, 3)
+    expected = best_partners(brute_force(memberships, Overlap(2)), 3)
+    assert ranked_by_spark(spark, memberships, 3, basket_limit) == expected
+
+
+@pytest.mark.parametrize("limit", [3, 10])
+@pytest.mark.parametrize("load", [500, 501])
+def test_ties_after_rounding_go_by_id_on_both_sides_of_the_basket_limit(spark, load, limit):
+    """Two users share a hit and twenty titles of nearly equal size, of which the larger have the smaller ids."""
+    sizes = {"A": 200_000} | {f"b{number:02}": 50_019 - number for number in range(20)}
+    baskets = [(user, item) for user in "xy" for item in (*sizes, *(f"{user}{n}" for n in range(load - len(sizes))))]
+    others = plain_frame(spark, "main_content_id string, size int", list(sizes.items())).select(
+        F.explode(F.sequence(F.lit(3), "size")).alias("user"), "main_content_id"
+    )
+    played = plain_frame(spark, "puid string, main_content_id string", baskets).union(
+        others.select(F.concat_ws("-", "user", "main_content_id"), "main_content_id")
+    )
+    expected = sorted(set(sizes) - {"A"}, key=lambda item: (-round(2 / math.sqrt(sizes["A"] * sizes[item]), 9), item))
+    of_the_hit = nearest_titles(played, limit).where("main_content_id = 'A'")
+    assert rows_of(of_the_hit, "neighbour_rank", "similar_content_id") == list(enumerate(expected[:limit], start=1))
+
+
+def test_many_heavy_accounts_with_different_titles_yield_few_candidates(spark, monkeypatch):
+    plays = np.random.default_rng(1).random((30, 3000)) < 0.2
+    candidates, as_pairs = [], cooccurrence._uncounted_pairs
+    monkeypatch.setattr(cooccurrence, "_uncounted_pairs", lambda rows: candidates.append(rows) or as_pairs(rows))
+    found = ranked_by_spark(spark, [(f"m{who}", f"{what:04}") for who, what in zip(*plays.nonzero())], 10)
+
+    shared, sizes = plays.T.astype(float) @ plays, plays.sum(axis=0)
+    for item in range(0, 3000, 10):
+        partners = (other for other in np.flatnonzero(shared[item] >= 2) if other != item)
+        cosines = ((-round(shared[item, b] / math.sqrt(sizes[item] * sizes[b]), 9), f"{b:04}") for b in partners)
+        assert found[f"{item:04}"] == sorted(cosines)[:10]
+    plain_pairing = sum(math.comb(load, 2) for load in plays.sum(axis=1))
+    assert sum(rows.count() for rows in candidates) < plain_pairing / 10
 
 
 @pytest.mark.parametrize("min_cosine", [0.6, 0.9])
@@ -80,7 +121,7 @@ def test_one_best_partner_keeps_families_connected(spark, memberships, min_cosin
         links = [(a, b) for a, b, size_a, size_b, shared in pairs if shared / math.sqrt(size_a * size_b) >= min_cosine]
         return smallest_in_component(links)
 
-    wanted = Overlap(3, min_share=min_cosine**2, best_partners=1)
+    wanted = Overlap(3, min_share=min_cosine**2, connect_only=True)
     assert families(found_by_spark(spark, memberships, wanted, 10)) == families(brute_force(memberships, Overlap(3)))
 
 
