@@ -14,19 +14,19 @@ from earmark.schema import BUSINESS_DATE, USER
 RECENT_DAYS = 28
 
 _SPANS = (7, 14, RECENT_DAYS)
-_TRAINING_SNAPSHOTS = 3
 
 
-def churn_risk(usage: Usage, cutoff: date | str, horizon: int = 14) -> DataFrame:
+def churn_risk(usage: Usage, cutoff: date | str, horizon: int = 14, training_snapshots: int = 3) -> DataFrame:
     """For each user who was active in the four weeks up to ``cutoff``, the chance of ``horizon`` idle days after it.
 
-    ``churned`` tells whether the data shows such a gap. It plays no part in the prediction.
+    ``churned`` tells whether the data shows such a gap. It plays no part in the prediction. The model learns from
+    all users at each of ``training_snapshots`` earlier cut-offs, one horizon apart.
     """
     days = usage.identified().totals(USER, BUSINESS_DATE)
     age = F.col("age")
     known_age = F.when(age >= 0, age)
     examples = (
-        in_snapshots(days, cutoff, horizon, _TRAINING_SNAPSHOTS)
+        in_snapshots(days, cutoff, horizon, training_snapshots)
         .groupBy(USER, SNAPSHOT)
         .agg(
             F.min(known_age).alias("idle_days"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,23 +16,19 @@ from earmark.schema import DURATION, HOURS, TITLE, USER
 
 RECENT_DAYS = 14
 
-_TRAINING_SNAPSHOTS = 2
-
 # Added to hours before taking their logarithm, so that none at all is a small amount rather than an infinite one.
 _HOURS_FLOOR = 0.01
 
-# To the model, all titles longer than this are equally endless.
-_LONGEST_HOURS = 1000.0
-
 
-def completion_chance(usage: Usage, cutoff: date | str, horizon: int = 14) -> DataFrame:
+def completion_chance(usage: Usage, cutoff: date | str, horizon: int = 14, training_snapshots: int = 2) -> DataFrame:
     """The chance of completion within ``horizon`` days, for unfinished titles played in the two weeks to ``cutoff``.
 
     ``completed`` tells whether the data shows the title as finished by then. It plays no part in the prediction.
+    The model learns from all titles in progress at each of ``training_snapshots`` earlier cut-offs, one horizon apart.
     """
     known_age, hours = F.when(F.col("age") >= 0, F.col("age")), F.col(HOURS)
     pairs = (
-        in_snapshots(usage.identified().sessions, cutoff, horizon, _TRAINING_SNAPSHOTS)
+        in_snapshots(usage.identified().sessions, cutoff, horizon, training_snapshots)
         .groupBy(USER, TITLE, SNAPSHOT)
         .agg(
             F.min(known_age).alias("idle_days"),
@@ -48,7 +45,8 @@ def completion_chance(usage: Usage, cutoff: date | str, horizon: int = 14) -> Da
     in_progress = usage.join_titles(pairs, usage.catalog.lengths(), salt_by=[USER]).where(so_far < 1)
     examples = in_progress.withColumn("completed", (final >= 1).cast("int"))
 
-    length = F.least(duration, F.lit(_LONGEST_HOURS))
+    # An infinite length has no finite logarithm.
+    length = F.least(duration, F.lit(sys.float_info.max))
     features = [
         so_far,
         *(F.log(amount + _HOURS_FLOOR) for amount in (length, length * (1 - so_far), F.col("recent_hours"))),

@@ -1,59 +1,75 @@
-"""A compact vector per title, learned from who plays it."""
+"""A compact vector per title, learned from who plays it.
 
-from __future__ import annotations
+The vectors are the leading singular directions of the matrix of users and titles, found by randomized subspace
+iteration (Halko, Martinsson and Tropp, 2011). A step consists of joins and sums, which a hit or a huge account
+can be split over without changing the result. Only a square matrix with one row per dimension is ever collected.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earmark.operators.joins import splittable_join
-from earmark.operators.ranking import number_rows
+from earmark.operators.joins import DimensionJoin
 from earmark.schema import TITLE, USER
 from earmark.sources.scratch import stage
 
 DIMENSIONS = 16
 
-# The factorization keeps all plays of a user, or of a title, in one task. Larger ones are cut into shards this big.
-PLAYS_PER_SHARD = 100_000
-
-_PLAYS_PER_BLOCK = 2_000_000
-_SEED = 17
+# Added to every audience, so that tiny islands of titles do not claim dimensions of their own.
+_PRIOR_USERS = 10
 
 
-def learn_vectors(played: DataFrame, dimensions: int = DIMENSIONS, plays_per_shard: int = PLAYS_PER_SHARD) -> DataFrame:
+def learn_vectors(played: DataFrame, dimensions: int = DIMENSIONS, steps: int = 4) -> DataFrame:
     """Each title in the distinct pairs ``played``, with its ``unique_users`` and a ``vector`` of length 1.
 
-    The vectors are the title factors of a matrix factorization for implicit feedback (Hu, Koren and Volinsky, 2008),
-    so the dot product of two is high if the same kinds of users play both. A hit's shards are averaged.
+    The dot product of two vectors is high if the same kinds of users play both titles.
     """
-    plays = _with_shard(_with_shard(played, TITLE, USER, plays_per_shard), USER, TITLE, plays_per_shard)
-    title_shard = [TITLE, f"{TITLE}_shard"]
-    shards = plays.groupBy(*title_shard).agg(F.count("*").alias("users")).withColumn("all", F.lit(0))
-    shards = stage(number_rows(shards, "all", title_shard, "id"), "title-shards")
-    play_count = shards.select(F.sum("users")).first()[0]
-    if not play_count:
-        return shards.select(TITLE, F.col("users").alias("unique_users"), F.array(F.lit(0.0)).alias("vector"))
-
-    # Users are not looked up afterwards, so a hash can stand in for the whole number that the factorization wants.
-    ratings = splittable_join(plays, shards, title_shard).select(
-        F.hash(USER, f"{USER}_shard").alias("user"), F.col("id").alias("item"), F.lit(1.0).alias("rating")
-    )
-    blocks = max(4, math.ceil(play_count / _PLAYS_PER_BLOCK))
-    factorization = ALS(rank=dimensions, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=8, seed=_SEED)
-    factors = factorization.setNumBlocks(blocks).fit(ratings).itemFactors
-
-    summed = F.array(*(F.sum(F.col("features")[index]) for index in range(dimensions)))
-    titles = shards.join(factors, "id").groupBy(TITLE).agg(F.sum("users").alias("unique_users"), summed.alias("vector"))
+    noise = F.array(*(F.xxhash64(TITLE, F.lit(index)) / float(2**63) for index in range(dimensions)))
+    audience = F.count("*").alias("unique_users")
+    titles = played.groupBy(TITLE).agg(audience).withColumn("vector", noise)
+    join_titles, join_users = DimensionJoin(played, played, TITLE), DimensionJoin(played, played, USER)
+    damping = 1 / F.sqrt(F.col("unique_users") + _PRIOR_USERS)
+    summed = F.array(*(F.sum(F.col("vector")[index]) for index in range(dimensions))).alias("vector")
+
+    basis, strengths = np.eye(dimensions), np.ones(dimensions)
+    for _ in range(steps):
+        sent = titles.select(TITLE, _scaled(_times(basis), damping))
+        tastes = join_titles(played, sent, salt_by=[USER]).groupBy(USER).agg(summed, F.count("*").alias("titles"))
+        tastes = stage(tastes.select(USER, _scaled(F.col("vector"), 1 / F.col("titles"))), "tastes")
+        received = join_users(played, tastes, salt_by=[TITLE]).groupBy(TITLE).agg(summed, audience)
+        titles = stage(received.select(TITLE, "unique_users", _scaled(F.col("vector"), damping)), "title-vectors")
+        basis, strengths = _principal_axes(titles, dimensions)
+
+    weighted = titles.withColumn("vector", _times(basis * np.sqrt(strengths)))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, value: squares + value * value))
-    unit = F.transform("vector", lambda value: F.coalesce(F.try_divide(value, F.col("length")), F.lit(0.0)))
-    return titles.withColumn("length", length).select(TITLE, "unique_users", unit.alias("vector"))
+    to_unit = F.coalesce(F.try_divide(F.lit(1.0), F.col("length")), F.lit(0.0))
+    return weighted.withColumn("length", length).select(TITLE, "unique_users", _scaled(F.col("vector"), to_unit))
+
+
+def _scaled(vector: Column, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor).alias("vector")
+
+
+def _times(matrix: np.ndarray) -> Column:
+    """The column ``vector`` multiplied by a small matrix."""
+    columns = ", ".join(f"array({', '.join(f'{value!r}D' for value in column)})" for column in matrix.T.tolist())
+
+    def dot(column: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", column, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    return F.transform(F.expr(f"array({columns})"), dot)
 
 
-def _with_shard(plays: DataFrame, key: str, other: str, plays_per_shard: int) -> DataFrame:
-    """Add ``<key>_shard``, which deals an oversized key's plays out by the ``other`` key and is 0 for the rest."""
-    sized = plays.groupBy(key).agg(F.ceil(F.count("*") / plays_per_shard).alias("shards"))
-    oversized = sized.where(F.col("shards") > 1)
-    shard = F.coalesce(F.pmod(F.xxhash64(other), F.col("shards")), F.lit(0))
-    return splittable_join(plays, oversized, [key], "left").withColumn(f"{key}_shard", shard).drop("shards")
+def _principal_axes(titles: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that makes the vectors' dimensions orthonormal, strongest first, and their singular values."""
+    products = (F.sum(F.col("value") * F.col("vector")[index]) for index in range(dimensions))
+    gram = np.zeros((dimensions, dimensions))
+    entries = titles.select("vector", F.posexplode("vector").alias("index", "value"))
+    for index, *sums in entries.groupBy("index").agg(*products).collect():
+        gram[index] = sums
+    axes, squares, _ = np.linalg.svd(gram, hermitian=True)
+    # With fewer users or titles than dimensions, the remaining axes hold rounding noise only.
+    inverse = np.divide(1, np.sqrt(squares), out=np.zeros(dimensions), where=squares > 1e-12 * squares[0])
+    return axes * inverse, np.sqrt(squares)

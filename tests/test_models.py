@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earmark.defaults import CUTOFF
 from earmark.discovery.holdout import Holdout
+from earmark.discovery.similarity import played_titles
 from earmark.models import queries
 from earmark.models.churn import churn_risk
 from earmark.models.completion import completion_chance
@@ -166,10 +167,20 @@ def test_every_played_title_gets_a_stored_unit_vector(spark, messy_dir, tmp_path
     assert vectors.shape[1] == DIMENSIONS and np.allclose(np.linalg.norm(vectors, axis=1), 1)
 
 
-@pytest.mark.parametrize("plays_per_shard", [100_000, 40], ids=["whole", "sharded"])
-def test_titles_that_users_take_up_later_lie_near_their_earlier_ones(spark, medium_dir, plays_per_shard):
+def test_splitting_hot_titles_and_users_changes_no_similarity(spark, messy_dir, configure):
+    def similarities():
+        vectors = np.array([vector for *_, vector in rows_of(learn_vectors(played))])
+        return vectors @ vectors.T
+
+    played = played_titles(Usage.read(spark, messy_dir))
+    unsplit = similarities()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    np.testing.assert_allclose(similarities(), unsplit, atol=1e-8)
+
+
+def test_titles_that_users_take_up_later_lie_near_their_earlier_ones(spark, medium_dir):
     holdout = Holdout.at(Usage.read(spark, medium_dir), CUTOFF)
-    learned = learn_vectors(holdout.history, plays_per_shard=plays_per_shard).collect()
+    learned = learn_vectors(holdout.history).collect()
     vectors = {row.main_content_id: np.array(row.vector) for row in learned}
     everything = np.array(list(vectors.values()))
     histories = holdout.history.groupBy("puid").agg(F.collect_list("main_content_id")).collect()
