@@ -29,6 +29,7 @@ from earmark.schema import (
     TITLE,
     USER,
 )
+from earmark.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -123,11 +124,12 @@ class MartBuilder:
 
     def content_mart(self) -> DataFrame:
         """Each played title's reach, completion as a percentage, and share of the audience."""
-        titles = self.title_measures()
+        builder = self._with_title_plays()
+        titles = builder.title_measures()
         if self.by:
-            titles = splittable_join(titles, self.audience_size(), self.by)
+            titles = splittable_join(titles, builder.audience_size(), self.by)
         else:
-            titles = titles.withColumn("audience_size", self.audience_size().scalar())
+            titles = titles.withColumn("audience_size", builder.audience_size().scalar())
         popularity = F.col("unique_users") / F.col("audience_size")
         return self._in_order(titles.withColumn("popularity", popularity), "content_mart")
 
@@ -158,15 +160,22 @@ class MartBuilder:
 
     def title_measures(self) -> DataFrame:
         """The columns of the content mart that depend on a title's own sessions alone: all but ``popularity``."""
-        rows = self.usage.sessions if self.shared_plays is None else self.shared_plays
-        platforms = rows.groupBy(*self.by, TITLE).agg(F.count_distinct(PLATFORM).alias("platforms_count"))
-        return self.title_reach().join(platforms, [*self.by, TITLE])
+        builder = self._with_title_plays()
+        platforms = builder.plays().groupBy(*self.by, TITLE).agg(F.count_distinct(PLATFORM).alias("platforms_count"))
+        return builder.title_reach().join(platforms, [*self.by, TITLE])
 
     def audience_size(self) -> DataFrame:
         """The number of users with a joined row, where all null users together count as one."""
         rows = self.usage.tallies(*self.by, USER) if self.shared_plays is None else self.shared_plays
         return rows.select(*self.by, USER).distinct().groupBy(*self.by).agg(F.count("*").alias("audience_size"))
 
+    def _with_title_plays(self) -> MartBuilder:
+        """A builder whose reach, platforms and audience come from one pass over the sessions."""
+        if self.shared_plays is not None:
+            return self
+        plays = self._summed((USER, TITLE, PLATFORM), self.usage.catalog.lengths())
+        return replace(self, shared_plays=stage(plays, "title-plays"))
+
     def _pairs(self, with_labels: bool = False) -> DataFrame:
         """One play per user and listed title, with the title's copies and length, and its labels if asked for."""
         catalog = self.usage.catalog
@@ -176,7 +185,7 @@ class MartBuilder:
         return roll_up(self.shared_plays, *self.by, USER, TITLE, *of_title)
 
     def _summed(self, grain: Sequence[str], lookup: DataFrame) -> DataFrame:
-        plays = roll_up(session_plays(self.usage.sessions, self.by), *self.by, *grain)
+        plays = roll_up(session_plays(self.usage, self.by), *self.by, *grain)
         return self.usage.join_titles(plays, lookup, salt_by=[USER])
 
     def _in_order(self, rows: DataFrame, mart: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import day_bit, day_block
+from earmark.preparation.usage import Usage
 from earmark.schema import ADULT, BUSINESS_DATE, HOURS, KIDS, PLATFORM, TITLE, USER
 
 DAY_BLOCK = "day_block"
@@ -16,9 +17,9 @@ DAY_BLOCK = "day_block"
 PLAY_GRAIN = (USER, TITLE, PLATFORM, DAY_BLOCK)
 
 
-def session_plays(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One play per cleaned session, keeping the extra columns ``by``."""
-    return sessions.select(
+def session_plays(usage: Usage, by: Sequence[str] = ()) -> DataFrame:
+    """One play per row of the cleaned sessions, keeping the extra columns ``by``."""
+    return usage.sessions.select(
         *by,
         USER,
         TITLE,
@@ -26,7 +27,7 @@ def session_plays(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         day_block(BUSINESS_DATE).alias(DAY_BLOCK),
         day_bit(BUSINESS_DATE).alias("day_bits"),
         HOURS,
-        F.lit(1).alias("sessions"),
+        usage.weight.alias("sessions"),
         F.col(BUSINESS_DATE).alias("first_date"),
         F.col(BUSINESS_DATE).alias("last_date"),
         ADULT,

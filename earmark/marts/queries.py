@@ -24,7 +24,7 @@ from earmark.preparation.usage import Usage
 from earmark.schema import CONTENT_TYPE, GENRE, PLATFORM, TITLE, USER
 from earmark.sources.folders import child, write_folder
 from earmark.sources.mart_store import MartStore
-from earmark.sources.scratch import fresh_path
+from earmark.sources.scratch import output_folder
 
 
 def user_content_mart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def daily_user_mart(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, output_root: str | None, mart: str) -> DataFrame:
-    store = MartStore(spark, output_root or fresh_path(spark, "marts"))
+    store = MartStore(spark, output_folder(spark, output_root, "marts"))
     return write_marts(Usage.read(spark, data_dir), store, [mart])[mart]
 
 
@@ -127,7 +127,7 @@ def content_mart_by_month_geo(
     spark: SparkSession, data_dir: str, output_root: str | None = None, months: Sequence[date | str] | None = None
 ) -> DataFrame:
     """Store the content mart of every month and geography, one folder per month, or replace only some ``months``."""
-    path = child(output_root or fresh_path(spark, "backfill"), "content_mart_by_month_geo.parquet")
+    path = child(output_folder(spark, output_root, "backfill"), "content_mart_by_month_geo.parquet")
     return backfill_title_months(Usage.read(spark, data_dir), path, months).read()
 
 
@@ -135,13 +135,13 @@ def user_mart_as_of(
     spark: SparkSession, data_dir: str, output_root: str | None = None, dates: Sequence[date | str] = PROFILE_DATES
 ) -> DataFrame:
     """Store the user profiles as they stood on each of ``dates``, one folder per date."""
-    path = child(output_root or fresh_path(spark, "backfill"), "user_mart_as_of.parquet")
+    path = child(output_folder(spark, output_root, "backfill"), "user_mart_as_of.parquet")
     return backfill_profiles(Usage.read(spark, data_dir), path, dates).read()
 
 
 def user_title_features(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store one row of recommender features per known user and played title, beside the four marts behind them."""
-    root = output_root or fresh_path(spark, "features")
+    root = output_folder(spark, output_root, "features")
     usage = Usage.read(spark, data_dir)
     needed = ["user_content_mart", "user_genre_mart", "user_mart", "content_mart"]
     features = pair_features(write_marts(usage, MartStore(spark, root), needed), usage.catalog)

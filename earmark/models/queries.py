@@ -22,7 +22,7 @@ from earmark.operators.frames import union_all
 from earmark.preparation.usage import Usage
 from earmark.schema import PLATFORM, USER
 from earmark.sources.folders import child, write_folder
-from earmark.sources.scratch import fresh_path
+from earmark.sources.scratch import output_folder
 
 
 def recommend_titles(spark: SparkSession, data_dir: str, cutoff: date | str = CUTOFF) -> DataFrame:
@@ -47,7 +47,7 @@ def recommender_backtest(spark: SparkSession, data_dir: str, cutoff: date | str
 def title_vectors(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a vector per played title under ``output_root``, as features for a downstream recommender."""
     vectors = learn_vectors(played_titles(Usage.read(spark, data_dir)))
-    return write_folder(vectors, child(output_root or fresh_path(spark, "vectors"), "title_vectors.parquet"))
+    return write_folder(vectors, child(output_folder(spark, output_root, "vectors"), "title_vectors.parquet"))
 
 
 def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,34 +56,44 @@ TITLE_RULES = FeedRules(TITLE_FEED, TITLE, (CHANGED_AT, CHANGE_ID))
 
 @dataclass(frozen=True)
 class Revision:
-    """A table ``before`` some changes, and the ``winners`` among those, one per key."""
+    """A table ``before`` some changes, and the ``winners`` among those, one per key.
+
+    ``nearby`` is a part of the table that holds all rows of the changed keys and is cheaper to read.
+    """
 
     rules: FeedRules
     before: DataFrame
     winners: DataFrame
+    nearby: DataFrame
 
     @classmethod
     def of(cls, rules: FeedRules, before: DataFrame, feed: DataFrame) -> Revision:
         """What ``feed`` does to the rows ``before``, all of which are older than any change in it."""
-        return cls(rules, before.select(*rules.table_columns), stage(rules.latest(feed), "winners"))
+        before, winners = before.select(*rules.table_columns), stage(rules.latest(feed), "winners")
+        # The range of the changed keys lets Parquet skip the files of older ids.
+        lowest, highest = winners.select(F.min(rules.key), F.max(rules.key)).first()
+        return cls(rules, before, winners, before.where(F.col(rules.key).between(lowest, highest)))
+
+    def mapped(self, step: Callable[[DataFrame], DataFrame]) -> Revision:
+        """The same revision with a row-wise ``step`` applied to old and new rows alike."""
+        return Revision(self.rules, step(self.before), step(self.winners), step(self.nearby))
 
     def after(self) -> DataFrame:
         """The table afterwards. A changed key has one row or none; all others keep theirs, repeats included."""
-        return self._by_changed_key(self.before, "left_anti").unionByName(self._new_rows())
+        return self._by_changed_key(self.before, "left_anti").unionByName(self.new_rows())
 
-    def touched(self) -> DataFrame:
-        """The rows that leave the table and those that enter it.
+    def old_rows(self) -> DataFrame:
+        """The rows that leave the table."""
+        return self._by_changed_key(self.nearby, "left_semi")
 
-        The search is bounded by the range of the changed keys, which lets Parquet skip the files of older ids.
-        """
-        key = self.rules.key
-        lowest, highest = self.winners.select(F.min(key), F.max(key)).first()
-        in_range = self.before.where(F.col(key).between(lowest, highest))
-        return self._by_changed_key(in_range, "left_semi").unionByName(self._new_rows())
+    def new_rows(self) -> DataFrame:
+        """The rows that enter the table."""
+        return self.winners.where(~F.col(IS_REMOVED)).select(*self.rules.table_columns)
+
+    def touched(self) -> DataFrame:
+        """The rows that leave the table and those that enter it."""
+        return self.old_rows().unionByName(self.new_rows())
 
     def _by_changed_key(self, rows: DataFrame, how: str) -> DataFrame:
         key = self.rules.key
         return splittable_join(rows, self.winners.select(key), [key], how).select(*self.rules.table_columns)
-
-    def _new_rows(self) -> DataFrame:
-        return self.winners.where(~F.col(IS_REMOVED)).select(*self.rules.table_columns)

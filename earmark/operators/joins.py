@@ -6,10 +6,10 @@ import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from earmark.operators.frames import shuffle_width
 
@@ -19,6 +19,9 @@ HOT_KEY_SHARE = 0.005
 # Salts fall on partitions at random, so each must be a small part of a partition for the load to even out.
 _SALTS_PER_PARTITION = 32
 
+# Nested values take about so many times the length of their text, for their offsets and padding.
+_NESTED_OVERHEAD = 4
+
 _ROUTE, _SALT = "_route", "_salt"
 
 
@@ -54,29 +57,59 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold`` in memory. This runs a job to measure it.
+
+    Spark's own estimate starts from compressed files and ignores rows that a generator adds.
+    """
+    row_bytes = F.lit(8 + 8 * len(table.columns)).cast("long")
+    for place, field in enumerate(table.schema):
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(table[place]))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            row_bytes += F.zeroifnull(_NESTED_OVERHEAD * F.octet_length(table[place].cast("string")).cast("long"))
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class DimensionJoin:
-    """Joins anything drawn from a table of ``facts`` to anything drawn from a ``dimension``, on ``key``.
+    """Joins anything drawn from a table of ``facts`` to any lookup drawn from a ``dimension``, on ``key``.
 
-    A dimension within the session's broadcast limit is broadcast. A larger one is shuffled: the rows of hot keys are
-    then dealt over many tasks by a salt, and those keys' dimension rows are repeated once per salt.
+    A lookup is broadcast if it measures within the session's limit. A larger one is shuffled: the rows of hot keys
+    are then dealt over many tasks by a salt, and those keys' lookup rows are repeated once per salt.
     """
 
     def __init__(self, facts: DataFrame, dimension: DataFrame, key: str) -> None:
         self._facts, self._dimension, self._key = facts, dimension, key
+        self._measured: list[tuple[DataFrame, bool]] = []
+
+    def for_facts(self, facts: DataFrame) -> DimensionJoin:
+        """The same join for other facts. What is known about the lookups' sizes carries over."""
+        join = DimensionJoin(facts, self._dimension, self._key)
+        join._measured = self._measured
+        return join
+
+    def broadcasts(self, lookup: DataFrame) -> bool:
+        """Whether ``lookup`` is broadcast. It is measured once, and not at all if the dimension's files are large."""
+        if not self._has_small_files:
+            return False
+        fits = next((fits for known, fits in self._measured if known.sameSemantics(lookup)), None)
+        if fits is None:
+            fits = fits_broadcast(lookup)
+            self._measured.append((lookup, fits))
+        return fits
 
     @cached_property
-    def is_broadcast(self) -> bool:
-        return fits_broadcast(self._dimension)
+    def _has_small_files(self) -> bool:
+        estimate = self._dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(estimate)) <= _broadcast_limit(self._dimension.sparkSession)
 
     @cached_property
-    def hot_shares(self) -> dict[Any, float]:
-        """Each hot key, null included, with its share of the facts."""
-        counts = self._facts.groupBy(self._key).count()
+    def hot_shares(self) -> dict[int, float]:
+        """The hash of each hot key, null included, with its share of the facts."""
+        counts = self._facts.groupBy(F.xxhash64(self._key).alias(self._key)).count()
         shares = counts.select(self._key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
         return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
 
@@ -85,17 +118,21 @@ class DimensionJoin:
 
         The salt is a hash of the columns ``salt_by``, which should vary within a key. They must not be floating-point
         sums: after a lost executor those can differ in their last bits, and a row would be dealt twice or never.
+        Rows that are one per key already name just the key, and need neither a salt nor a search for hot keys.
         """
-        if self.is_broadcast:
+        if self.broadcasts(lookup):
             return rows.join(F.broadcast(lookup), self._key, how)
+        # The hints keep Spark from broadcasting on its own estimate.
+        if set(salt_by) <= {self._key}:
+            return rows.join(lookup.hint("merge"), self._key, how)
         salts = self._salt_count()
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
         keyed = lookup.where(F.col(self._key).isNotNull())
         repeated = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [self._key, _SALT], how).drop(_SALT)
+        return salted.join(repeated.hint("merge"), [self._key, _SALT], how).drop(_SALT)
 
     def _salt_count(self) -> Column:
         """The number of salts of a row's key: in proportion to its share if it is hot, else 1."""
-        key, in_all = F.col(self._key), _SALTS_PER_PARTITION * shuffle_width(self._facts.sparkSession)
-        hot = (F.when(key.eqNullSafe(value), math.ceil(share * in_all)) for value, share in self.hot_shares.items())
+        key, in_all = F.xxhash64(self._key), _SALTS_PER_PARTITION * shuffle_width(self._facts.sparkSession)
+        hot = (F.when(key == value, math.ceil(share * in_all)) for value, share in self.hot_shares.items())
         return F.coalesce(*hot, F.lit(1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,13 +17,13 @@ class FedTable:
     """A table under ``root`` into which feeds are merged by ``rules``.
 
     Each changed key remembers when it was changed, also after its removal. So feeds may overlap, repeat or come in
-    any order, and a merge writes about as much as its feed holds, however large the table is.
+    any order. A merge writes about as much as its feed holds, and a small one reads only the rows near its keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: FeedRules) -> None:
         self._rules = rules
         columns = StructType([field for field in rules.schema if field.name != IS_REMOVED])
-        self._rows = VersionedTable(spark, child(root, "rows"), columns, [rules.key])
+        self._rows = VersionedTable(spark, child(root, "rows"), columns, [rules.key], cluster_by=[rules.key])
         self._rejected = BatchLog(spark, child(root, "rejected"), rules.schema)
 
     def start_with(self, export: DataFrame) -> None:
@@ -35,21 +35,28 @@ class FedTable:
         rules = self._rules
         version = version or self._rows.version() + 1
         feed = feed.select(*rules.schema.names)
-        self._rejected.write(rules.rejects(feed), version)
+        change_id = rules.order[-1]
+        rejects = rules.rejects(feed).dropDuplicates([change_id])
+        self._rejected.write(rejects.join(self._rejected.read(before=version), change_id, "left_anti"), version)
+        part = self._rows.near(feed.where(F.col(rules.key).isNotNull()))
         # Exported rows lose against any change, so only rows that came from earlier feeds have to compete.
-        changed_before = self._rows.entries(version - 1).where(F.col(rules.order[0]).isNotNull())
+        changed_before = self._rows.entries(version - 1, part).where(F.col(rules.order[0]).isNotNull())
         rivals = changed_before.join(feed.select(rules.key).distinct(), rules.key, "left_semi")
         self._rows.write_changes(rules.latest(feed.unionByName(rivals, allowMissingColumns=True)), version)
-        return self.revision(version)
+        return self._revision(version, part)
 
     def revision(self, version: int) -> Revision:
         """What one merge changed, for the marts that are built on this table."""
-        return Revision(self._rules, self.read(version - 1), self._rows.changes(version))
+        return self._revision(version, self._rows.near(self._rows.changes(version)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest, with the columns of the export."""
         return self._rows.read(version).select(*self._rules.table_columns)
 
     def rejected(self) -> DataFrame:
-        """The changes that all merges so far have set aside."""
+        """The changes that all merges so far have set aside, each once."""
         return self._rejected.read()
+
+    def _revision(self, version: int, part: Column | None) -> Revision:
+        nearby = self._rows.read(version - 1, part).select(*self._rules.table_columns)
+        return Revision(self._rules, self.read(version - 1), self._rows.changes(version), nearby)

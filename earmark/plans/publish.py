@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,9 @@ from earmark.operators.frames import number_lines
 from earmark.plans.run_reports import RunReports
 from earmark.preparation.sessions import ALL_SESSIONS, SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
-from earmark.quality import audits
+from earmark.quality.run_audit import RunAudit
 from earmark.reports import audience
-from earmark.schema import MART_NAMES
+from earmark.schema import GEO, MART_NAMES
 from earmark.sources.inputs import DataFolder, read_sessions, read_titles
 from earmark.sources.mart_store import MartStore
 from earmark.sources.scratch import fresh_path
@@ -67,7 +69,7 @@ def publish(
         distributions: columns, or ``genre``, whose most popular values are reported.
         analytics: report on content types, weekdays and geographies.
         report_root: where reports are stored beside being logged; by default in the checkpoint folder.
-        run_id: names this run, with its inputs and options. A retry under the same name keeps the finished marts.
+        run_id: names this run. A retry with the same name, input paths and options keeps the finished marts.
         after_stage: is told the marts of each stage once they are in place.
 
     Raises:
@@ -82,11 +84,17 @@ def publish(
     reports = RunReports(spark, report_root)
 
     if diagnostics:
-        _diagnose(exported, session_filter, usage, reports)
-    reports.deliver(_audience_reports(usage, distributions, analytics))
+        _diagnose(RunAudit.of(exported, usage.catalog, session_filter).counted_once(), usage, reports)
+    if run_id:
+        arguments = repr((sessions_path, titles_path, session_filter, strict_dates))
+        run_id += "-" + sha256(arguments.encode()).hexdigest()[:16]
     stored = {}
-    if output_root:
-        stored = write_marts(usage, MartStore(spark, output_root), marts, run_id=run_id, after_stage=after_stage)
+    # The marts alone are faster from two narrow passes than from one that is cached.
+    shares_a_pass = diagnostics or analytics or distributions
+    with usage.summed(*distributions, *[GEO] * analytics) if shares_a_pass else nullcontext(usage) as sums:
+        reports.deliver(_audience_reports(usage, sums, distributions, analytics))
+        if output_root:
+            stored = write_marts(sums, MartStore(spark, output_root), marts, run_id=run_id, after_stage=after_stage)
     if diagnostics:
         reports.preview(stored)
     return Publication(stored, reports.tables)
@@ -95,32 +103,32 @@ def publish(
 def publish_folder(spark: SparkSession, data_dir: str, output_root: str | None = None, **options: Any) -> Publication:
     """Run :func:`publish` on the exports in a data folder; by default into a new folder in the checkpoint folder."""
     folder = DataFolder(spark, data_dir)
-    root = output_root or fresh_path(spark, "marts")
+    root = fresh_path(spark, "marts") if output_root is None else output_root
     return publish(spark, folder.path("sessions"), folder.path("titles"), root, **options)
 
 
-def _diagnose(exported: DataFrame, session_filter: SessionFilter, usage: Usage, reports: RunReports) -> None:
-    titles, selected = usage.catalog.titles, session_filter.apply(exported)
+def _diagnose(audit: RunAudit, usage: Usage, reports: RunReports) -> None:
     reports.deliver(
         {
-            "table_profile": audits.input_shapes(exported, titles, session_filter),
-            "quality_report": audits.input_findings(selected, titles),
-            "cleaning_audit": audits.cleaning_effect(selected, usage.catalog),
-            "join_audit": audits.join_effect(usage),
+            "table_profile": audit.input_shapes(),
+            "quality_report": audit.input_findings(),
+            "cleaning_audit": audit.cleaning_effect(),
+            "join_audit": audit.join_effect(),
         },
         warnings=["quality_report"],
     )
-    reports.preview({"sessions": exported, "titles": titles})
+    reports.preview({"sessions": audit.sessions, "titles": audit.catalog.titles})
     join = reports.tables["join_audit"].first()
     if join.rows_after > join.rows_before:
         raise JoinAddedRows(join.rows_before, join.rows_after, reports.tables)
     reports.preview({"joined_rows": usage.joined_rows()})
 
 
-def _audience_reports(usage: Usage, distributions: Sequence[str], analytics: bool) -> dict[str, DataFrame]:
-    reports = {column: audience.distribution(usage, column).limit(audience.TOP_VALUES) for column in distributions}
+def _audience_reports(usage: Usage, sums: Usage, distributions: Sequence[str], analytics: bool) -> dict[str, DataFrame]:
+    """Only the weekday medians need the single sessions of ``usage``; all else comes from their ``sums``."""
+    reports = {column: audience.distribution(sums, column).limit(audience.TOP_VALUES) for column in distributions}
     if analytics:
-        reports["content_type"] = audience.content_type_mix(usage)
+        reports["content_type"] = audience.content_type_mix(sums)
         reports["weekday"] = audience.session_length_by_weekday(usage)
-        reports["geo"] = audience.busiest_geographies(usage)
+        reports["geo"] = audience.busiest_geographies(sums)
     return {name: number_lines(report) for name, report in reports.items()}

@@ -23,15 +23,15 @@ from earmark.plans.refresh import refresh_all, refresh_dates
 from earmark.plans.restatement import changed_completions
 from earmark.plans.run_reports import audit_metrics, report_lines
 from earmark.preparation.catalog import Catalog
-from earmark.preparation.sessions import SessionFilter
+from earmark.preparation.sessions import SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
 from earmark.quality.profiles import describe_table
-from earmark.schema import SESSION_DATE
+from earmark.schema import BUSINESS_DATE, SESSION_DATE
 from earmark.sources.dated_table import DatedTable
 from earmark.sources.folders import child
 from earmark.sources.inputs import DataFolder
 from earmark.sources.mart_store import MartStore, mart_totals
-from earmark.sources.scratch import fresh_path, stage
+from earmark.sources.scratch import output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def publish_marts(spark: SparkSession, data_dir: str, output_root: str | None =
 
 def write_marts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish all five marts and return what a consumer finds in their files: columns, types and row counts."""
-    store = MartStore(spark, output_root or fresh_path(spark, "marts"))
+    store = MartStore(spark, output_folder(spark, output_root, "marts"))
     published = publish_folder(spark, data_dir, store.root).marts
     return union_all(describe_table(store.read(mart), mart) for mart in published)
 
@@ -84,7 +84,7 @@ def store_sessions_by_date(
 ) -> DataFrame:
     """Archive the cleaned sessions by date, load one date again, and return the archive's totals per date."""
     sessions = DataFolder(spark, data_dir).sessions()
-    path = child(output_root or fresh_path(spark, "archive"), "sessions.parquet")
+    path = child(output_folder(spark, output_root, "archive"), "sessions.parquet")
     archive = session_archive.archive_sessions(sessions, path)
     session_archive.reload_dates(archive, sessions, [reload_date])
     return session_archive.daily_totals(archive)
@@ -93,7 +93,7 @@ def store_sessions_by_date(
 def upsert_sessions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge new, late and corrected sessions into the stored session table, which starts as the export."""
     folder = DataFolder(spark, data_dir)
-    table = FedTable(spark, child(output_root or fresh_path(spark, "tables"), "sessions"), SESSION_RULES)
+    table = FedTable(spark, child(output_folder(spark, output_root, "tables"), "sessions"), SESSION_RULES)
     table.start_with(folder.sessions())
     table.merge(folder.session_feed())
     return table.read()
@@ -102,17 +102,18 @@ def upsert_sessions(spark: SparkSession, data_dir: str, output_root: str | None
 def upsert_titles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge additions, revisions and withdrawals into the stored catalog, which starts as the export."""
     folder = DataFolder(spark, data_dir)
-    table = FedTable(spark, child(output_root or fresh_path(spark, "tables"), "titles"), TITLE_RULES)
+    table = FedTable(spark, child(output_folder(spark, output_root, "tables"), "titles"), TITLE_RULES)
     table.start_with(folder.titles())
     table.merge(folder.title_feed())
     return table.read()
 
 
 def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the daily mart of the exports by date, then rewrite the dates that the session feed touches."""
-    folder = DataFolder(spark, data_dir)
-    sessions, catalog = folder.sessions(), Catalog(folder.titles())
-    path = child(output_root or fresh_path(spark, "marts"), "daily_user_mart_by_date.parquet")
+    """Store the sessions and their daily mart by date, then rewrite the dates that the session feed touches."""
+    folder, root = DataFolder(spark, data_dir), output_folder(spark, output_root, "marts")
+    sessions, catalog = with_parsed_dates(folder.sessions()), Catalog(folder.titles())
+    sessions = DatedTable.store(sessions, child(root, "sessions_by_date.parquet"), BUSINESS_DATE).read()
+    path = child(root, "daily_user_mart_by_date.parquet")
     mart = DatedTable.store(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), path, SESSION_DATE)
     refresh_dates(mart, Revision.of(SESSION_RULES, sessions, folder.session_feed()), catalog)
     return mart.read()
@@ -121,7 +122,7 @@ def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str
 def refresh_marts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish the five marts of the exports, bring them up to date with both feeds, and return the user mart."""
     folder = DataFolder(spark, data_dir)
-    store = MartStore(spark, output_root or fresh_path(spark, "marts"))
+    store = MartStore(spark, output_folder(spark, output_root, "marts"))
     publish_folder(spark, data_dir, store.root)
     sessions = Revision.of(SESSION_RULES, folder.sessions(), folder.session_feed())
     refresh_all(store, sessions, Revision.of(TITLE_RULES, folder.titles(), folder.title_feed()))

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.concurrency import for_each
-from earmark.functions.dates import parse_date
 from earmark.marts.builder import MartBuilder
 from earmark.marts.writer import write_marts
 from earmark.operators.changes import Revision
-from earmark.operators.joins import DimensionJoin, without_keys_in
+from earmark.operators.joins import DimensionJoin
 from earmark.preparation.catalog import Catalog
-from earmark.preparation.usage import Usage
+from earmark.preparation.sessions import with_parsed_dates
+from earmark.preparation.usage import MART_COLUMNS, Usage
 from earmark.schema import BUSINESS_DATE, CONTENT_TYPE, DURATION, GENRE_LIST, HOURS, MART_NAMES, MARTS, TITLE, USER
 from earmark.sources.dated_table import DatedTable, distinct_dates, on_dates
 from earmark.sources.mart_store import MartStore
@@ -31,10 +31,14 @@ REBUILD_ABOVE_SHARE = 0.5
 
 
 def refresh_dates(daily_mart: DatedTable, sessions: Revision, catalog: Catalog) -> None:
-    """Rewrite the dates of a stored daily mart on which a session was added, replaced or moved away."""
-    dates = distinct_dates(sessions.touched(), parse_date(BUSINESS_DATE))
+    """Rewrite the dates of a stored daily mart on which a session was added, replaced or moved away.
+
+    If the earlier sessions are stored by date, only the folders of those dates are read for the new rows.
+    """
+    sessions = sessions.mapped(with_parsed_dates)
+    dates = distinct_dates(sessions.touched(), F.col(BUSINESS_DATE))
     log.info("rewriting %d dates of %s", len(dates), daily_mart.path)
-    usage = Usage.of(sessions.after(), catalog).where(on_dates(F.col(BUSINESS_DATE), dates))
+    usage = Usage.of(sessions.after().where(on_dates(F.col(BUSINESS_DATE), dates)), catalog)
     daily_mart.replace_dates(MartBuilder(usage).daily_user_mart(), dates)
 
 
@@ -43,22 +47,29 @@ def refresh_all(
 ) -> None:
     """Take the five marts in ``store`` from the inputs before two revisions to those after them.
 
-    Only the rows of affected users and titles are recomputed. All marts are built anew if that is most of them,
-    or if an earlier run died while it was replacing one.
+    One pass sets aside the sessions of affected users and titles, and only the marts' files that hold those are
+    rewritten. All marts are built anew if most users are affected, or if an earlier run died while changing one.
     """
-    catalog = Catalog(stage(titles.after(), "catalog"))
-    usage = Usage.of(sessions.after(), catalog)
-    revised = stage(_titles_that_differ(Catalog(titles.before), catalog), "revised-titles")
-    join_revised = DimensionJoin(usage.sessions, revised, TITLE)
-    of_revised = join_revised(usage.sessions, revised, "left_semi", salt_by=[USER, HOURS]).select(USER, TITLE)
-    with staged(sessions.touched().select(USER, TITLE).unionByName(of_revised).distinct(), "affected") as pairs:
-        users = pairs.select(USER).distinct()
-        if store.is_complete() and users.count() <= rebuild_above * store.read("user_mart").count():
-            log.info("patching the marts under %s", store.root)
-            _patch_users(store, usage, users)
-            _patch_titles(store, usage, pairs.select(TITLE).distinct())
-        else:
+    pairs = sessions.touched().select(USER, TITLE)
+    if titles.winners.isEmpty():
+        usage = Usage.of(sessions.after(), titles.before)
+    else:
+        usage = Usage.of(sessions.after(), stage(titles.after(), "catalog"))
+        revised = stage(_titles_that_differ(Catalog(titles.before), usage.catalog), "revised-titles")
+        join_revised = DimensionJoin(usage.sessions, revised, TITLE)
+        of_revised = join_revised(usage.sessions, revised, "left_semi", salt_by=[USER, HOURS])
+        pairs = pairs.union(of_revised.select(USER, TITLE))
+
+    with staged(pairs.distinct(), "affected") as pairs:
+        users, played = pairs.select(USER).distinct(), pairs.select(TITLE).distinct()
+        if not store.is_complete() or users.count() > rebuild_above * store.read("user_mart").count():
             write_marts(usage, store)
+            return
+        log.info("patching the marts under %s", store.root)
+        marked = _mark(_mark(usage.sessions.select(*MART_COLUMNS), users, "of_user"), played, "of_title")
+        with staged(marked.where(F.col("of_user") | F.col("of_title")), "affected-sessions") as affected:
+            _patch_users(store, usage.with_sessions(affected.where("of_user")), users)
+            _patch_titles(store, usage.with_sessions(affected.where("of_title")), played)
 
 
 def _titles_that_differ(before: Catalog, after: Catalog) -> DataFrame:
@@ -67,25 +78,21 @@ def _titles_that_differ(before: Catalog, after: Catalog) -> DataFrame:
     return old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1).select(TITLE).distinct()
 
 
-def _patch_users(store: MartStore, usage: Usage, users: DataFrame) -> None:
-    """Recompute all rows of some users in the four marts that are keyed by user."""
-    with MartBuilder(usage.matching(users)).sharing_plays() as builder:
+def _mark(sessions: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Set ``flag`` on the sessions that agree with a row of ``keys``. Wrapped in a struct, a null key matches too."""
+    key = F.struct(*keys.columns).alias("key")
+    keyed, lookup = sessions.select("*", key), keys.select(key, F.lit(True).alias(flag))
+    return DimensionJoin(keyed, lookup, "key")(keyed, lookup, "left", salt_by=[USER, TITLE, HOURS]).drop("key")
 
-        def patch(mart: str) -> None:
-            _replace(store, mart, without_keys_in(store.read(mart), users).unionByName(builder.build(mart)))
 
-        for_each(store.spark, patch, [mart for mart in MART_NAMES if USER in MARTS[mart].names])
+def _patch_users(store: MartStore, usage: Usage, users: DataFrame) -> None:
+    """Recompute all rows of some users in the four marts that are keyed by user."""
+    with MartBuilder(usage).sharing_plays() as builder:
+        marts = [mart for mart in MART_NAMES if USER in MARTS[mart].names]
+        for_each(store.spark, lambda mart: store.patch(mart, users, builder.build(mart)), marts)
 
 
 def _patch_titles(store: MartStore, usage: Usage, titles: DataFrame) -> None:
     """Recompute some titles, and rescale the popularity of all to the audience in the already patched user mart."""
-    unchanged = without_keys_in(store.read("content_mart"), titles).drop("popularity")
-    measures = unchanged.unionByName(MartBuilder(usage.matching(titles)).title_measures())
     popularity = F.col("unique_users") / store.read("user_mart").count()
-    _replace(store, "content_mart", measures.withColumn("popularity", popularity))
-
-
-def _replace(store: MartStore, mart: str, rows: DataFrame) -> None:
-    """Replace a mart by rows that are partly read from it, and so have to be set down elsewhere first."""
-    with staged(rows, mart) as patched:
-        store.write(mart, patched)
+    store.patch("content_mart", titles, MartBuilder(usage).title_measures(), popularity=popularity)

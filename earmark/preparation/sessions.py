@@ -42,14 +42,19 @@ class SessionFilter:
     def is_active(self) -> bool:
         return any((self.start_date, self.end_date, self.geo_id))
 
-    def apply(self, sessions: DataFrame) -> DataFrame:
-        """The matching sessions, with their dates parsed. A null fails any condition that is set."""
-        kept = with_parsed_dates(sessions)
+    @property
+    def condition(self) -> Column:
+        """Whether a session with a parsed date matches. A null fails any part that is set."""
+        matches = F.col(GEO) == self.geo_id if self.geo_id else F.lit(True)
         if self.start_date:
-            kept = kept.where(F.col(BUSINESS_DATE) >= date_literal(self.start_date))
+            matches &= F.col(BUSINESS_DATE) >= date_literal(self.start_date)
         if self.end_date:
-            kept = kept.where(F.col(BUSINESS_DATE) <= date_literal(self.end_date))
-        return kept.where(F.col(GEO) == self.geo_id) if self.geo_id else kept
+            matches &= F.col(BUSINESS_DATE) <= date_literal(self.end_date)
+        return matches
+
+    def apply(self, sessions: DataFrame) -> DataFrame:
+        """The matching sessions, with their dates parsed."""
+        return with_parsed_dates(sessions).where(self.condition)
 
 
 ALL_SESSIONS = SessionFilter()

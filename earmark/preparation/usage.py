@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import date_literal
 from earmark.functions.measures import MAX_SESSION_HOURS
 from earmark.operators.frames import labelled_rows, union_all
-from earmark.operators.joins import DimensionJoin, with_keys_in
+from earmark.operators.joins import DimensionJoin
 from earmark.preparation.catalog import COPIES, Catalog
 from earmark.preparation.sessions import clean
-from earmark.schema import BUSINESS_DATE, GENRE, HOURS, SESSION_DATE, TITLE, TITLES, USER
+from earmark.schema import ADULT, BUSINESS_DATE, GENRE, HOURS, KIDS, PLATFORM, SESSION_DATE, TITLE, TITLES, USER
 from earmark.sources.inputs import DataFolder
 
+# The session columns that the marts are made of.
+MART_COLUMNS = (USER, TITLE, BUSINESS_DATE, PLATFORM, HOURS, ADULT, KIDS)
+
 _MEASURES = ("sessions", "total_hours")
+_WEIGHT = "_summed_sessions"
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,32 @@ class Usage:
         """The usage in some of the sessions. The catalog, and so its median, stays whole."""
         return replace(self, sessions=self.sessions.where(condition))
 
-    def matching(self, keys: DataFrame) -> Usage:
-        """The usage in the sessions that agree with some row of ``keys``, where null equals null."""
-        return replace(self, sessions=with_keys_in(self.sessions, keys))
+    def with_sessions(self, sessions: DataFrame) -> Usage:
+        """The usage in other cleaned ``sessions``, such as a stored part of these."""
+        return replace(self, sessions=sessions, join_titles=self.join_titles.for_facts(sessions))
+
+    @contextmanager
+    def summed(self, *columns: str) -> Iterator[Usage]:
+        """The same usage from one cached pass that sums the sessions per user, title, date, platform and ``columns``.
 
-    def skewed_like(self, sessions: DataFrame) -> Usage:
-        """The same usage, taking its hot titles from other ``sessions`` that are cheaper to read."""
-        return replace(self, join_titles=DimensionJoin(sessions, self.catalog.titles, TITLE))
+        It serves the marts and the :meth:`tallies` of those columns. Single sessions can no longer be told apart.
+        """
+        keys = [name for name in self.sessions.columns if name in {USER, TITLE, BUSINESS_DATE, PLATFORM, *columns}]
+        if HOURS in keys:
+            yield self
+            return
+        flags = (F.bool_or(name).alias(name) for name in (ADULT, KIDS) if name not in keys)
+        sums = self.sessions.groupBy(*keys).agg(F.sum(self.weight).alias(_WEIGHT), F.sum(HOURS).alias(HOURS), *flags)
+        try:
+            sums.persist().count()
+            yield self.with_sessions(sums)
+        finally:
+            sums.unpersist()
+
+    @property
+    def weight(self) -> Column:
+        """The number of sessions that a row of ``sessions`` stands for."""
+        return F.col(_WEIGHT) if _WEIGHT in self.sessions.columns else F.lit(1)
 
     def with_column(self, name: str, value: Column) -> Usage:
         """The same usage with one more session column to group by."""
@@ -102,12 +126,13 @@ class Usage:
         columns = list(dict.fromkeys(columns))
         of_title = [name for name in columns if name not in self.sessions.columns]
         of_session = list(dict.fromkeys([TITLE, *(name for name in columns if name not in of_title)]))
-        if self.join_titles.is_broadcast and not {TITLE, GENRE}.intersection(columns):
-            rows = self.sessions.select(*of_session, F.lit(1).alias("sessions"), F.col(HOURS).alias("total_hours"))
+        lookup = self.catalog.copies_by(*of_title)
+        if not {TITLE, GENRE}.intersection(columns) and self.join_titles.broadcasts(lookup):
+            rows = self.sessions.select(*of_session, self.weight.alias("sessions"), F.col(HOURS).alias("total_hours"))
         else:
             grouped = self.sessions.groupBy(*of_session)
-            rows = grouped.agg(F.count("*").alias("sessions"), F.sum(HOURS).alias("total_hours"))
-        joined = self.join_titles(rows, self.catalog.copies_by(*of_title), salt_by=of_session)
+            rows = grouped.agg(F.sum(self.weight).alias("sessions"), F.sum(HOURS).alias("total_hours"))
+        joined = self.join_titles(rows, lookup, salt_by=of_session)
         return joined.select(*columns, *((F.col(name) * F.col(COPIES)).alias(name) for name in _MEASURES))
 
     def totals(self, *columns: str) -> DataFrame:

@@ -1,36 +1,18 @@
-"""What is wrong with the raw inputs, and what cleaning and the catalog join do about it."""
+"""What is wrong with the raw inputs, in detail: by kind of flaw, by title and by date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.functions.measures import duration_state, has_usable_duration, has_valid_hours, hours_state, percent, total
+from earmark.functions.measures import duration_state, has_valid_hours, hours_state, total
 from earmark.operators.frames import union_all
 from earmark.operators.joins import splittable_join
 from earmark.preparation.catalog import COPIES, Catalog
-from earmark.preparation.sessions import SessionFilter, with_parsed_dates
+from earmark.preparation.sessions import with_parsed_dates
 from earmark.preparation.usage import Usage
-from earmark.quality.profiles import count_violations, describe_table, null_tests, repeated_keys
-from earmark.schema import (
-    APP_VERSION,
-    BUSINESS_DATE,
-    DURATION,
-    HOURS,
-    LONG_HOURS,
-    SESSION_DATE,
-    SESSION_ID,
-    TITLE,
-    USER,
-)
-
-
-def input_shapes(sessions: DataFrame, titles: DataFrame, session_filter: SessionFilter) -> DataFrame:
-    """The size and schema of both inputs and, if a filter is set, of the sessions that it keeps."""
-    tables = {"sessions": sessions, "titles": titles}
-    if session_filter.is_active:
-        tables["sessions_filtered"] = session_filter.apply(sessions)
-    return union_all(describe_table(table, name) for name, table in tables.items())
+from earmark.quality.profiles import repeated_keys
+from earmark.schema import APP_VERSION, BUSINESS_DATE, HOURS, LONG_HOURS, SESSION_DATE, SESSION_ID, TITLE, USER
 
 
 def invalid_hours(sessions: DataFrame) -> DataFrame:
@@ -47,54 +29,6 @@ def duration_kinds(titles: DataFrame) -> DataFrame:
     )
 
 
-def input_findings(sessions: DataFrame, titles: DataFrame) -> DataFrame:
-    """Every check that either input fails, with the number of violations. An unreadable date counts as null."""
-    sessions = with_parsed_dates(sessions)
-    state = duration_state()
-    hour_checks = {("invalid_hours", HOURS): ~has_valid_hours()}
-    duration_checks = {(f"{kind}_duration", DURATION): state == kind for kind in ("nan", "zero", "negative")}
-    findings = []
-    for name, table, key, checks in (
-        ("sessions", sessions, SESSION_ID, hour_checks),
-        ("titles", titles, TITLE, duration_checks),
-    ):
-        null_checks = {("null_values", column): test for column, test in null_tests(table).items()}
-        findings.append(count_violations(table, name, null_checks | checks))
-        findings.append(count_violations(repeated_keys(table, key), name, {("duplicate_keys", key): F.lit(True)}))
-    return union_all(findings)
-
-
-def cleaning_effect(sessions: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row with the sessions that cleaning drops, the versions it fills, the lengths it replaces, and with what."""
-    valid = has_valid_hours()
-    replaced = catalog.titles.select(F.count_if(~has_usable_duration()))
-    return sessions.select(
-        F.count("*").alias("sessions_before"),
-        F.count_if(valid).alias("sessions_after"),
-        F.count_if(~valid).alias("sessions_dropped"),
-        F.count_if(valid & F.col(APP_VERSION).isNull()).alias("versions_filled"),
-    ).withColumns(
-        {"durations_replaced": replaced.scalar(), "median_hours": F.lit(catalog.median_duration).cast("double")}
-    )
-
-
-def join_effect(usage: Usage) -> DataFrame:
-    """One row with the sessions that the catalog join loses and the rows that it adds, which can hide each other.
-
-    Both sides are counted per title first, so the join itself is never carried out.
-    """
-    played = usage.sessions.groupBy(TITLE).agg(F.count("*").alias("sessions"))
-    sessions, copies = F.col("sessions"), F.col(COPIES)
-    counts = played.join(usage.catalog.copies_by(), TITLE, "left").select(
-        total(sessions).alias("rows_before"),
-        total(sessions * copies).alias("rows_after"),
-        total(F.when(copies.isNull(), sessions)).alias("orphan_rows"),
-        total(sessions * (copies - 1)).alias("added_rows"),
-    )
-    lost = F.col("rows_before") - F.col("rows_after")
-    return counts.withColumn("net_lost_percent", percent(lost, F.col("rows_before")))
-
-
 def unlisted_titles(usage: Usage) -> DataFrame:
     """The titles that are played but not in the catalog, with the usage that the marts lose through them."""
     return (

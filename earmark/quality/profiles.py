@@ -14,8 +14,12 @@ from earmark.operators.joins import with_keys_in
 PREVIEW_ROWS = 5
 
 
-def describe_table(table: DataFrame, name: str) -> DataFrame:
-    """One row per column with its position and type, and the table's numbers of columns and rows."""
+def describe_table(table: DataFrame, name: str, row_count: DataFrame | None = None) -> DataFrame:
+    """One row per column with its position and type, and the table's numbers of columns and rows.
+
+    The rows are counted unless ``row_count``, a table of one cell, tells their number.
+    """
+    row_count = table.select(F.count("*")) if row_count is None else row_count
     columns = (
         F.struct(
             F.lit(column).alias("column_name"),
@@ -24,7 +28,7 @@ def describe_table(table: DataFrame, name: str) -> DataFrame:
         )
         for position, (column, data_type) in enumerate(table.dtypes, start=1)
     )
-    return table.select(F.count("*").alias("row_count")).select(
+    return row_count.toDF("row_count").select(
         F.lit(name).alias("table_name"),
         F.inline(F.array(*columns)),
         F.lit(len(table.columns)).alias("column_count"),
@@ -52,13 +56,11 @@ def count_nulls(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def count_violations(table: DataFrame, name: str, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """How many rows meet each test in ``checks``, keyed by check and column, from one pass. Zeros are left out."""
+def list_violations(table: DataFrame, name: str, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row for each aggregate in ``counts``, keyed by check and column, from one pass. Zeros are left out."""
     findings = (
-        F.struct(
-            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.count_if(test).alias("violations")
-        )
-        for (check, column), test in checks.items()
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), count.alias("violations"))
+        for (check, column), count in counts.items()
     )
     return (
         table.select(F.array(*findings).alias("findings"))

@@ -9,17 +9,18 @@ from earmark.defaults import FOCUS
 from earmark.marts.builder import MartBuilder
 from earmark.operators.frames import number_lines, union_all
 from earmark.preparation.catalog import Catalog
-from earmark.preparation.sessions import SessionFilter, with_parsed_dates
+from earmark.preparation.sessions import ALL_SESSIONS, SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
 from earmark.quality import audits, profiles
+from earmark.quality.run_audit import RunAudit
 from earmark.schema import MART_NAMES, SESSION_ID, TITLE
 from earmark.sources.inputs import DataFolder
+from earmark.sources.scratch import stage
 
 
 def table_profile(spark: SparkSession, data_dir: str, session_filter: SessionFilter = FOCUS) -> DataFrame:
     """The size and schema of both inputs, and of the sessions again after a filter."""
-    folder = DataFolder(spark, data_dir)
-    return audits.input_shapes(folder.sessions(), folder.titles(), session_filter)
+    return _run_audit(spark, data_dir, session_filter).input_shapes()
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +49,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All input checks in one report: nulls, invalid hours, bad lengths and repeated keys."""
-    folder = DataFolder(spark, data_dir)
-    return audits.input_findings(folder.sessions(), folder.titles())
+    return _run_audit(spark, data_dir).input_findings()
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changes in both inputs."""
-    folder = DataFolder(spark, data_dir)
-    return audits.cleaning_effect(folder.sessions(), Catalog(folder.titles()))
+    return _run_audit(spark, data_dir).cleaning_effect()
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that the catalog join loses and, separately, the rows that it adds."""
-    return audits.join_effect(Usage.read(spark, data_dir))
+    return _run_audit(spark, data_dir).join_effect()
 
 
 def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +79,18 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = profiles.PREVI
     tables = {"sessions": folder.sessions(), "titles": folder.titles()}
     usage = Usage.of(tables["sessions"], tables["titles"])
     tables["joined_rows"] = usage.joined_rows()
-    tables |= {mart: MartBuilder(usage).build(mart) for mart in MART_NAMES}
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
-    return union_all(
-        number_lines(profiles.first_rows(table, count).select(as_json)).select(
-            F.lit(name).alias("table_name"), "line_number", "row_json"
+    with MartBuilder(usage).sharing_plays() as builder:
+        tables |= {mart: builder.build(mart) for mart in MART_NAMES}
+        previews = union_all(
+            number_lines(profiles.first_rows(table, count).select(as_json)).select(
+                F.lit(name).alias("table_name"), "line_number", "row_json"
+            )
+            for name, table in tables.items()
         )
-        for name, table in tables.items()
-    )
+        return stage(previews, "previews")
+
+
+def _run_audit(spark: SparkSession, data_dir: str, session_filter: SessionFilter = ALL_SESSIONS) -> RunAudit:
+    folder = DataFolder(spark, data_dir)
+    return RunAudit.of(folder.sessions(), Catalog(folder.titles()), session_filter)

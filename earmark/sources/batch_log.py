@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,9 @@ class BatchLog:
     def write(self, rows: DataFrame, batch: int) -> None:
         write_folder(rows.select(*self.schema.names), self._folder(batch))
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        batches = complete_numbers(self.spark, self.root, _PREFIX)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all complete batches, or of those ``before`` a number."""
+        batches = [batch for batch in complete_numbers(self.spark, self.root, _PREFIX) if batch < before]
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +47,41 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def write_folder(rows: DataFrame, folder: str) -> DataFrame:
+def write_folder(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Make ``rows`` the content of one Parquet folder, marked as complete at the end, and return them as stored."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="overwrite")
+    writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def replace_files(rows: DataFrame, folder: str, names: Collection[str]) -> None:
+    """Put ``rows``, which may be read from them, in place of the named files of a complete Parquet folder.
+
+    The rows are written beside the files first, so a failure until then changes nothing. During the few renames that
+    follow, the folder is marked as incomplete. The replaced files and markers stay in a subfolder that readers
+    ignore, until the folder is next written as a whole.
+    """
+    spark, work = rows.sparkSession, child(folder, f"_replaced-{uuid.uuid4().hex}")
+    incoming = child(work, "incoming")
+    write_folder(rows, incoming)
+    markers = [name for name in _file_names(spark, folder) if name.startswith("_")]
+    _move(spark, [*markers, *names], folder, work)
+    _move(spark, sorted(_file_names(spark, incoming), key=lambda name: name == _SUCCESS_MARKER), incoming, folder)
+
+
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    file_system, hadoop_path = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path) if status.isFile()]
+
+
+def _move(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
+    file_system, _ = locate(spark, source)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        if not file_system.rename(as_path(child(source, name)), as_path(child(target, name))):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last :func:`write_folder` to ``folder`` ran to its end."""
     return exists(spark, child(folder, _SUCCESS_MARKER))

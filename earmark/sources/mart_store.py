@@ -6,13 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import total
 from earmark.operators.frames import union_all
+from earmark.operators.joins import with_keys_in, without_keys_in
 from earmark.schema import MART_NAMES, MARTS, require_columns
-from earmark.sources.folders import child, exists, is_complete, touch, write_folder
+from earmark.sources.folders import child, exists, is_complete, replace_files, touch, write_folder
+
+_LISTED_KEYS = 1_000
 
 
 def hours_column(mart: str) -> str:
@@ -51,6 +54,17 @@ class MartStore:
             touch(self.spark, self._run_marker(mart, run_id))
         return stored
 
+    def patch(self, mart: str, keys: DataFrame, rows: DataFrame, **everywhere: Column) -> None:
+        """Put ``rows`` in place of those that the one column of ``keys`` lists, rewriting only the files that hold any.
+
+        Columns to be computed anew ``everywhere`` make that all files.
+        """
+        stored, folder = self.read(mart), self.path(mart)
+        names = [file.rpartition("/")[2] for file in stored.inputFiles()] if everywhere else _files_with(stored, keys)
+        outdated = self.spark.read.schema(stored.schema).parquet(*(child(folder, name) for name in names))
+        patched = union_all([without_keys_in(outdated, keys), rows], fill_missing=True).withColumns(everywhere)
+        replace_files(require_columns(patched, MARTS[mart], mart), folder, names)
+
     def is_from_run(self, mart: str, run_id: str) -> bool:
         """Whether the given run was the last to write a mart, and finished doing so."""
         return exists(self.spark, self._run_marker(mart, run_id))
@@ -69,3 +83,15 @@ class MartStore:
 
     def _run_marker(self, mart: str, run_id: str) -> str:
         return child(self.path(mart), f"_RUN_{quote(run_id, safe='')}")
+
+
+def _files_with(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The names of the files that hold any of ``keys``. A short list goes to Parquet, which then skips the others."""
+    [key] = keys.columns
+    rows, listed = stored.select(key, "_metadata.file_name"), [value for (value,) in keys.take(_LISTED_KEYS + 1)]
+    if len(listed) > _LISTED_KEYS:
+        holders = with_keys_in(rows, keys)
+    else:
+        known = F.col(key).isin([value for value in listed if value is not None])
+        holders = rows.where(known | F.col(key).isNull() if None in listed else known)
+    return [name for (name,) in holders.select("file_name").distinct().collect()]

@@ -33,6 +33,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return child(checkpoint_folder(spark), f"earmark-{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, root: str | None, label: str) -> str:
+    """The ``root`` of a job that has to store its result, or a :func:`fresh_path` if it was given none at all."""
+    if root == "":
+        raise ValueError("this job stores its result, so its output root must not be empty")
+    return fresh_path(spark, label) if root is None else root
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table that lasts until the application ends."""
     spark = rows.sparkSession

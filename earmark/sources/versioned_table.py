@@ -11,6 +11,9 @@ mentions it::
 
 A folder counts only when it is complete, and writing a version twice gives the same table, so a job that dies at
 any point can simply run again. Folders older than the last snapshot are left for the storage's own expiry rules.
+
+A *clustered* table keeps each folder sorted by a hash bucket of some key columns. A reader that is after a few keys
+names their buckets, and Parquet's statistics and dictionaries let it skip the pages and row groups of all others.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,15 +36,24 @@ _VERSION = "table_version"
 _SNAPSHOT_AT_SHARE = 0.25
 _FEWEST_VERSIONS, _MOST_VERSIONS = 4, 500
 
+_BUCKET, _BUCKETS = "table_bucket", 2**16
+# With more buckets than these to read, hardly a row group could be skipped.
+_MOST_NAMED_BUCKETS = _BUCKETS // 16
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table under ``root`` with the columns of ``schema``. One job at a time may write to it."""
+    """The table under ``root`` with the columns of ``schema``. One job at a time may write to it.
+
+    ``cluster_by`` names some of the ``keys``, or none for a table that is only read whole.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     keys: Sequence[str]
+    cluster_by: Sequence[str] = ()
 
     def version(self) -> int:
         """The number of the last complete set of changes, 0 if there is none."""
@@ -64,16 +76,23 @@ class VersionedTable:
         if self._snapshot_is_due(version):
             self._write(self.entries(version), _SNAPSHOT, version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
-        return self.entries(version).where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
+    def near(self, wanted: DataFrame) -> Column | None:
+        """The part of a clustered table that holds the keys in ``wanted``, among others; ``None`` for all of it."""
+        if not self.cluster_by:
+            return None
+        buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().take(_MOST_NAMED_BUCKETS + 1)]
+        return F.expr(f"{_BUCKET} IN ({', '.join(buckets) or -1})") if len(buckets) <= _MOST_NAMED_BUCKETS else None
 
-    def entries(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, part: Column | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest; with a ``part`` from :meth:`near`, only those in it."""
+        return self.entries(version, part).where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
+
+    def entries(self, version: int | None = None, part: Column | None = None) -> DataFrame:
         """The rows as of ``version`` together with the markers of removed keys, told apart by ``is_removed``."""
         snapshot, changes = self._folders(version)
-        rows = self._scan(snapshot + changes)
+        rows = self._scan(snapshot + changes, part)
         if len(snapshot + changes) > 1:
-            newest = self._scan(changes).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest_version"))
+            newest = self._scan(changes, part).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest_version"))
             superseded = same_keys("stored", "newest", self.keys) & (F.col(_VERSION) < F.col("newest_version"))
             rows = rows.alias("stored").join(newest.alias("newest"), superseded, "left_anti")
         return rows.select(*self.schema.names, IS_REMOVED)
@@ -106,12 +125,23 @@ class VersionedTable:
     def _folder(self, kind: str, version: int) -> str:
         return child(self.root, f"{kind}{version}")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored = concat_schemas(self.schema, StructType().add(IS_REMOVED, "boolean").add(_VERSION, "long"))
-        return self.spark.read.schema(stored).parquet(*folders)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.cluster_by), F.lit(_BUCKETS))
+
+    def _scan(self, folders: Sequence[str], part: Column | None = None) -> DataFrame:
+        marks = StructType().add(IS_REMOVED, "boolean").add(_VERSION, "long").add(_BUCKET, "integer")
+        rows = self.spark.read.schema(concat_schemas(self.schema, marks)).parquet(*folders)
+        return (rows if part is None else rows.where(part)).drop(_BUCKET)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         present = set(rows.columns)
         absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
         stamped = rows.withColumns({**absent, _VERSION: F.lit(version).cast("long")})
-        write_folder(stamped.select(*self.schema.names, IS_REMOVED, _VERSION), self._folder(kind, version))
+        stamped = stamped.select(*self.schema.names, IS_REMOVED, _VERSION)
+        if self.cluster_by:
+            stamped = stamped.withColumn(_BUCKET, self._bucket())
+            if kind == _SNAPSHOT:
+                # The hash spreads a bucket that one key fills over several files.
+                stamped = stamped.repartitionByRange(_BUCKET, F.hash(*self.schema.names))
+            stamped = stamped.sortWithinPartitions(_BUCKET)
+        write_folder(stamped, self._folder(kind, version), **(_SMALL_PAGES if self.cluster_by else {}))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from earmark.functions.dates import business_day, parse_date, utc_hour
 from earmark.functions.measures import has_valid_hours
 from earmark.operators.frames import union_all
+from earmark.operators.joins import fits_broadcast
 from earmark.operators.ranking import top_per_group
 from earmark.preparation.catalog import Catalog
 from earmark.schema import BUSINESS_DATE, DELIVERY_ID, SENT_AT, TITLE, USER
@@ -17,10 +18,15 @@ from earmark.sources.scratch import staged
 from earmark.sources.versioned_table import VersionedTable
 from earmark.streaming.job import StreamJob
 
+_CHART_ENTRY = ["window_start", TITLE]
+
 
 class TopTitles(StreamJob):
     """Charts the listed titles with the most known users in sliding windows of the time of sending.
 
+    Spark's state remembers who played what in each window. It is kept by an aggregation, which reduces a busy
+    account's repeats within each task, where ``dropDuplicates`` would shuffle them all to one.
+
     Each message stands alone, so a title's count never falls. The new chart of a window is therefore found among
     its old chart and the titles whose counts rose, and a batch never ranks all titles again.
     """
@@ -40,24 +46,36 @@ class TopTitles(StreamJob):
         self._catalog, self._length, self._slide, self._limit = catalog, length, slide, limit
         schema = StructType.fromDDL(f"window_start timestamp, title_rank int, {TITLE} string, users long")
         self._chart = VersionedTable(spark, child(root, "chart"), schema, ["window_start", "title_rank"])
+        counts = StructType([field for field in schema if field.name != "title_rank"])
+        self._counts = VersionedTable(spark, child(root, "counts"), counts, _CHART_ENTRY, cluster_by=["window_start"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        plays = feed.where(F.col(USER).isNotNull() & F.col(TITLE).isNotNull() & has_valid_hours())
+        listed = self._catalog.copies_by()
+        if fits_broadcast(listed):
+            # This only spares the state some rows, so it is not worth a shuffle.
+            plays = plays.join(F.broadcast(listed), TITLE, "left_semi")
+        window_start = F.window(SENT_AT, self._length, self._slide)["start"].alias("window_start")
+        # The clock stands still within a batch, so a listener is new if all of their messages bear the same time.
         return (
-            feed.where(F.col(USER).isNotNull() & F.col(TITLE).isNotNull() & has_valid_hours())
-            .select(F.window(SENT_AT, self._length, self._slide)["start"].alias("window_start"), TITLE, USER)
-            .dropDuplicates()
-            .groupBy("window_start", TITLE)
-            .agg(F.count("*").alias("users"))
+            plays.select(window_start, TITLE, USER, F.current_timestamp().alias("seen_at"))
+            .groupBy(*_CHART_ENTRY, USER)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        with staged(batch, "counts", self.spark) as counts:
-            risen = counts.join(self._catalog.copies_by(), TITLE, "left_semi")
-            charted = self._chart.read(version - 1).join(counts.select("window_start").distinct(), "window_start")
-            contenders = risen.unionByName(charted.drop("title_rank")).groupBy("window_start", TITLE)
-            current = contenders.agg(F.max("users").alias("users"))
-            chart = top_per_group(current, ["window_start"], [F.desc("users"), TITLE], self._limit, "title_rank")
-            self._chart.write_changes(chart, version)
+        newcomers = batch.where("is_new").groupBy(*_CHART_ENTRY).agg(F.count("*").alias("users"))
+        with staged(newcomers, "newcomers", self.spark) as gains:
+            listed = gains.join(self._catalog.copies_by(), TITLE, "left_semi")
+            earlier = self._counts.read(version - 1, self._counts.near(gains)).join(gains, _CHART_ENTRY, "left_semi")
+            totals = listed.unionByName(earlier).groupBy(*_CHART_ENTRY).agg(F.sum("users").alias("users"))
+            self._counts.write_changes(totals, version)
+        risen = self._counts.changes(version).select(*_CHART_ENTRY, "users")
+        charted = self._chart.read(version - 1).join(risen.select("window_start").distinct(), "window_start")
+        contenders = risen.unionByName(charted.drop("title_rank")).groupBy(*_CHART_ENTRY)
+        current = contenders.agg(F.max("users").alias("users"))
+        chart = top_per_group(current, ["window_start"], [F.desc("users"), TITLE], self._limit, "title_rank")
+        self._chart.write_changes(chart, version)
 
     def read(self) -> DataFrame:
         return self._chart.read()

@@ -12,7 +12,7 @@ from earmark.preparation.catalog import Catalog
 from earmark.schema import APP_VERSION, DELIVERY_ID, SESSION_DATE, SESSION_ID, TITLE, USER
 from earmark.sources.folders import child
 from earmark.sources.inputs import DataFolder
-from earmark.sources.scratch import fresh_path
+from earmark.sources.scratch import output_folder
 from earmark.streaming.monitors import QualityMonitor, TopTitles
 from earmark.streaming.sessions import LatestSessions, SessionIngest
 from earmark.streaming.tables import LiveCatalog, LiveMart
@@ -69,4 +69,4 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_root: str
 
 
 def _job_root(spark: SparkSession, output_root: str | None, job: str) -> str:
-    return child(output_root or fresh_path(spark, "streams"), job)
+    return child(output_folder(spark, output_root, "streams"), job)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earmark.marts.builder import MartBuilder
 from earmark.operators.changes import SESSION_RULES, TITLE_RULES
 from earmark.operators.frames import union_all
+from earmark.operators.joins import with_keys_in
 from earmark.operators.ranking import top_per_group
 from earmark.plans.merge import FedTable
 from earmark.preparation.catalog import Catalog
-from earmark.preparation.sessions import with_parsed_dates
-from earmark.preparation.usage import Usage
-from earmark.schema import BUSINESS_DATE, IS_REMOVED, MARTS, SESSION_DATE, TITLE, USER
+from earmark.preparation.sessions import clean
+from earmark.preparation.usage import MART_COLUMNS, Usage
+from earmark.schema import BUSINESS_DATE, IS_REMOVED, MARTS, SESSION_DATE, SESSION_ID, SESSIONS, TITLE, USER
 from earmark.sources.folders import child
 from earmark.sources.scratch import staged
 from earmark.sources.versioned_table import VersionedTable
@@ -25,6 +27,9 @@ _GROUP_COLUMNS = {
     "daily_user_mart": {USER: USER, SESSION_DATE: BUSINESS_DATE},
 }
 
+_UNDATED = [SESSIONS[name] for name in (SESSION_ID, *MART_COLUMNS) if name != BUSINESS_DATE]
+_GROUPED_SESSIONS = StructType(_UNDATED).add(BUSINESS_DATE, "date")
+
 
 class LiveCatalog(StreamJob):
     """Applies title changes to a stored catalog. A change that arrives after a newer one has no effect."""
@@ -48,35 +53,47 @@ class LiveCatalog(StreamJob):
 class LiveMart(StreamJob):
     """Keeps the user-content mart or the daily mart equal to that of the current version of every session.
 
-    Each batch is merged into a stored session table. The groups that lost or gained a session are then computed
-    again from that table, since latest dates and distinct counts cannot be taken back by subtraction. Only those
-    groups are written, and a group without sessions is removed.
+    The sessions are stored twice: clustered by id, to find what a message replaces, and clustered by the mart's
+    groups. The groups that lost or gained a session are computed again from the second table, since latest dates and
+    distinct counts cannot be taken back by subtraction. A small batch thus reads only its own buckets of both tables.
+    Only its groups are written, and a group without sessions is removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: Catalog, mart: str) -> None:
         if mart not in _GROUP_COLUMNS:
             raise ValueError(f"a stream can maintain {' or '.join(_GROUP_COLUMNS)}, not {mart}")
         super().__init__(spark, root)
-        self._catalog, self._name, self._groups = catalog, mart, _GROUP_COLUMNS[mart]
+        self._name, self._groups = mart, _GROUP_COLUMNS[mart]
         self._sessions = FedTable(spark, child(root, "sessions"), SESSION_RULES)
+        group = list(self._groups.values())
+        self._grouped = VersionedTable(spark, child(root, "grouped"), _GROUPED_SESSIONS, [*group, SESSION_ID], group)
         self._mart = VersionedTable(spark, child(root, mart), MARTS[mart], list(self._groups))
+        self._usage = Usage.of(self._sessions.read(), catalog)
 
     def start_with(self, sessions: DataFrame) -> None:
         """Store exported sessions and their mart as the starting point, unless an earlier run did."""
         self._sessions.start_with(sessions)
-        self._mart.start_with(MartBuilder(Usage.of(sessions, self._catalog)).build(self._name))
+        self._grouped.start_with(clean(sessions))
+        self._mart.start_with(self._mart_of(clean(sessions)))
 
     def store(self, batch: DataFrame, version: int) -> None:
         with staged(batch, "messages", self.spark) as messages:
             revision = self._sessions.merge(messages, version)
-        touched = with_parsed_dates(revision.touched()).select(*self._groups.values()).distinct()
-        with staged(touched, "groups") as groups:
-            usage = Usage.of(revision.after(), self._catalog).matching(groups).skewed_like(revision.winners)
-            rows = MartBuilder(usage).build(self._name).withColumn(IS_REMOVED, F.lit(False))
-            removals = groups.toDF(*self._groups).withColumn(IS_REMOVED, F.lit(True))
-            # Every touched group is up for removal, which its new row, if it has one, overrules.
-            candidates = union_all([rows, removals], fill_missing=True)
-            self._mart.write_changes(top_per_group(candidates, list(self._groups), [IS_REMOVED], 1, "rank"), version)
+        _replace(self._grouped, clean(revision.old_rows()), clean(revision.new_rows()), version)
+        groups = self._grouped.changes(version).select(*self._groups.values()).distinct()
+        nearby = self._grouped.read(version, self._grouped.near(groups))
+        with staged(with_keys_in(nearby, groups), "sessions") as sessions:
+            _replace(self._mart, groups.toDF(*self._groups), self._mart_of(sessions), version)
 
     def read(self) -> DataFrame:
         return self._mart.read()
+
+    def _mart_of(self, cleaned_sessions: DataFrame) -> DataFrame:
+        return MartBuilder(self._usage.with_sessions(cleaned_sessions)).build(self._name)
+
+
+def _replace(table: VersionedTable, old: DataFrame, new: DataFrame, version: int) -> None:
+    """Put every key of ``old`` up for removal, which its ``new`` row, if it has one, overrules."""
+    removals = old.select(*table.keys, F.lit(True).alias(IS_REMOVED))
+    candidates = union_all([new.withColumn(IS_REMOVED, F.lit(False)), removals], fill_missing=True)
+    table.write_changes(top_per_group(candidates, table.keys, [IS_REMOVED], 1, "rank"), version)

@@ -37,9 +37,11 @@ def test_feeds_may_come_in_pieces_in_any_order_and_twice(spark, tmp_path, rules,
         revision = stored.merge(frame(spark, feed, rows[feed][piece::5]))
     assert_same_rows(stored.read(), expected)
     assert_same_rows(revision.after(), expected)
-    assert stored.rejected().count() == sum(row[rules.key] is None for row in rows[feed]) > 0
-    stored.merge(frame(spark, feed, rows[feed][::2]))
+    keyless = sorted({(row[rules.order[-1]],) for row in rows[feed] if row[rules.key] is None})
+    assert rows_of(stored.rejected(), rules.order[-1]) == keyless != []
+    stored.merge(frame(spark, feed, rows[feed]))
     assert_same_rows(stored.read(), expected)
+    assert rows_of(stored.rejected(), rules.order[-1]) == keyless
     assert starting_files.items() <= data_files(tmp_path / "table").items()
 
 
@@ -99,15 +101,15 @@ class TestRefreshAll:
             assert_same_rows(rows, run_sql(afresh, folder.root))
 
     def test_a_patch_that_is_stopped_and_run_again_equals_a_rebuild(self, store, folder, monkeypatch, caplog):
-        write = MartStore.write
+        patch = MartStore.patch
 
-        def write_all_but_the_user_mart(self, mart, rows):
+        def patch_all_but_the_user_mart(self, mart, keys, rows):
             if mart == "user_mart":
                 raise ConnectionError
-            return write(self, mart, rows)
+            return patch(self, mart, keys, rows)
 
         with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-            patched.setattr(MartStore, "write", write_all_but_the_user_mart)
+            patched.setattr(MartStore, "patch", patch_all_but_the_user_mart)
             self.refresh(store, folder)
         caplog.clear()
         with caplog.at_level(logging.INFO, "earmark"):

@@ -43,11 +43,18 @@ def test_salting_spreads_hot_keys_evenly(no_broadcast, configure, facts, dimensi
 
 
 def test_only_a_dimension_within_the_limit_is_broadcast(configure, facts, dimension):
-    assert DimensionJoin(facts, dimension, "key").is_broadcast
+    assert DimensionJoin(facts, dimension, "key").broadcasts(dimension)
     configure({"spark.sql.autoBroadcastJoinThreshold": "1kb"})
     assert "Broadcast" not in final_plan(dimension_join(facts, dimension))
 
 
+def test_rows_that_are_one_per_key_need_no_search_for_hot_keys(no_broadcast, facts, dimension):
+    unreadable = facts.where(F.raise_error("the facts were scanned").isNull())
+    totals = facts.groupBy("key").count()
+    joined = DimensionJoin(unreadable, dimension, "key")(totals, dimension, salt_by=["key"])
+    assert_same_rows(joined, totals.join(dimension, "key"))
+
+
 def test_a_skewed_join_between_aggregations_is_split(no_broadcast, configure, facts):
     configure(
         {

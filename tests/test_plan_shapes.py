@@ -12,6 +12,7 @@ from earmark.registry import all_queries
 from earmark.schema import MART_NAMES
 from earmark.sources.inputs import DataFolder
 from tests.comparison import initial_plan
+from tests.samples import session, title, write_folder
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Expand")
 
@@ -40,6 +41,14 @@ def test_marts_need_no_broadcast_and_no_row_multiplying_operator(spark, small_di
         assert "LessThanOrEqual(hours,24.0)" in scan and "app_version" not in scan and "usage_geo_id" not in scan
 
 
+@pytest.mark.parametrize("name", ["explode_genres", "enrich_sessions"])
+def test_a_small_catalog_file_that_expands_hugely_is_not_broadcast(spark, tmp_path, name):
+    genres = ", ".join(f"'genre {number}'" for number in range(72))
+    data_dir = write_folder(tmp_path, [session()], [title(genres=genres)] * 20_000)
+    assert (tmp_path / "titles.parquet").stat().st_size < 100_000
+    assert "Broadcast" not in initial_plan(all_queries()[name](spark, data_dir))
+
+
 def test_shared_plays_give_progress_without_a_shuffle_and_are_released(spark, small_dir):
     with MartBuilder(Usage.read(spark, small_dir)).sharing_plays() as builder:
         above_the_cache, _ = initial_plan(builder.user_content_mart()).split("InMemoryTableScan")

@@ -66,6 +66,9 @@ def test_a_stored_mart_with_other_columns_is_rejected(spark, tmp_path):
 def test_nothing_is_written_without_a_root_or_a_selection(spark, tiny_dir, tmp_path):
     paths = f"{tiny_dir}/sessions.parquet", f"{tiny_dir}/titles.parquet"
     assert publish(spark, *paths, "").marts == publish(spark, *paths, str(tmp_path), marts=[]).marts == {}
+    assert publish_folder(spark, tiny_dir, "", marts=["content_mart"]).marts == {}
+    with pytest.raises(ValueError, match="must not be empty"):
+        queries.write_marts(spark, tiny_dir, "")
     assert not any(tmp_path.iterdir())
 
 
@@ -101,6 +104,13 @@ def test_a_mart_that_another_run_replaced_is_not_kept(spark, tiny_dir, tmp_path)
     assert rows_of(run(run_id="first")["daily_user_mart"]) == TINY_MARTS["daily_user_mart"]
 
 
+def test_a_run_id_that_is_used_again_with_other_options_keeps_nothing(spark, tiny_dir, tmp_path):
+    options = {"marts": ["daily_user_mart"], "run_id": "nightly"}
+    publish_folder(spark, tiny_dir, str(tmp_path), session_filter=FIRST_DAYS, **options)
+    marts = publish_folder(spark, tiny_dir, str(tmp_path), **options).marts
+    assert rows_of(marts["daily_user_mart"]) == TINY_MARTS["daily_user_mart"]
+
+
 def test_bad_catalogs_stop_the_run_before_it_touches_a_mart(spark, stale_root, tmp_path):
     files = data_files(stale_root)
     doubled = write_folder(tmp_path / "doubled", TINY_SESSIONS, [*TINY_TITLES, title("A")])

@@ -13,6 +13,7 @@ from earmark.streaming.monitors import QualityMonitor, TopTitles
 from earmark.streaming.sessions import LatestSessions, SessionIngest
 from earmark.streaming.tables import LiveCatalog, LiveMart
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.metering import metered
 from tests.samples import SCHEMAS, as_arrow, frame, message, messy_tables, session, title, write_folder
 
 
@@ -99,6 +100,16 @@ def test_a_running_mart_shows_a_completion_and_takes_it_back(spark, tmp_path):
         query.stop()
 
 
+def test_the_chart_reduces_a_busy_accounts_repeats_before_the_shuffle(spark, tmp_path):
+    job = TopTitles(spark, str(tmp_path / "job"), Catalog(frame(spark, "titles", [title()])))
+    inbox = Inbox(spark, tmp_path / "inbox", "session_feed")
+    inbox.deliver([message(id, 0, session(id, title="A" if id % 2 else f"unlisted {id}")) for id in range(10_000)])
+    with metered(spark) as work:
+        chart = job.catch_up(inbox.stream())
+    assert rows_of(chart, "main_content_id", "users") == [("A", 1)] * 4
+    assert work.rows_shuffled < 100
+
+
 def test_rejected_messages_go_to_the_quarantine_and_the_session_keeps_its_settings(spark, tmp_path):
     job = SessionIngest(spark, str(tmp_path / "job"), Catalog(frame(spark, "titles", [title(), title()])))
     inbox = Inbox(spark, tmp_path / "inbox", "session_feed")
