@@ -26,7 +26,7 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
         return bind(rests, lambda pair: bind(_without_common_tail(pair), lambda chars: _banded(chars, edits)))
 
     lengths_allow = F.abs(F.length(one) - F.length(other)) <= edits
-    return F.when(lengths_allow, bind(_common_length(one, other, F.left), compare_middles)).otherwise(False)
+    return F.when(lengths_allow, bind(common_length(one, other, F.left), compare_middles)).otherwise(False)
 
 
 def bigram_sketch(text: Column) -> Column:
@@ -44,11 +44,7 @@ def sketches_allow(one: Column, other: Column, edits: int) -> Column:
     return F.coalesce(F.bit_count(one.bitwiseXOR(other)) <= 4 * edits, F.lit(True))
 
 
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-def _common_length(one: Column, other: Column, end: Callable[[Column, Column], Column]) -> Column:
+def common_length(one: Column, other: Column, end: Callable[[Column, Column], Column]) -> Column:
     """The number of characters that two texts share at one ``end``, by bisection."""
 
     def bisect(most: Column) -> Column:
@@ -61,13 +57,17 @@ def _common_length(one: Column, other: Column, end: Callable[[Column, Column], C
     return bind(F.least(F.length(one), F.length(other)), bisect)
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def _without_common_tail(pair: Column) -> Column:
     """Both texts as arrays of characters. They open with the same blank, so that neither array is empty."""
 
     def characters(tail: Column) -> Column:
         return F.transform(pair, lambda text: F.split(F.concat(F.lit(" "), F.left(text, F.length(text) - tail)), ""))
 
-    return bind(_common_length(pair[0], pair[1], F.right), characters)
+    return bind(common_length(pair[0], pair[1], F.right), characters)
 
 
 def _banded(chars: Column, edits: int) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm.corpus import DOC_ID, TEXT, TEXT_HASH, identified_texts
-from earmark.llm.edit_distance import bigram_sketch, sketches_allow, within_edits
+from earmark.llm.edit_distance import bigram_sketch, common_length, sketches_allow, within_edits
 from earmark.llm.relational import broadcast_if_short, salted_join, store
 from earmark.operators.frames import union_all
 
-# A larger bucket is searched in tiles of about this many lines on each side, by different tasks.
+# A larger bucket is cut anew if that helps, or else searched in tiles of about this many lines on each side.
 LINES_PER_TILE = 4_096
 
 # From this size of a bucket on, sketching its lines costs less than verifying their pairs.
@@ -45,11 +45,50 @@ def remove_repeated_lines(
     distinct = occurrences.where(~F.col("line").rlike(_BLANK)).groupBy("line").agg(F.min(place).alias("first"))
     lines = store(distinct.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")}), "lines")
 
-    members = store(_bucket_members(lines.where(F.col("length") >= min_length), max_edits), "members")
+    members = _buckets(lines.where(F.col("length") >= min_length), max_edits, lines_per_tile)
     similar = store(_with_earlier_match(members, lines, max_edits, lines_per_tile), "similar-lines")
     return _reassemble(texts, lines, similar)
 
 
+def _buckets(lines: DataFrame, max_edits: int, most_lines: int) -> DataFrame:
+    """The :func:`_bucket_members` with their bucket's ``size``.
+
+    Lines from one template crowd the buckets of its fixed parts. What all lines of a bucket share at their ends adds
+    nothing to any distance, so if that is most of them, the rest is cut into segments anew.
+    """
+    pieces, settled = lines.select("id", F.lit(0).alias("parent"), "line", "length"), []
+    while True:
+        members = store(_bucket_members(pieces, max_edits), "members")
+        sizes = store(members.groupBy("key").agg(F.count("*").alias("size")), "bucket-sizes")
+        members = store(salted_join(members, sizes, ["key"], "size", ["id"]), "sized-members")
+        crowded = members.where(F.col("size") > most_lines)
+        if crowded.isEmpty():
+            return union_all([*settled, members])
+        probed = F.array(*(key for key, _ in _segment_keys(max_edits)))
+        crowds = pieces.join(crowded, "id").where(F.array_contains(probed, F.col("key"))).select("key", "id", "line")
+        templates = store(_common_ends(crowds, max_edits), "templates")
+        settled.append(members.join(broadcast_if_short(templates), "key", "left_anti"))
+        middle = F.substring("line", F.col("head") + 1, F.length("line") - F.col("common"))
+        recut = salted_join(crowds, templates, ["key"], "size", ["id"])
+        pieces = store(recut.select("id", F.col("key").alias("parent"), middle.alias("line")), "middles")
+        pieces = pieces.withColumn("length", F.length("line"))
+
+
+def _common_ends(crowds: DataFrame, max_edits: int) -> DataFrame:
+    """The buckets whose lines have half their characters in ``common`` at their ends, ``head`` of them at the start."""
+    extremes = crowds.groupBy("key").agg(
+        F.count("*").alias("size"),
+        F.min(F.length("line")).alias("shortest"),
+        F.array(F.min("line"), F.max("line")).alias("forwards"),
+        F.array(F.min(F.reverse("line")), F.max(F.reverse("line"))).alias("backwards"),
+    )
+    head, tail = (common_length(F.col(way)[0], F.col(way)[1], F.left) for way in ("forwards", "backwards"))
+    ends = extremes.withColumn("common", F.least(head + tail, F.col("shortest") - max_edits - 1))
+    return ends.where(2 * F.col("common") >= F.col("shortest")).select(
+        "key", "size", "common", F.least(head, F.col("common")).alias("head")
+    )
+
+
 def _segment_keys(max_edits: int) -> list[tuple[Column, bool]]:
     """All keys that a line probes, each with whether it is one of the line's own segments.
 
@@ -63,7 +102,7 @@ def _segment_keys(max_edits: int) -> list[tuple[Column, bool]]:
             following = max_edits - segment
             for shift in range(max(-segment, shortfall - following), min(segment, shortfall + following) + 1):
                 piece = F.substring("line", start + shift + 1, end - start)
-                keys.append((F.xxhash64(length, F.lit(segment), piece), shortfall == shift == 0))
+                keys.append((F.xxhash64("parent", length, F.lit(segment), piece), shortfall == shift == 0))
     return keys
 
 
@@ -81,8 +120,7 @@ def _bucket_members(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_earlier_match(members: DataFrame, lines: DataFrame, max_edits: int, lines_per_tile: int) -> DataFrame:
     """The ``first`` place of each line like an earlier one. The search stops at a match and lists no pairs."""
-    sizes = store(members.groupBy("key").agg(F.count("*").alias("size")), "bucket-sizes")
-    per_line = salted_join(members, sizes, ["key"], "size", ["id"]).groupBy("id").agg(
+    per_line = members.groupBy("id").agg(
         F.collect_list(F.struct("key", "own", F.ceil(F.col("size") / lines_per_tile).alias("tiles"))).alias("buckets"),
         (F.max("size") >= _SKETCH_FROM).alias("crowded"),
     )

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from earmark.llm import line_dedup
 from earmark.llm.edit_distance import bigram_sketch, sketches_allow, within_edits
 from earmark.llm.line_dedup import remove_repeated_lines
 from tests.comparison import rows_of
@@ -64,6 +65,18 @@ def test_lines_match_brute_force(spark, no_broadcast, edits, lines_per_tile):
     assert rows_of(found) == brute_force(texts, edits, 10)
 
 
+def test_lines_from_one_template_are_cut_anew_instead_of_being_compared(spark, monkeypatch):
+    generator = random.Random(1)
+    names = ["".join(generator.choices("abcdefgh", k=12)) for _ in range(150)]
+    names += [mutated(name, generator.randint(1, 3), generator) for name in names]
+    texts = [f"This page was last edited and approved by {name}, who is one of our volunteers." for name in names]
+    searched, search = [], line_dedup._with_earlier_match
+    monkeypatch.setattr(line_dedup, "_with_earlier_match", lambda *given: searched.append(given[0]) or search(*given))
+    found = remove_repeated_lines(table(spark, enumerate(texts)), lines_per_tile=10)
+    assert rows_of(found) == brute_force(texts, 2, 20)
+    assert searched[0].where("size > 10").isEmpty()
+
+
 def test_odd_rows(spark):
     line, long = "this line is long enough to match", prose(1, 20_000)
     rows = [(None, f"{line}\nown"), (1, f"{line}\n\n \n\n{line}!\nok\nok\nOk"), (2, None), (3, ""), (4, "twice")]
