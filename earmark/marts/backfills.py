@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ def backfill_profiles(usage: Usage, path: str, dates: Iterable[date | str]) -> D
     cutoffs = sorted({as_date(day) for day in dates})
     if not cutoffs:
         raise ValueError("name at least one date")
-    per_cutoff = usage.with_column(AS_OF_DATE, F.explode(F.array(*map(date_literal, cutoffs))))
-    known_by_then = per_cutoff.where(F.col(BUSINESS_DATE) <= F.col(AS_OF_DATE))
-    return DatedTable.store(MartBuilder(known_by_then, by=(AS_OF_DATE,)).user_mart(), path, AS_OF_DATE, cutoffs)
+    days = [date_literal(day) for day in cutoffs]
+    # Sessions are summed under the first date that knows of them. Only the sums are repeated for the later dates.
+    first_known = F.coalesce(*(F.when(F.col(BUSINESS_DATE) <= day, day) for day in days))
+    builder = MartBuilder(usage.until(cutoffs[-1]).with_column(AS_OF_DATE, first_known), by=(AS_OF_DATE,))
+    from_then_on = F.explode(F.filter(F.array(*days), lambda day: day >= F.col(AS_OF_DATE)))
+    profiles = replace(builder, shared_plays=builder.plays().withColumn(AS_OF_DATE, from_then_on)).user_mart()
+    return DatedTable.store(profiles, path, AS_OF_DATE, cutoffs)

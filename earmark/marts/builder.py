@@ -122,6 +122,13 @@ class MartBuilder:
         """Each user's activity, variety, completion rate and favourites."""
         return self._in_order(user_profiles(self.plays(), self.by), "user_mart")
 
+    def user_activity(self) -> DataFrame:
+        """The columns of the user mart that need nothing from the catalog but the number of a title's rows."""
+        plays = self._summed(PLAY_GRAIN, self.usage.catalog.copies_by())
+        profiles = user_profiles(plays.withColumn(DURATION, F.lit(None).cast("double")), self.by)
+        activity = ("total_hours", "active_days", "unique_content_count", "last_date")
+        return profiles.select(*self.by, USER, *activity, "adult_content_count", "kids_content_count")
+
     def content_mart(self) -> DataFrame:
         """Each played title's reach, completion as a percentage, and share of the audience."""
         builder = self._with_title_plays()

@@ -59,13 +59,14 @@ def user_profiles(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _facet_totals(plays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The plays summed per user, facet and value."""
+    """The plays summed per user, facet and value. Plays that come without labels have no genres and types."""
     own = (
         F.struct(F.lit(code).alias("facet"), F.col(name).cast("string").alias("value"), F.col(COPIES).alias("mentions"))
         for name, code in _PLAY_FACETS.items()
     )
+    labels = [LABELS] if LABELS in plays.columns else []
     return (
-        plays.select("*", F.inline_outer(F.concat(F.array(*own), LABELS)))
+        plays.select("*", F.inline_outer(F.concat(F.array(*own), *labels)))
         .groupBy(USER, *by, "facet", "value")
         .agg(
             F.sum(F.col(HOURS) * F.col("mentions")).alias(HOURS),

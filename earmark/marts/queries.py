@@ -59,9 +59,7 @@ def _stored_mart(spark: SparkSession, data_dir: str, output_root: str | None, ma
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's hours, active days, titles, last date, and adult and kids titles."""
-    activity = ("total_hours", "active_days", "unique_content_count", "last_date")
-    profiles = MartBuilder(Usage.read(spark, data_dir)).user_mart()
-    return profiles.select(USER, *activity, "adult_content_count", "kids_content_count")
+    return MartBuilder(Usage.read(spark, data_dir)).user_activity()
 
 
 def user_genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
