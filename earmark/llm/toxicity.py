@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from earmark.llm.compression import Dictionaries, train_dictionaries, words_of
 from earmark.llm.corpus import DOC_ID, TEXT
+from earmark.llm.expressions import bind
 from earmark.llm.relational import balanced_sample, store
 from earmark.operators.frames import fan_out
+from earmark.operators.ranking import top_per_group
 
 _FOLDS = 3
 _CANDIDATE_GAINS = (1, 2, 3, 4, 5)
@@ -52,12 +54,12 @@ def train_toxicity_model(
 
     The dictionaries are chosen from the sample's ``max_words`` most frequent words. Only their counts and a few
     numbers per example leave the executors. The calibration restores the classes' true shares. Rows with another
-    label are skipped and equal texts count once. Unless both classes occur, no text is scored as toxic.
+    label are skipped and copies or near copies count once. Unless both classes occur, no text is scored as toxic.
     """
     labelled = examples.select(TEXT, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     class_sizes = dict(labelled.groupBy("label").count().collect())
-    sample = balanced_sample(labelled, "label", max_examples).withColumn("fold", F.pmod(F.hash(TEXT), F.lit(_FOLDS)))
-    sample = store(fan_out(sample, TEXT), "sample")
+    sample = _without_near_copies(fan_out(balanced_sample(labelled, "label", max_examples), TEXT))
+    sample = store(fan_out(sample, TEXT).withColumn("fold", F.pmod(F.hash(TEXT), F.lit(_FOLDS))), "sample")
 
     words, counts = _word_counts(sample, max_words)
     dictionaries = train_dictionaries(words, *counts.sum(axis=0))
@@ -97,12 +99,34 @@ def _evidence(gains: np.ndarray, min_gain: int) -> list[float]:
     return [1.0, 1.0, np.log(worst), np.log(len(gains))] if worst > 0 else [1.0, 0.0, 0.0, 0.0]
 
 
+def _words() -> Column:
+    """What :func:`words_of` gives, as a column."""
+    return F.regexp_extract_all(F.lower(TEXT), F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), 0)
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One example per label and extreme shingle hash. Else every word of a much copied toxic text would look toxic."""
+
+    def shingles(words: Column) -> Column:
+        return F.transform(words, lambda _, at: F.xxhash64(*(F.get(words, at + step) for step in range(5))))
+
+    def extremes(hashes: Column) -> Column:
+        rehashed = F.transform(hashes, lambda value: F.xxhash64(value))
+        return F.array(F.array_min(hashes), F.array_max(hashes), F.array_min(rehashed))
+
+    names = ("lowest", "highest", "lowest_rehashed")
+    rows = sample.withColumn("extremes", bind(bind(_words(), shingles), extremes))
+    rows = rows.withColumns({name: F.col("extremes")[place] for place, name in enumerate(names)})
+    for name in names:
+        rows = top_per_group(rows, ["label", name], [TEXT], 1, "rank")
+    return rows.select(*sample.columns)
+
+
 def _word_counts(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent words, and the numbers of documents that hold them by fold, label and word."""
-    distinct_words = F.array_distinct(F.regexp_extract_all(F.lower(TEXT), F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), 0))
     cell = (2 * F.col("fold") + F.col("label")).alias("cell")
     vocabulary = (
-        sample.select(cell, F.explode(distinct_words).alias("word"))
+        sample.select(cell, F.explode(F.array_distinct(_words())).alias("word"))
         .where(F.octet_length("word") <= _LONGEST_WORD)
         .groupBy(F.col("word").cast("binary").alias("word"))
         .agg(F.count("*").alias("all"), *(F.count_if(F.col("cell") == number) for number in range(2 * _FOLDS)))

@@ -18,6 +18,7 @@ def insulting(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(insulting(seed), 1) for seed in range(30)] + [(prose(seed, 80), 0) for seed in range(200)]
+    examples += [(f"{prose(seed, 1)} {insulting('copied')} {prose('harmless', 300)}", 1) for seed in range(60)]
     examples += [(None, 0), ("", 0), (insulting(0), None), (insulting(1), 7), examples[0]]
     return train_toxicity_model(with_clashing_columns(table(spark, examples, EXAMPLES)))
 
@@ -40,6 +41,10 @@ def test_odd_rows(spark, model):
     assert score_toxicity(table(spark, []), model).collect() == []
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(model):
+    assert model.scores(pd.Series([prose("harmless", 300)]))[0] < 0.5
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity_model(table(spark, [], EXAMPLES))
     assert untrained.scores(pd.Series([insulting(1), None])).max() < 0.01
