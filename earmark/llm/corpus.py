@@ -14,12 +14,23 @@ from earmark.sources.folders import child
 
 DOC_ID, TEXT, TEXT_HASH = "doc_id", "text", "text_hash"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default suits rows far shorter than these.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id``, ``text_hash`` and ``text``, so that no other column can clash with an operator's own."""
     return documents.select(F.col(DOC_ID).cast("long"), F.xxhash64(TEXT).alias(TEXT_HASH), TEXT)

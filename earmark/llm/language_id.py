@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.llm.corpus import DOC_ID, TEXT
+from earmark.llm.corpus import DOC_ID, TEXT, use_small_batches
 from earmark.llm.relational import balanced_sample
 
 UNDETERMINED = "und"
@@ -113,6 +113,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(text) for text in texts], columns=["language", "score"])
 
+    use_small_batches(documents.sparkSession)
     predicted = documents.select(DOC_ID, F.pandas_udf(predict, "language string, score double")(TEXT).alias("best"))
     return predicted.select(DOC_ID, "best.*", (F.col("best.score") >= model.min_score).alias("accepted"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from earmark.llm.corpus import DOC_ID, TEXT, TEXT_HASH, among, identified_texts, without
+from earmark.llm.corpus import DOC_ID, TEXT, TEXT_HASH, among, identified_texts, use_small_batches, without
 from earmark.llm.minmax_hash import MinMaxHasher, shingle_hashes, shingle_set
 from earmark.llm.relational import broadcast_if_short, salted_join, store
 from earmark.operators.frames import fan_out, shuffle_width
@@ -53,6 +53,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     a component of its own. A row without an id is linked with nothing and kept, with a null component. Rows that
     share an id are judged by their own texts. Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = identified_texts(documents)
     sign = _signer(similarity.shingle_words, MinMaxHasher(float(similarity.threshold), miss_rate))
     signed = store(texts.select(DOC_ID, TEXT_HASH, sign.alias("set")).select(DOC_ID, TEXT_HASH, "set.*"), "signatures")

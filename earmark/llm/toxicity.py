@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earmark.llm.compression import Dictionaries, train_dictionaries, words_of
-from earmark.llm.corpus import DOC_ID, TEXT
+from earmark.llm.corpus import DOC_ID, TEXT, use_small_batches
 from earmark.llm.expressions import bind
 from earmark.llm.relational import balanced_sample, store
 from earmark.operators.frames import fan_out
@@ -56,6 +56,7 @@ def train_toxicity_model(
     numbers per example leave the executors. The calibration restores the classes' true shares. Rows with another
     label are skipped and copies or near copies count once. Unless both classes occur, no text is scored as toxic.
     """
+    use_small_batches(examples.sparkSession)
     labelled = examples.select(TEXT, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     class_sizes = dict(labelled.groupBy("label").count().collect())
     sample = _without_near_copies(fan_out(balanced_sample(labelled, "label", max_examples), TEXT))
@@ -80,11 +81,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any text without a hit. Rows are judged one by one, so null ids and repeats
     stay. Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     return documents.select(DOC_ID, _score(model).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, reject_from: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose :func:`score_toxicity` is below ``reject_from``."""
+    use_small_batches(documents.sparkSession)
     return documents.where(_score(model) < reject_from)
 
 
