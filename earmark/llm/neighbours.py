@@ -25,7 +25,8 @@ from earmark.operators.ranking import top_per_group
 
 VEC_ID, EMBEDDING = "vec_id", "embedding"
 
-_FIRST_RADIUS = 0.125
+# Hardly any unrelated unit vectors lie closer than this, so narrower windows would save no verification.
+_FIRST_RADIUS = 0.5
 _LARGEST_DISTANCE = 2.0
 _ROUNDING = 1e-6
 
@@ -67,21 +68,26 @@ class CollisionIndex:
         # Laid end to end, far apart, the arrays can all be searched in one call.
         self._shifts = np.arange(rule.projections) * 4 * (math.sqrt(vectors.shape[1]) + rule.reach)
         self._values = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel()
+        self._starts = np.arange(rule.projections) * len(ids)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+
+    def collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """For each vector, the number of arrays in which it lies within the window around that array's centre."""
+        edges = self._values.searchsorted(centres + self._shifts + [[-half_width], [half_width]]) - self._starts
+        first, end = edges.astype(self._places.dtype)[:, :, None]
+        # Places before the window wrap around to large numbers, so one comparison tests both edges.
+        inside = self._places - first < end - first
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
     def search(self, query: np.ndarray, own_id: int, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and cosines of the ``limit`` nearest vectors found, and the number of vectors verified."""
         query = _rescaled(query[None, :])[0]
         norm = math.sqrt((query**2).sum())
-        centres = query @ self._directions / norm + self._shifts
-        low = high = self._values.searchsorted(centres)
-        collisions, waiting = np.zeros(len(self._ids), np.int64), self._ids != own_id
+        centres, waiting = query @ self._directions / norm, self._ids != own_id
         ids, cosines, verified, radius = self._ids[:0], np.zeros(0), 0, _FIRST_RADIUS
         while True:
-            lower, higher = (self._values.searchsorted(centres + side * self._rule.reach * radius) for side in (-1, 1))
-            gained = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            collisions += np.bincount(np.concatenate([self._rows[a:b] for a, b in gained]), minlength=len(collisions))
-            low, high = lower, higher
+            collisions = self.collisions(centres, self._rule.reach * radius)
             # Every vector lies within the largest distance, whatever its count.
             due = np.flatnonzero(waiting & (collisions >= (self._threshold if radius < _LARGEST_DISTANCE else 0)))
             waiting[due], verified = False, verified + len(due)
