@@ -18,6 +18,10 @@ SERIES_END = date(2025, 4, 27)
 # The dates for which past user profiles are rebuilt.
 PROFILE_DATES = (date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31))
 
+# The two periods of four weeks whose user profiles are compared for drift.
+EARLIER_PERIOD = SessionFilter(start_date="2025-03-03", end_date="2025-03-30")
+LATER_PERIOD = SessionFilter(start_date="2025-03-31", end_date="2025-04-27")
+
 # Models and backtests learn from sessions up to this day and are measured on the days after it.
 CUTOFF = date(2025, 4, 13)
 

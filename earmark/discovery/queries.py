@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earmark.defaults import CUTOFF
-from earmark.discovery import charts, recommendations, similarity, transitions
+from earmark.discovery import charts, cold_start, recommendations, similarity, transitions
 from earmark.discovery.holdout import Holdout
 from earmark.marts.builder import MartBuilder
 from earmark.marts.favourites import top_values
@@ -43,6 +43,13 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.nearest_titles(similarity.played_titles(Usage.read(spark, data_dir)))
 
 
+def cold_start_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each title that nobody has played, the ten nearest played titles by genres and author."""
+    usage = Usage.read(spark, data_dir)
+    reach = usage.distinct(USER, TITLE).groupBy(TITLE).agg(F.count(USER).alias("unique_users"))
+    return cold_start.nearest_played_titles(reach, usage.catalog)
+
+
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of titles whose audiences largely coincide. Callers need nearly all of them; this finds all."""
     return similarity.coinciding_audiences(similarity.played_titles(Usage.read(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Retention, habits and segments as queries over a data folder."""
+"""Retention, habits, segments and drift as queries over a data folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earmark.defaults import SERIES_END, SERIES_START
+from earmark.defaults import EARLIER_PERIOD, LATER_PERIOD, SERIES_END, SERIES_START
 from earmark.engagement import habits
+from earmark.engagement.drift import feature_drift
 from earmark.engagement.segments import quintile_segments
 from earmark.marts.builder import MartBuilder
+from earmark.preparation.sessions import SessionFilter
 from earmark.preparation.usage import Usage
 
 
@@ -38,3 +40,10 @@ def user_daily_series(
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's quintiles of recency, frequency and hours."""
     return quintile_segments(habits.activity_totals(Usage.read(spark, data_dir)))
+
+
+def user_feature_drift(
+    spark: SparkSession, data_dir: str, old: SessionFilter = EARLIER_PERIOD, new: SessionFilter = LATER_PERIOD
+) -> DataFrame:
+    """How far each feature of the user profiles has shifted between two periods."""
+    return feature_drift(Usage.read(spark, data_dir), old, new)

@@ -37,6 +37,21 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], posi
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
 
 
+def running_sums(rows: DataFrame, group: str, order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+    """Replace the non-null ``amounts`` by their sums up to and including each row of a non-null group.
+
+    As in :func:`number_rows`, only the totals of a group's slices meet in one task. ``order`` must leave no ties.
+    """
+    sliced = _sorted_slices(rows, group, order)
+    totals = sliced.groupBy(group, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
+    by_slice = Window.partitionBy(group).orderBy("_slice")
+    before = F.struct(*((F.sum(name).over(by_slice) - F.col(name)).alias(name) for name in amounts))
+    offsets = totals.select(group, "_slice", before.alias("_before"))
+    within_slice = Window.partitionBy(group, "_slice").orderBy("_serial")
+    sums = {name: F.sum(name).over(within_slice) + F.col("_before")[name] for name in amounts}
+    return sliced.join(offsets, [group, "_slice"]).withColumns(sums).select(*rows.columns)
+
+
 def successive_values(rows: DataFrame, group: str, order: Sequence[Column | str], column: str) -> DataFrame:
     """For each two rows that follow each other in a group, their non-null ``column`` as ``current`` and ``following``.
 

@@ -17,6 +17,7 @@ from earmark.marts.builder import MartBuilder
 from earmark.operators.changes import SESSION_RULES, TITLE_RULES, Revision
 from earmark.operators.frames import union_all
 from earmark.plans import session_archive
+from earmark.plans.history import title_versions
 from earmark.plans.merge import FedTable
 from earmark.plans.publish import JoinAddedRows, publish_folder
 from earmark.plans.refresh import refresh_all, refresh_dates
@@ -28,7 +29,7 @@ from earmark.preparation.usage import Usage
 from earmark.quality.profiles import describe_table
 from earmark.schema import BUSINESS_DATE, SESSION_DATE
 from earmark.sources.dated_table import DatedTable
-from earmark.sources.folders import child
+from earmark.sources.folders import child, write_folder
 from earmark.sources.inputs import DataFolder
 from earmark.sources.mart_store import MartStore, mart_totals
 from earmark.sources.scratch import output_folder, stage
@@ -108,6 +109,13 @@ def upsert_titles(spark: SparkSession, data_dir: str, output_root: str | None =
     return table.read()
 
 
+def catalog_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store every version of each catalog entry with the period in which it held, in place of an earlier history."""
+    folder = DataFolder(spark, data_dir)
+    path = child(output_folder(spark, output_root, "tables"), "catalog_history.parquet")
+    return write_folder(title_versions(folder.titles(), folder.title_feed()), path)
+
+
 def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the sessions and their daily mart by date, then rewrite the dates that the session feed touches."""
     folder, root = DataFolder(spark, data_dir), output_folder(spark, output_root, "marts")

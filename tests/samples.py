@@ -194,10 +194,11 @@ def messy_tables(seed: int, sessions: int = 1500) -> dict[str, list[dict]]:
     def any_minute():
         return 30 * rng.randrange(150)
 
+    unplayed = [title(f"n{number // 2}", None, genres, author="ann") for number, genres in enumerate(_BAD_GENRES)]
     feed_ids = range(sessions * 9 // 10, sessions * 11 // 10)
     return {
         "sessions": with_copies([any_session(id) | {"__index_level_0__": id % 7} for id in range(sessions)]),
-        "titles": with_copies([any_title(key) for key in keys[:-8] + rng.sample(keys[:-8], 6)]),
+        "titles": with_copies([any_title(key) for key in keys[:-8] + rng.sample(keys[:-8], 6)]) + unplayed,
         "session_feed": with_copies(
             [message(id, any_minute(), any_session(rng.choice(feed_ids))) for id in range(sessions // 3)]
         ),
