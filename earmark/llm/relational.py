@@ -86,12 +86,14 @@ def running_total(
 def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct ``examples``, with an equal quota for each non-null ``label``.
 
-    A hash of the whole row decides, so the sample is the same in every run and under any partitioning.
+    A hash of the other columns decides, so the sample is the same in every run and under any partitioning. Where
+    the labels come from a join, rows that no label would admit are left out before it and are never shuffled.
     """
     name = F.col(label).cast("string")
     counts = dict(examples.where(name.isNotNull()).groupBy(name).count().limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-    expected_rank = unit_hash(*examples.columns) * F.try_element_at(constant(counts, "map<string, long>"), name)
-    drawn = examples.where(expected_rank < max_rows / max(len(counts), 1)).distinct()
-    return drawn.orderBy(expected_rank).limit(max_rows)
+    draw, quota = unit_hash(*examples.drop(label).columns), max_rows / max(len(counts), 1)
+    expected_rank = draw * F.try_element_at(constant(counts, "map<string, long>"), name)
+    admissible = examples.where(draw * min(counts.values(), default=0) < quota)
+    return admissible.where(expected_rank < quota).distinct().orderBy(expected_rank, name).limit(max_rows)

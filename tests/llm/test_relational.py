@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from earmark.llm import relational
 from earmark.llm.corpus import without
 from earmark.llm.relational import balanced_sample, salted_join
-from tests.comparison import final_plan, rows_of
+from tests.comparison import final_plan, initial_plan, rows_of
 from tests.llm.samples import table
 
 
@@ -30,3 +30,10 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     sizes = Counter(label for _, label in sample)
     assert len(sample) <= 400 and set(sizes) == {True, False} and min(sizes.values()) > 160
     assert rows_of(balanced_sample(rows.repartition(3), "label", 400)) == sample
+
+
+def test_a_sample_is_thinned_before_the_texts_are_shuffled_to_their_labels(spark, no_broadcast):
+    texts = spark.range(5_000).withColumn("text", F.md5(F.col("id").cast("string")))
+    labels = spark.range(5_000).withColumn("label", F.col("id") % 5 == 0)
+    plan = initial_plan(balanced_sample(texts.join(labels, "id").drop("id"), "label", 100))
+    assert "xxhash64" in plan.partition("Exchange hashpartitioning(id")[2]
