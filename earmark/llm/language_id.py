@@ -1,7 +1,7 @@
 """Language identification by averaged subword embeddings and a linear softmax (Joulin et al., 2016).
 
-Executors reduce each sampled training text to a fixed number of its hashed character n-grams, so the memory that
-training takes depends on ``max_examples`` alone. Prediction averages over every n-gram of the whole text.
+Executors reduce each sampled training text to a given number of its hashed character n-grams, so the memory that
+training takes depends on its parameters alone. Prediction averages over every n-gram of the whole text.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ _LONGEST_SUBWORD = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_CHARACTERS = 2**15
 
-_SUBWORDS_PER_EXAMPLE = 512
 _SUBWORDS_PER_STEP = 48
 _BATCH = 32
 _CALIBRATION_SHARE = 5
-_CALIBRATION_LENGTHS = (8, 32, 128, _SUBWORDS_PER_EXAMPLE)
+_SHORT_LENGTHS = (8, 32, 128)
 
 
 @dataclass(frozen=True)
@@ -75,6 +74,7 @@ def train_language_model(
     label: str = "lang",
     *,
     max_examples: int = 4_000,
+    subwords_per_example: int = 512,
     dimensions: int = 16,
     epochs: int = 6,
     precision: float = 0.99,
@@ -82,12 +82,15 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model on at most ``max_examples`` rows of ``text`` and ``label``, equally many for each language.
 
+    Each example is represented by ``subwords_per_example`` n-grams, spaced evenly over its whole text.
+
     A fifth of each language is held back. It calibrates the probabilities for long and short texts, and sets the
     score from which predictions are right at the rate ``precision``. Rows without a label or a letter are skipped,
     repeated rows count once, and without any example the model knows no language.
     """
+    use_small_batches(examples.sparkSession)
     usable = examples.select(TEXT, F.col(label).cast("string").alias("language")).where(F.col(TEXT).rlike(r"\p{L}"))
-    subwords = F.pandas_udf(_spread_subwords, "array<int>")(TEXT)
+    subwords = F.pandas_udf(lambda texts: _spread_subwords(texts, subwords_per_example), "array<int>")(TEXT)
     sample = balanced_sample(usable, "language", max_examples)
     table = sample.select("language", F.xxhash64(TEXT).alias("order"), subwords.alias("subwords")).toArrow().to_pandas()
     if table.empty:
@@ -118,10 +121,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select(DOC_ID, "best.*", (F.col("best.score") >= model.min_score).alias("accepted"))
 
 
-def _spread_subwords(texts: pd.Series) -> pd.Series:
+def _spread_subwords(texts: pd.Series, count: int) -> pd.Series:
     def evenly_spaced(text: str) -> np.ndarray:
         buckets = np.concatenate(list(subword_buckets(text)))
-        return buckets[np.arange(_SUBWORDS_PER_EXAMPLE) * len(buckets) // _SUBWORDS_PER_EXAMPLE].astype(np.int32)
+        return buckets[np.arange(count) * len(buckets) // count].astype(np.int32)
 
     return pd.Series([evenly_spaced(text) for text in texts], dtype=object)
 
@@ -152,9 +155,10 @@ def _calibrate(
 ) -> LanguageModel:
     """Choose the softmax's sharpness by likelihood, then the lowest score that keeps ``precision``."""
     shuffled = random.permuted(buckets, axis=1)
-    logits = np.array([model.votes[row[:length]].mean(axis=0) for length in _CALIBRATION_LENGTHS for row in shuffled])
-    lengths = np.repeat(_CALIBRATION_LENGTHS, len(labels))[:, None]
-    truth = np.tile(labels, len(_CALIBRATION_LENGTHS))
+    tried = [*(length for length in _SHORT_LENGTHS if length < buckets.shape[1]), buckets.shape[1]]
+    logits = np.array([model.votes[row[:length]].mean(axis=0) for length in tried for row in shuffled])
+    lengths = np.repeat(tried, len(labels))[:, None]
+    truth = np.tile(labels, len(tried))
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, lengths)[np.arange(len(truth)), truth] + 1e-9).mean()

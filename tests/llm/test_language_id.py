@@ -36,6 +36,12 @@ def test_odd_rows_and_rejection(spark):
     assert model.predict(prose(3, 50, "αβγδεζηθ"))[1] < model.min_score
 
 
+def test_few_subwords_per_example_still_separate_the_languages(spark):
+    examples = [(prose(seed, 30, letters), name) for name, letters in ALPHABETS.items() for seed in range(40)]
+    model = train_language_model(table(spark, examples, EXAMPLES), subwords_per_example=24)
+    assert [model.predict(prose("unseen", 30, letters))[0] for letters in ALPHABETS.values()] == list(ALPHABETS)
+
+
 def test_empty_tables(spark):
     model = train_language_model(table(spark, [], EXAMPLES))
     assert model.predict("some words") == ("und", 0.0)
