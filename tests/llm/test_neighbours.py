@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from earmark.llm.neighbours import CollisionIndex, CollisionRule, nearest_neighbours
+from earmark.llm.queries import embedding_neighbours
 from tests.comparison import rows_of
 from tests.llm.samples import table, with_clashing_columns
 
@@ -22,6 +24,18 @@ def test_recall_and_scores_against_brute_force(spark):
     assert len(exact & {(row[0], row[2]) for row in found}) >= 0.95 * len(exact)
 
 
+def test_recall_on_the_sample_embeddings(spark, medium_dir):
+    embeddings = pd.read_parquet(f"{medium_dir}/embeddings.parquet").sort_values("vec_id")
+    ids, vectors = embeddings["vec_id"].to_numpy(), np.stack(embeddings["embedding"]).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -math.inf)
+    nearest = ids[np.argsort(-cosines, kind="stable")[:, :5]]
+    exact = {(query, other) for query, others in zip(ids, nearest) if query % 50 == 0 for other in others}
+    found = rows_of(embedding_neighbours(spark, medium_dir), "query_id", "vec_id")
+    assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.9 * len(exact)
+
+
 def test_collision_counting_spares_most_vectors_their_verification():
     vectors = np.random.default_rng(2).normal(size=(8000, 64))
     index = CollisionIndex(np.arange(8000), vectors, CollisionRule())
