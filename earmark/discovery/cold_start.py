@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.operators.frames import union_all
-from earmark.operators.joins import DimensionJoin
 from earmark.operators.nearest_sets import TAGS, nearest_sets
 from earmark.preparation.catalog import Catalog
 from earmark.schema import AUTHOR, GENRE, TITLE
@@ -32,7 +31,6 @@ def nearest_played_titles(reach: DataFrame, catalog: Catalog, limit: int = 10) -
     is_cold = F.col("unique_users").isNull()
     cold = titles.where(is_cold).select(TITLE, TAGS)
     played = titles.where(~is_cold).withColumnRenamed(TITLE, "similar_content_id")
-    lists = stage(nearest_sets(cold, played, [F.desc("unique_users"), "similar_content_id"], limit), "neighbours")
-    return DimensionJoin(cold, lists, TAGS)(cold, lists, salt_by=[TITLE]).select(
+    return nearest_sets(cold, played, [F.desc("unique_users"), "similar_content_id"], limit).select(
         TITLE, F.col("rank").alias("neighbour_rank"), "similar_content_id", "shared_tags", "similarity"
     )

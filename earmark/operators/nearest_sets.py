@@ -1,11 +1,18 @@
 """The nearest sets by Jaccard similarity, exactly, where a single tag may be on most of them.
 
-Pairing the sets that share a tag would be quadratic. But among all candidates that contain a given subset of a
-seeker's tags, the smallest are the most similar. So each subset of a candidate keeps a shortlist of its smallest
-holders, and a seeker looks up its own subsets: every true neighbour is on the shortlist of the tags that the two
-share. That work is linear in the number of sets.
+Pairing the sets that share a tag would be quadratic, so that is done only for *rare* tags, which few candidates have.
+Every other neighbour shares nothing but *common* tags. For those, the sets with the same size and common tags form a
+*class*: one search serves a whole class of seekers, and only the first few candidates of a class can be chosen.
 
-A *wide* set has too many subsets for this. It is compared with the distinct sets that share a tag with it.
+Among all candidates that contain a given subset of a seeker's tags, the smallest are the most similar. So each subset
+of a candidate keeps a shortlist of its smallest holders, and a seeker looks up its own subsets: every true neighbour
+is on the shortlist of the tags that the two share. That work is linear in the number of classes.
+
+A *wide* class has too many subsets for this. It is compared with the classes that share a tag with it, as far as
+their size and their rarest tags leave them a chance against the neighbours that are known already.
+
+A pair may be found several times and with only some of its shared tags counted. True neighbours are always found with
+all of them too, so the greatest count is kept.
 """
 
 from __future__ import annotations
@@ -15,58 +22,136 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earmark.functions.measures import SCORE_DECIMALS, comparable_score
 from earmark.operators.frames import fan_out, shuffle_width, union_all
-from earmark.operators.joins import DimensionJoin
+from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import top_per_group
 from earmark.sources.scratch import stage
 
 TAGS = "tags"
 
-# A set with more tags than these is wide. The limit decides how a pair is found, never whether it is.
+# A class with more common tags than these is wide. The limit decides how a pair is found, never whether it is.
 NARROW_TAGS = 10
 
-_OFFERED = "offered"
+# A tag that more candidates than these have is common. This limit changes no result either.
+RARE_HOLDERS = 64
+
+# A tag's code is a serial number below these bits and the magnitude of its frequency above them.
+_SERIAL_BITS = 56
+
+_CLASS = ["codes", "size"]
+_MATCH = ["offer", "offer_size", "shared_tags"]
 
 
 def nearest_sets(
-    seekers: DataFrame, candidates: DataFrame, ties: Sequence[Column | str], limit: int, narrow_tags: int = NARROW_TAGS
+    seekers: DataFrame,
+    candidates: DataFrame,
+    ties: Sequence[Column | str],
+    limit: int,
+    narrow_tags: int = NARROW_TAGS,
+    rare_holders: int = RARE_HOLDERS,
 ) -> DataFrame:
-    """For each distinct ``tags`` of the ``seekers``, the first ``limit`` ``candidates`` that share a tag with it.
+    """For each distinct row of the ``seekers``, the first ``limit`` ``candidates`` that share a tag with it.
 
-    ``tags`` is a sorted array of distinct non-null values on both sides, and both are read several times. Returns
-    the seeker's ``tags``, the candidate's other columns, ``shared_tags``, ``similarity`` and a ``rank`` from 1.
+    ``tags`` is a sorted array of distinct non-null values, and the only column that both sides have. Returns the
+    seeker's columns, the candidate's other columns, ``shared_tags``, ``similarity`` and a ``rank`` from 1.
     Similarities are compared at 9 decimals, and ``ties`` must order the candidates completely.
     """
-    details = [name for name in candidates.columns if name != TAGS]
-    nearest_first = [F.round("similarity", 9).desc(), *ties]
-    wide_seeker, wide_offer = (F.size(name) > narrow_tags for name in (TAGS, _OFFERED))
-
-    def best(pairs: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect(TAGS, _OFFERED)).cast("long")
-        similarity = shared / (F.size(TAGS) + F.size(_OFFERED) - shared)
-        scored = pairs.select(TAGS, _OFFERED, *details, shared.alias("shared_tags"), similarity.alias("similarity"))
-        return top_per_group(scored, [TAGS], nearest_first, limit, "rank")
-
-    seekers = seekers.select(TAGS).where(F.size(TAGS) > 0).distinct()
-    offers = top_per_group(candidates.where(F.size(TAGS) > 0), [TAGS], ties, limit, "rank")
-    offers = offers.select(F.col(TAGS).alias(_OFFERED), *details)
-    narrow = stage(best(_shortlisted(seekers.where(~wide_seeker), offers.where(~wide_offer), ties, limit)), "nearest")
-
-    # At best a wide candidate holds all of a seeker's tags, which cannot improve a list of closer neighbours.
-    at_best = F.size(TAGS) / offers.where(wide_offer).select(F.min(F.size(_OFFERED))).scalar()
-    settled = narrow.where((F.col("rank") == limit) & (F.round("similarity", 9) > F.round(at_best, 9)))
-    unsettled = seekers.where(~wide_seeker).join(settled, TAGS, "left_anti")
-    wide = [_sharing_a_tag(unsettled, offers.where(wide_offer)), _sharing_a_tag(offers, seekers.where(wide_seeker))]
-    return best(union_all([narrow, *wide], fill_missing=True)).drop(_OFFERED)
-
-
-def _shortlisted(seekers: DataFrame, offers: DataFrame, ties: Sequence[Column | str], limit: int) -> DataFrame:
-    """Each seeker with the offers on the shortlists of its subsets, once each."""
-    holders = top_per_group(_with_subsets(offers, _OFFERED), ["subset"], [F.size(_OFFERED), *ties], limit, "rank")
-    shortlists = holders.groupBy("subset").agg(F.collect_list(F.struct(*offers.columns)).alias("shortlist"))
-    shortlists, asked = stage(shortlists, "shortlists"), _with_subsets(seekers, TAGS)
-    found = DimensionJoin(asked, shortlists, "subset")(asked, shortlists, salt_by=[TAGS])
-    return found.select(TAGS, F.inline("shortlist")).distinct()
+    columns = [*seekers.columns, *(name for name in candidates.columns if name != TAGS)]
+    # Numbers stand in for the rows of both sides, and those of the candidates ascend in the order of the ties.
+    in_order = candidates.repartitionByRange(*ties).sortWithinPartitions(*ties)
+    seekers, candidates = (
+        stage(rows.withColumn("_set", F.monotonically_increasing_id()), "sets")
+        for rows in (seekers.distinct(), in_order)
+    )
+    asked, offers = _coded(seekers, candidates, rare_holders)
+
+    by_rare_tag = splittable_join(_per_rare_tag(asked, "codes"), _per_rare_tag(offers, "offered"), ["code"])
+    asked, offers = _common_part(asked, "codes"), _common_part(offers, "offered")
+    lists = _nearest_of_classes(asked, offers, limit, narrow_tags)
+    lists = lists.groupBy(*_CLASS).agg(F.collect_list(F.struct(*_MATCH)).alias("matches"))
+    by_class = splittable_join(asked, lists, _CLASS).select("seeker", "size", F.inline("matches"))
+    best = _best([_counted(by_rare_tag), by_class], ["seeker", "size"], limit)
+
+    best = best.drop("size", "offer_size").withColumnsRenamed({"offer": "_offer", "seeker": "_set"})
+    best = splittable_join(best, candidates.drop(TAGS).withColumnRenamed("_set", "_offer"), ["_offer"])
+    return best.join(seekers, "_set").select(*columns, "shared_tags", "similarity", "rank")
+
+
+def _coded(seekers: DataFrame, candidates: DataFrame, rare_holders: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with sorted codes for the tags that both have: negative if rare, else growing with the frequency."""
+    mentions = union_all(
+        rows.select("_set", F.lit(is_offer).alias("is_offer"), F.size(TAGS).alias("size"), F.explode(TAGS).alias("tag"))
+        for rows, is_offer in ((seekers, False), (candidates, True))
+    )
+    tags = mentions.groupBy("tag").agg(F.count_if("is_offer").alias("holders"), F.count("*").alias("sets"))
+    holders = F.col("holders")
+    magnitude = F.when(holders > rare_holders, F.floor(F.log2(holders))).otherwise(-1)
+    code = F.shiftleft(magnitude, _SERIAL_BITS) + F.monotonically_increasing_id()
+    codes = stage(tags.where(holders.between(1, F.col("sets") - 1)).select("tag", code.alias("code")), "tag-codes")
+    sets = splittable_join(mentions, codes, ["tag"]).groupBy("is_offer", "_set", "size")
+    sets = stage(sets.agg(F.sort_array(F.collect_list("code")).alias("codes")), "coded-sets")
+    return (
+        sets.where(~F.col("is_offer")).drop("is_offer").toDF("seeker", "size", "codes"),
+        sets.where(F.col("is_offer")).drop("is_offer").toDF("offer", "offer_size", "offered"),
+    )
+
+
+def _per_rare_tag(sets: DataFrame, codes: str) -> DataFrame:
+    return sets.withColumn("code", F.explode(codes)).where(F.col("code") < 0)
+
+
+def _common_part(sets: DataFrame, codes: str) -> DataFrame:
+    return sets.where(F.array_max(codes) >= 0).withColumn(codes, F.filter(codes, lambda code: code >= 0))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("shared_tags", F.size(F.array_intersect("codes", "offered")))
+
+
+def _best(found: Sequence[DataFrame], seeker: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` offers of each ``seeker``, each by the most shared tags that it was ``found`` with."""
+    counted = (
+        fan_out(union_all(pairs.select(*seeker, *_MATCH) for pairs in found), *seeker)
+        .groupBy(*seeker, "offer", "offer_size")
+        .agg(F.max("shared_tags").cast("long").alias("shared_tags"))
+    )
+    return _ranked(counted, seeker, limit)
+
+
+def _ranked(pairs: DataFrame, seeker: Sequence[str], limit: int) -> DataFrame:
+    shared = F.col("shared_tags")
+    scored = pairs.withColumn("similarity", shared / (F.col("size") + F.col("offer_size") - shared))
+    return top_per_group(scored, seeker, [comparable_score("similarity").desc(), "offer"], limit, "rank")
+
+
+def _nearest_of_classes(seekers: DataFrame, offers: DataFrame, limit: int, narrow_tags: int) -> DataFrame:
+    """The best offers of each class of seekers, by their common tags alone."""
+    seekers = stage(seekers.select(*_CLASS).distinct(), "seeker-classes")
+    offers = stage(top_per_group(offers, ["offered", "offer_size"], ["offer"], limit, "rank").drop("rank"), "offers")
+    wide_seeker, wide_offer = (F.size(name) > narrow_tags for name in ("codes", "offered"))
+    alike = [
+        _shortlisted(seekers.where(~wide_seeker), offers.where(~wide_offer), limit),
+        _sharing_a_tag(seekers.where(wide_seeker).withColumn("floor", F.lit(0.0)), offers.where(wide_offer), limit),
+    ]
+    known = stage(_best(alike, _CLASS, limit), "nearest")
+
+    floor = (F.col("similarity") - 2 / 10**SCORE_DECIMALS).alias("floor")
+    floors = known.where(F.col("rank") == limit).select(*_CLASS, floor)
+    seekers = seekers.join(floors, _CLASS, "left").fillna({"floor": 0.0})
+    across = [
+        _sharing_a_tag(seekers.where(~wide_seeker), offers.where(wide_offer), limit),
+        _sharing_a_tag(seekers.where(wide_seeker), offers.where(~wide_offer), limit, few_seekers=True),
+    ]
+    return _best([known, *across], _CLASS, limit)
+
+
+def _shortlisted(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    """Each seeker with the offers on the shortlist of each of its subsets, which counts as their shared tags."""
+    holders = top_per_group(_with_subsets(offers, "offered"), ["subset"], ["offer_size", "offer"], limit, "rank")
+    shortlists = holders.groupBy("subset").agg(F.collect_list(F.struct("offer", "offer_size")).alias("shortlist"))
+    found = splittable_join(_with_subsets(seekers, "codes"), shortlists.hint("merge"), ["subset"])
+    return found.select(*_CLASS, F.inline("shortlist"), F.size("subset").alias("shared_tags"))
 
 
 def _with_subsets(rows: DataFrame, tags: str) -> DataFrame:
@@ -75,15 +160,24 @@ def _with_subsets(rows: DataFrame, tags: str) -> DataFrame:
     return fan_out(rows, tags).withColumn("mask", F.explode(masks)).select(*rows.columns, subset.alias("subset"))
 
 
-def _sharing_a_tag(many: DataFrame, few: DataFrame) -> DataFrame:
-    """The pairs of a seeker and an offer, met once at their least shared tag. ``many`` are dealt over all tasks."""
-    salts = shuffle_width(many.sparkSession)
-
-    def by_tag(rows: DataFrame, salt: Column) -> DataFrame:
-        tags = F.explode(TAGS if TAGS in rows.columns else _OFFERED)
-        return fan_out(rows.withColumn("salt", salt).withColumn("tag", tags), "tag", "salt")
+def _sharing_a_tag(seekers: DataFrame, offers: DataFrame, limit: int, few_seekers: bool = False) -> DataFrame:
+    """Each seeker's best offers among those that might reach its ``floor``. The larger side is dealt over all tasks.
 
-    dealt = by_tag(many, F.pmod(F.hash(*many.columns), F.lit(salts)))
-    repeated = by_tag(few, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    pairs = dealt.join(repeated.hint("merge"), ["tag", "salt"])
-    return pairs.where(F.col("tag") == F.array_min(F.array_intersect(TAGS, _OFFERED))).drop("tag", "salt")
+    An offer of a given size needs a certain number of shared tags for that, and so one of the seeker's rarest.
+    """
+    floor, sizes = F.col("floor"), offers.select(F.collect_set("offer_size")).scalar()
+    needed = F.greatest(F.ceil(floor * (F.col("size") + F.col("offer_size")) / (1 + floor)), F.lit(1)).cast("int")
+    probes = (
+        seekers.withColumn("sizes", sizes)
+        .withColumn("offer_size", F.explode("sizes"))
+        .where(needed <= F.least(F.size("codes"), "offer_size"))
+        .select(*_CLASS, "offer_size", F.explode(F.slice("codes", 1, F.size("codes") - needed + 1)).alias("code"))
+    )
+    listed = offers.withColumn("code", F.explode("offered"))
+    many, few = (listed, probes) if few_seekers else (probes, listed)
+    salts, keys = shuffle_width(many.sparkSession), ["code", "offer_size", "salt"]
+    dealt = many.withColumn("salt", F.pmod(F.hash(*many.columns), F.lit(salts)))
+    repeated = splittable_join(few, dealt.select(*keys).distinct(), ["code", "offer_size"])
+    pairs = fan_out(dealt, *keys).join(fan_out(repeated, *keys).hint("merge"), keys)
+    once = pairs.where(F.col("code") == F.array_min(F.array_intersect("codes", "offered")))
+    return _ranked(_counted(once), _CLASS, limit)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earmark.discovery.queries import cold_start_neighbours
 from earmark.operators.nearest_sets import nearest_sets
 from tests.comparison import rows_of
+from tests.metering import metered
 from tests.samples import plain_frame, session, title, write_folder
 
 
@@ -51,3 +52,14 @@ def test_cold_titles_worked_out_by_hand(spark, tmp_path):
         ("N", 2, "C", 1, 1 / 3),
         ("N", 3, "B", 1, 1 / 3),
     ]
+
+
+def test_sets_that_differ_only_in_a_rare_tag_are_searched_together(spark, no_broadcast):
+    sets = [[*range(40 if number % 100 == 0 else 6), 1_000 + number] for number in range(1_000)]
+    seekers = plain_frame(spark, "tags array<int>", [(tags,) for tags in sets])
+    candidates = plain_frame(spark, "tags array<int>, id int", [(tags, tags[-1]) for tags in sets])
+    with metered(spark) as work:
+        found = rows_of(nearest_sets(seekers, candidates, ["id"], 2), "tags", "rank", "id")
+    second = (min(other[-1] for other in sets if len(other) == len(tags) and other != tags) for tags in sets)
+    assert found == sorted(row for tags, id in zip(sets, second) for row in ((tags, 1, tags[-1]), (tags, 2, id)))
+    assert work.rows_shuffled < 60 * len(sets)
