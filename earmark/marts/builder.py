@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.functions.dates import weekday_label
 from earmark.functions.measures import comparable_hours, finished_fraction
 from earmark.marts.plays import PLAY_GRAIN, roll_up, session_plays
 from earmark.marts.profiles import user_profiles
+from earmark.operators.buckets import BUCKET
 from earmark.operators.joins import splittable_join
 from earmark.preparation.catalog import COPIES, GENRE_FACET, LABELS
 from earmark.preparation.usage import Usage
@@ -36,9 +37,9 @@ from earmark.sources.scratch import stage
 class MartBuilder:
     """Defines the marts of a :class:`Usage`.
 
-    Sessions are summed before they meet the catalog, and never gathered by user or by title alone, so neither a
-    shared account nor a hit makes a long task. With ``by``, each combination of those non-null session columns gets
-    marts of its own, as if it were the only data.
+    Sessions are summed before they meet the catalog, and those of a shared account or of a hit are never gathered in
+    one task. With ``by``, each combination of those non-null session columns gets marts of its own, as if it were the
+    only data.
     """
 
     usage: Usage
@@ -46,18 +47,22 @@ class MartBuilder:
     shared_plays: DataFrame | None = None
 
     @contextmanager
-    def sharing_plays(self) -> Iterator[MartBuilder]:
-        """A builder whose marts, all but the daily one, start from a single pass over the sessions.
+    def sharing_plays(self, with_labels: bool = True) -> Iterator[MartBuilder]:
+        """A builder whose marts start from a single shuffle of the sessions, into buckets of users.
 
         The plays are cached rather than written, because a cache keeps their partitioning. It keeps their lineage
-        too, so the part that a lost executor held is computed again.
+        too, so the part that a lost executor held is computed again. Only the user mart and the user-genre mart need
+        the plays ``with_labels``.
         """
-        plays = self.plays().persist()
-        try:
-            plays.count()
-            yield replace(self, shared_plays=plays)
-        finally:
-            plays.unpersist()
+        with self.usage.gathered(*self.by) as usage:
+            builder = replace(self, usage=usage)
+            lookup = usage.catalog.summaries() if with_labels else usage.catalog.lengths()
+            plays = builder._summed((BUCKET, *PLAY_GRAIN), lookup).persist()
+            try:
+                plays.count()
+                yield replace(builder, shared_plays=plays)
+            finally:
+                plays.unpersist()
 
     def plays(self) -> DataFrame:
         """The plays of listed titles at ``PLAY_GRAIN``, each with the catalog's summary of its title.
@@ -82,6 +87,9 @@ class MartBuilder:
 
     def user_content_mart(self) -> DataFrame:
         """How far each user got through each title. ``finished_percent`` is a fraction between 0 and 1."""
+        return self._per_user(MartBuilder._progress)
+
+    def _progress(self) -> DataFrame:
         hours, sessions = F.col(HOURS) * F.col(COPIES), F.col("sessions") * F.col(COPIES)
         finished = finished_fraction(hours, F.col(DURATION))
         return self._pairs().select(
@@ -99,6 +107,9 @@ class MartBuilder:
 
     def user_genre_mart(self) -> DataFrame:
         """Each known user's hours, completed titles and rank per genre. A session counts in full for every genre."""
+        return self._per_user(MartBuilder._genres)
+
+    def _genres(self) -> DataFrame:
         completed = finished_fraction(F.col(HOURS) * F.col(COPIES), F.col(DURATION)) >= 1
         # By now a user has one row per genre, so the window's groups are no larger than the list of genres.
         by_hours = Window.partitionBy(USER, *self.by).orderBy(comparable_hours("total_hours").desc(), GENRE)
@@ -120,6 +131,9 @@ class MartBuilder:
 
     def user_mart(self) -> DataFrame:
         """Each user's activity, variety, completion rate and favourites."""
+        return self._per_user(MartBuilder._profiles)
+
+    def _profiles(self) -> DataFrame:
         return self._in_order(user_profiles(self.plays(), self.by), "user_mart")
 
     def user_activity(self) -> DataFrame:
@@ -142,6 +156,9 @@ class MartBuilder:
 
     def daily_user_mart(self) -> DataFrame:
         """Each user's titles, hours and sessions per day. A null user or date is a group like any other."""
+        return self._per_user(MartBuilder._days)
+
+    def _days(self) -> DataFrame:
         days = (
             self.usage.totals(*self.by, USER, BUSINESS_DATE, TITLE)
             .groupBy(*self.by, USER, F.col(BUSINESS_DATE).alias(SESSION_DATE))
@@ -176,6 +193,20 @@ class MartBuilder:
         rows = self.usage.tallies(*self.by, USER) if self.shared_plays is None else self.shared_plays
         return rows.select(*self.by, USER).distinct().groupBy(*self.by).agg(F.count("*").alias("audience_size"))
 
+    def _per_user(self, mart: Callable[[MartBuilder], DataFrame]) -> DataFrame:
+        """A ``mart`` in which users do not affect each other. Only those without a bucket of their own are shuffled."""
+        if not self.usage.is_gathered:
+            return mart(self)
+        in_place = replace(self, by=(*self.by, BUCKET))
+        if not self.usage.has_spread_users:
+            return mart(in_place).drop(BUCKET)
+        spread = F.col(BUCKET) < 0
+        return mart(in_place._where(~spread)).drop(BUCKET).unionByName(mart(self._where(spread)))
+
+    def _where(self, condition: Column) -> MartBuilder:
+        plays = None if self.shared_plays is None else self.shared_plays.where(condition)
+        return replace(self, usage=self.usage.where(condition), shared_plays=plays)
+
     def _with_title_plays(self) -> MartBuilder:
         """A builder whose reach, platforms and audience come from one pass over the sessions."""
         if self.shared_plays is not None:
@@ -192,8 +223,9 @@ class MartBuilder:
         return roll_up(self.shared_plays, *self.by, USER, TITLE, *of_title)
 
     def _summed(self, grain: Sequence[str], lookup: DataFrame) -> DataFrame:
-        plays = roll_up(session_plays(self.usage, self.by), *self.by, *grain)
-        return self.usage.join_titles(plays, lookup, salt_by=[USER])
+        extra = [*self.by, *[BUCKET] * (BUCKET in grain)]
+        plays = roll_up(session_plays(self.usage, extra), *self.by, *grain)
+        return self.usage.join_sums(plays, lookup, salt_by=[USER])
 
     def _in_order(self, rows: DataFrame, mart: str) -> DataFrame:
         return rows.select(*self.by, *MARTS[mart].names)

@@ -51,8 +51,8 @@ def write_marts(
     from_plays = missing - {"daily_user_mart"}
     if from_plays:
         usage.catalog.require_median()
-    unshared = MartBuilder(usage)
-    with unshared.sharing_plays() if len(from_plays) > 1 else nullcontext(unshared) as builder:
+    unshared, with_labels = MartBuilder(usage), bool(missing & {"user_genre_mart", "user_mart"})
+    with unshared.sharing_plays(with_labels) if len(missing) > 1 else nullcontext(unshared) as builder:
         for stage in STAGES:
             if names := [mart for mart in stage if mart in missing]:
                 stored |= for_each(store.spark, lambda mart: store.write(mart, builder.build(mart), run_id), names)

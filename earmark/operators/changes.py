@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earmark.operators.frames import union_all
 from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import top_per_group
+from earmark.operators.sieve import set_apart
 from earmark.schema import (
     CHANGE_ID,
     CHANGED_AT,
@@ -80,11 +82,13 @@ class Revision:
 
     def after(self) -> DataFrame:
         """The table afterwards. A changed key has one row or none; all others keep theirs, repeats included."""
-        return self._by_changed_key(self.before, "left_anti").unionByName(self.new_rows())
+        doubtful, unchanged = set_apart(self.before, self.winners.select(self.rules.key))
+        return union_all([self._by_changed_key(doubtful, "left_anti"), unchanged, self.new_rows()])
 
     def old_rows(self) -> DataFrame:
         """The rows that leave the table."""
-        return self._by_changed_key(self.nearby, "left_semi")
+        doubtful, _ = set_apart(self.nearby, self.winners.select(self.rules.key))
+        return self._by_changed_key(doubtful, "left_semi")
 
     def new_rows(self) -> DataFrame:
         """The rows that enter the table."""

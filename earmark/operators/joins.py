@@ -70,6 +70,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which starts from that of its files. This runs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def looks_small(table: DataFrame, times: int = 1) -> bool:
+    """Whether Spark would broadcast ``table`` on its own estimate, even if it were so many ``times`` as wide."""
+    return times * estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
+def hot_key_shares(rows: DataFrame, key: str) -> dict[int, float]:
+    """The hash of each hot key, null included, with its share of the rows."""
+    counts = rows.groupBy(F.xxhash64(key).alias(key)).count()
+    shares = counts.select(key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
+    return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -103,15 +120,12 @@ class DimensionJoin:
 
     @cached_property
     def _has_small_files(self) -> bool:
-        estimate = self._dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(estimate)) <= _broadcast_limit(self._dimension.sparkSession)
+        return looks_small(self._dimension)
 
     @cached_property
     def hot_shares(self) -> dict[int, float]:
         """The hash of each hot key, null included, with its share of the facts."""
-        counts = self._facts.groupBy(F.xxhash64(self._key).alias(self._key)).count()
-        shares = counts.select(self._key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
-        return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
+        return hot_key_shares(self._facts, self._key)
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, salt_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.

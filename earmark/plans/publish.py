@@ -89,12 +89,11 @@ def publish(
         arguments = repr((sessions_path, titles_path, session_filter, strict_dates))
         run_id += "-" + sha256(arguments.encode()).hexdigest()[:16]
     stored = {}
-    # The marts alone are faster from two narrow passes than from one that is cached.
-    shares_a_pass = diagnostics or analytics or distributions
-    with usage.summed(*distributions, *[GEO] * analytics) if shares_a_pass else nullcontext(usage) as sums:
-        reports.deliver(_audience_reports(usage, sums, distributions, analytics))
+    shares_a_pass = analytics or distributions
+    with usage.gathered(*distributions, *[GEO] * analytics) if shares_a_pass else nullcontext(usage) as shared:
+        reports.deliver(_audience_reports(usage, shared, distributions, analytics))
         if output_root:
-            stored = write_marts(sums, MartStore(spark, output_root), marts, run_id=run_id, after_stage=after_stage)
+            stored = write_marts(shared, MartStore(spark, output_root), marts, run_id=run_id, after_stage=after_stage)
     if diagnostics:
         reports.preview(stored)
     return Publication(stored, reports.tables)
@@ -124,11 +123,13 @@ def _diagnose(audit: RunAudit, usage: Usage, reports: RunReports) -> None:
     reports.preview({"joined_rows": usage.joined_rows()})
 
 
-def _audience_reports(usage: Usage, sums: Usage, distributions: Sequence[str], analytics: bool) -> dict[str, DataFrame]:
-    """Only the weekday medians need the single sessions of ``usage``; all else comes from their ``sums``."""
-    reports = {column: audience.distribution(sums, column).limit(audience.TOP_VALUES) for column in distributions}
+def _audience_reports(
+    usage: Usage, shared: Usage, distributions: Sequence[str], analytics: bool
+) -> dict[str, DataFrame]:
+    """The weekday medians make a narrow pass of their own over ``usage``; all else comes from the ``shared`` one."""
+    reports = {column: audience.distribution(shared, column).limit(audience.TOP_VALUES) for column in distributions}
     if analytics:
-        reports["content_type"] = audience.content_type_mix(sums)
+        reports["content_type"] = audience.content_type_mix(shared)
         reports["weekday"] = audience.session_length_by_weekday(usage)
-        reports["geo"] = audience.busiest_geographies(sums)
+        reports["geo"] = audience.busiest_geographies(shared)
     return {name: number_lines(report) for name, report in reports.items()}

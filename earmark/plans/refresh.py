@@ -15,7 +15,8 @@ from earmark.concurrency import for_each
 from earmark.marts.builder import MartBuilder
 from earmark.marts.writer import write_marts
 from earmark.operators.changes import Revision
-from earmark.operators.joins import DimensionJoin
+from earmark.operators.joins import DimensionJoin, splittable_join
+from earmark.operators.sieve import likely_rows
 from earmark.preparation.catalog import Catalog
 from earmark.preparation.sessions import with_parsed_dates
 from earmark.preparation.usage import MART_COLUMNS, Usage
@@ -39,7 +40,8 @@ def refresh_dates(daily_mart: DatedTable, sessions: Revision, catalog: Catalog)
     dates = distinct_dates(sessions.touched(), F.col(BUSINESS_DATE))
     log.info("rewriting %d dates of %s", len(dates), daily_mart.path)
     usage = Usage.of(sessions.after().where(on_dates(F.col(BUSINESS_DATE), dates)), catalog)
-    daily_mart.replace_dates(MartBuilder(usage).daily_user_mart(), dates)
+    with usage.gathered() as gathered:
+        daily_mart.replace_dates(MartBuilder(gathered).daily_user_mart(), dates)
 
 
 def refresh_all(
@@ -56,9 +58,8 @@ def refresh_all(
     else:
         usage = Usage.of(sessions.after(), stage(titles.after(), "catalog"))
         revised = stage(_titles_that_differ(Catalog(titles.before), usage.catalog), "revised-titles")
-        join_revised = DimensionJoin(usage.sessions, revised, TITLE)
-        of_revised = join_revised(usage.sessions, revised, "left_semi", salt_by=[USER, HOURS])
-        pairs = pairs.union(of_revised.select(USER, TITLE))
+        maybe_revised = likely_rows(usage.sessions.select(USER, TITLE), revised).distinct()
+        pairs = pairs.union(splittable_join(maybe_revised, revised, [TITLE], "left_semi").select(USER, TITLE))
 
     with staged(pairs.distinct(), "affected") as pairs:
         users, played = pairs.select(USER).distinct(), pairs.select(TITLE).distinct()

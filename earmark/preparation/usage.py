@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.dates import date_literal
 from earmark.functions.measures import MAX_SESSION_HOURS
+from earmark.operators.buckets import BUCKET, hot_test, into_buckets, join_in_place
 from earmark.operators.frames import labelled_rows, union_all
 from earmark.operators.joins import DimensionJoin
 from earmark.preparation.catalog import COPIES, Catalog
@@ -23,7 +24,6 @@ from earmark.sources.inputs import DataFolder
 MART_COLUMNS = (USER, TITLE, BUSINESS_DATE, PLATFORM, HOURS, ADULT, KIDS)
 
 _MEASURES = ("sessions", "total_hours")
-_WEIGHT = "_summed_sessions"
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,7 @@ class Usage:
     sessions: DataFrame
     catalog: Catalog
     join_titles: DimensionJoin
+    has_spread_users: bool = False
 
     @classmethod
     def of(cls, sessions: DataFrame, titles: DataFrame | Catalog, max_hours: float = MAX_SESSION_HOURS) -> Usage:
@@ -60,27 +61,34 @@ class Usage:
         return replace(self, sessions=sessions, join_titles=self.join_titles.for_facts(sessions))
 
     @contextmanager
-    def summed(self, *columns: str) -> Iterator[Usage]:
-        """The same usage from one cached pass that sums the sessions per user, title, date, platform and ``columns``.
+    def gathered(self, *columns: str) -> Iterator[Usage]:
+        """The same usage from one cached shuffle into buckets of users, with the marts' columns and ``columns``.
 
-        It serves the marts and the :meth:`tallies` of those columns. Single sessions can no longer be told apart.
+        The marts and the :meth:`tallies` then leave the sessions where they are. A huge account is the exception to
+        one bucket per user: it is spread by title and date, and ``has_spread_users`` tells if there is one.
         """
-        keys = [name for name in self.sessions.columns if name in {USER, TITLE, BUSINESS_DATE, PLATFORM, *columns}]
-        if HOURS in keys:
+        if self.is_gathered:
             yield self
             return
-        flags = (F.bool_or(name).alias(name) for name in (ADULT, KIDS) if name not in keys)
-        sums = self.sessions.groupBy(*keys).agg(F.sum(self.weight).alias(_WEIGHT), F.sum(HOURS).alias(HOURS), *flags)
+        narrow = self.sessions.select(*(name for name in self.sessions.columns if name in {*MART_COLUMNS, *columns}))
+        is_huge = hot_test(narrow, USER)
+        sessions = into_buckets(narrow, USER, is_huge, spread_by=[TITLE, BUSINESS_DATE])
         try:
-            sums.persist().count()
-            yield self.with_sessions(sums)
+            sessions.persist().count()
+            yield replace(self.with_sessions(sessions), has_spread_users=is_huge is not None)
         finally:
-            sums.unpersist()
+            sessions.unpersist()
 
     @property
-    def weight(self) -> Column:
-        """The number of sessions that a row of ``sessions`` stands for."""
-        return F.col(_WEIGHT) if _WEIGHT in self.sessions.columns else F.lit(1)
+    def is_gathered(self) -> bool:
+        """Whether the sessions lie in the buckets of :meth:`gathered`."""
+        return BUCKET in self.sessions.columns
+
+    def join_sums(self, sums: DataFrame, lookup: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+        """Sums of the sessions joined to a lookup from the catalog. Sums per bucket stay in their buckets."""
+        if BUCKET in sums.columns and not self.join_titles.broadcasts(lookup):
+            return join_in_place(sums, lookup, TITLE, asking=self.sessions)
+        return self.join_titles(sums, lookup, salt_by=salt_by)
 
     def with_column(self, name: str, value: Column) -> Usage:
         """The same usage with one more session column to group by."""
@@ -128,17 +136,17 @@ class Usage:
         of_session = list(dict.fromkeys([TITLE, *(name for name in columns if name not in of_title)]))
         lookup = self.catalog.copies_by(*of_title)
         if not {TITLE, GENRE}.intersection(columns) and self.join_titles.broadcasts(lookup):
-            rows = self.sessions.select(*of_session, self.weight.alias("sessions"), F.col(HOURS).alias("total_hours"))
+            rows = self.sessions.select(*of_session, F.lit(1).alias("sessions"), F.col(HOURS).alias("total_hours"))
         else:
-            grouped = self.sessions.groupBy(*of_session)
-            rows = grouped.agg(F.sum(self.weight).alias("sessions"), F.sum(HOURS).alias("total_hours"))
-        joined = self.join_titles(rows, lookup, salt_by=of_session)
+            grouped = self.sessions.groupBy(*dict.fromkeys([*of_session, *[BUCKET] * self.is_gathered]))
+            rows = grouped.agg(F.count("*").alias("sessions"), F.sum(HOURS).alias("total_hours"))
+        joined = self.join_sums(rows, lookup, salt_by=of_session)
         return joined.select(*columns, *((F.col(name) * F.col(COPIES)).alias(name) for name in _MEASURES))
 
     def totals(self, *columns: str) -> DataFrame:
         """The :meth:`tallies` summed up: one row per combination of ``columns``."""
         tallies = self.tallies(*columns)
-        if TITLE in columns:
+        if TITLE in columns and (BUCKET in columns or not self.is_gathered):
             return tallies
         return tallies.groupBy(*columns).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 

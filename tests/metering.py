@@ -19,6 +19,7 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -46,5 +47,6 @@ def metered(spark: SparkSession) -> Iterator[Work]:
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_written += metrics["Output Metrics"]["Records Written"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             if "physicalPlanDescription" in event:
                 work.plans.append(event["physicalPlanDescription"])
