@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from earmark.functions.dates import weekday_label
 from earmark.operators.quantiles import histogram_quantiles
 from earmark.operators.ranking import top_per_group
+from earmark.preparation.catalog import COPIES
 from earmark.preparation.usage import Usage
 from earmark.schema import BUSINESS_DATE, CONTENT_TYPE, GEO, HOURS, PLATFORM, USER
 
@@ -63,11 +64,10 @@ def session_length_by_weekday(usage: Usage) -> DataFrame:
     The median is shown to 4 decimals, and a day has only 240,001 such lengths. A histogram of them gives it exactly.
     """
     bins = (
-        usage.with_column("day_of_week", weekday_label(BUSINESS_DATE))
-        .with_column("shown_hours", F.round(HOURS, REPORT_DECIMALS))
-        .tallies("day_of_week", "shown_hours")
+        usage.sessions_with(usage.catalog.copies_by())
+        .withColumns({"day_of_week": weekday_label(BUSINESS_DATE), "shown_hours": F.round(HOURS, REPORT_DECIMALS)})
         .groupBy("day_of_week", "shown_hours")
-        .agg(_sessions(), F.sum("total_hours").alias("total_hours"))
+        .agg(F.sum(COPIES).alias("sessions"), F.sum(F.col(HOURS) * F.col(COPIES)).alias("total_hours"))
     )
     return (
         histogram_quantiles(bins, ["day_of_week"], "shown_hours", "sessions", {"median_hours": 0.5})
