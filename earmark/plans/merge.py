@@ -26,9 +26,9 @@ class FedTable:
         self._rows = VersionedTable(spark, child(root, "rows"), columns, [rules.key], cluster_by=[rules.key])
         self._rejected = BatchLog(spark, child(root, "rejected"), rules.schema)
 
-    def start_with(self, export: DataFrame) -> None:
-        """Store an export as the starting rows, unless an earlier run did."""
-        self._rows.start_with(export.select(*self._rules.table_columns))
+    def start_with(self, export: DataFrame, shuffle: bool = True) -> None:
+        """Store an export as the starting rows, unless an earlier run did; see :meth:`VersionedTable.start_with`."""
+        self._rows.start_with(export.select(*self._rules.table_columns), shuffle)
 
     def merge(self, feed: DataFrame, version: int | None = None) -> Revision:
         """Merge ``feed`` as the given version, by default the next, and set its changes without a key aside."""

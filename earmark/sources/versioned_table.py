@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earmark.operators.joins import same_keys
+from earmark.operators.sieve import set_apart
 from earmark.schema import IS_REMOVED, concat_schemas
 from earmark.sources.folders import child, complete_numbers, size_in_bytes, write_folder
 
@@ -63,10 +64,14 @@ class VersionedTable:
         """Whether the starting rows have been stored."""
         return bool(complete_numbers(self.spark, self.root, _SNAPSHOT))
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run did. Their keys may repeat; absent columns are null."""
+    def start_with(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Store the starting rows, unless an earlier run did. Their keys may repeat; absent columns are null.
+
+        Without a ``shuffle``, each file is clustered on its own, and until the next snapshot a reader of one bucket
+        reads a page of every file.
+        """
         if not self.exists():
-            self._write(rows.withColumn(IS_REMOVED, F.lit(False)), _SNAPSHOT, 0)
+            self._write(rows.withColumn(IS_REMOVED, F.lit(False)), _SNAPSHOT, 0, shuffle)
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
         """Give each key in ``changes`` its row there, or take the key away if the row's ``is_removed`` is true."""
@@ -74,7 +79,7 @@ class VersionedTable:
             changes = changes.withColumn(IS_REMOVED, F.lit(False))
         self._write(changes, _CHANGES, version)
         if self._snapshot_is_due(version):
-            self._write(self.entries(version), _SNAPSHOT, version)
+            self._write(self.entries(version), _SNAPSHOT, version, shuffle=True)
 
     def near(self, wanted: DataFrame) -> Column | None:
         """The part of a clustered table that holds the keys in ``wanted``, among others; ``None`` for all of it."""
@@ -94,7 +99,10 @@ class VersionedTable:
         if len(snapshot + changes) > 1:
             newest = self._scan(changes, part).groupBy(*self.keys).agg(F.max(_VERSION).alias("newest_version"))
             superseded = same_keys("stored", "newest", self.keys) & (F.col(_VERSION) < F.col("newest_version"))
-            rows = rows.alias("stored").join(newest.alias("newest"), superseded, "left_anti")
+            doubtful, current = set_apart(self._scan(snapshot, part), self._scan(changes, part).select(*self.keys))
+            doubtful = doubtful.union(self._scan(changes[:-1], part))
+            kept = doubtful.alias("stored").join(newest.alias("newest"), superseded, "left_anti")
+            rows = kept.union(current).union(self._scan(changes[-1:], part))
         return rows.select(*self.schema.names, IS_REMOVED)
 
     def changes(self, version: int) -> DataFrame:
@@ -133,15 +141,16 @@ class VersionedTable:
         rows = self.spark.read.schema(concat_schemas(self.schema, marks)).parquet(*folders)
         return (rows if part is None else rows.where(part)).drop(_BUCKET)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int, shuffle: bool = False) -> None:
         present = set(rows.columns)
         absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
         stamped = rows.withColumns({**absent, _VERSION: F.lit(version).cast("long")})
         stamped = stamped.select(*self.schema.names, IS_REMOVED, _VERSION)
         if self.cluster_by:
             stamped = stamped.withColumn(_BUCKET, self._bucket())
-            if kind == _SNAPSHOT:
+            if shuffle:
                 # The hash spreads a bucket that one key fills over several files.
                 stamped = stamped.repartitionByRange(_BUCKET, F.hash(*self.schema.names))
             stamped = stamped.sortWithinPartitions(_BUCKET)
-        write_folder(stamped, self._folder(kind, version), **(_SMALL_PAGES if self.cluster_by else {}))
+        pages = _SMALL_PAGES if self.cluster_by else {}
+        write_folder(stamped, self._folder(kind, version), compression="zstd", **pages)

@@ -11,6 +11,7 @@ from earmark.operators.changes import SESSION_RULES, TITLE_RULES
 from earmark.operators.frames import union_all
 from earmark.operators.joins import with_keys_in
 from earmark.operators.ranking import top_per_group
+from earmark.operators.sieve import set_apart
 from earmark.plans.merge import FedTable
 from earmark.preparation.catalog import Catalog
 from earmark.preparation.sessions import clean
@@ -72,8 +73,8 @@ class LiveMart(StreamJob):
 
     def start_with(self, sessions: DataFrame) -> None:
         """Store exported sessions and their mart as the starting point, unless an earlier run did."""
-        self._sessions.start_with(sessions)
-        self._grouped.start_with(clean(sessions))
+        self._sessions.start_with(sessions, shuffle=False)
+        self._grouped.start_with(clean(sessions), shuffle=False)
         self._mart.start_with(self._mart_of(clean(sessions)))
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -82,7 +83,8 @@ class LiveMart(StreamJob):
         _replace(self._grouped, clean(revision.old_rows()), clean(revision.new_rows()), version)
         groups = self._grouped.changes(version).select(*self._groups.values()).distinct()
         nearby = self._grouped.read(version, self._grouped.near(groups))
-        with staged(with_keys_in(nearby, groups), "sessions") as sessions:
+        doubtful, _ = set_apart(nearby, groups)
+        with staged(with_keys_in(doubtful, groups), "sessions") as sessions:
             _replace(self._mart, groups.toDF(*self._groups), self._mart_of(sessions), version)
 
     def read(self) -> DataFrame:
