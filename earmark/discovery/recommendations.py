@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import comparable_score
+from earmark.operators.buckets import hot_test, per_key
 from earmark.operators.frames import fan_out, union_all
 from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import number_rows, top_per_group
 from earmark.preparation.catalog import Catalog
 from earmark.schema import GENRE, TITLE, USER
+from earmark.sources.scratch import stage
 
 LIST_LENGTH = 10
 
@@ -32,15 +34,21 @@ def first_unplayed(charts: DataFrame, readers: DataFrame, played: DataFrame, cha
     user who played ``p`` titles of a chart finds the answer within its first ``p + limit`` places, so the work is
     linear in the users and their plays, however long the charts are.
     """
+    most_played = played.where(F.col(USER).isNotNull()).groupBy(USER).count().select(F.max("count")).scalar()
+    charts = stage(charts.where(F.col("place") <= F.zeroifnull(most_played) + limit), "chart-heads")
+    charted = splittable_join(played, charts.select(TITLE), [TITLE], "left_semi")
     places = charts.select(chart, TITLE, "place")
-    taken = splittable_join(splittable_join(played, readers, [USER]), places, [chart, TITLE])
-    taken = taken.select(USER, chart, "place")
+    taken = splittable_join(splittable_join(charted, readers, [USER]), places, [chart, TITLE])
+    taken = stage(taken.select(USER, chart, "place"), "taken-places")
     depths = union_all([readers, taken], fill_missing=True).groupBy(USER, chart).agg(F.count("place").alias("taken"))
     depth = F.col("taken") + limit
     runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_RUN))))
     run = F.sequence("start", F.least(F.col("start") + _PLACES_PER_RUN - 1, depth))
-    within_reach = fan_out(runs, USER, "start").select(USER, chart, F.explode(run).alias("place"))
-    free = within_reach.join(taken.drop(chart), [USER, "place"], "left_anti")
+    start = (F.col("place") - (F.col("place") - 1) % _PLACES_PER_RUN).alias("start")
+    gaps = taken.groupBy(USER, start).agg(F.collect_list("place").alias("gaps"))
+    first_free = F.slice(F.array_except(run, F.coalesce("gaps", F.array())), 1, limit)
+    free = fan_out(runs, USER, "start").join(gaps, [USER, "start"], "left")
+    free = free.select(USER, chart, F.explode(first_free).alias("place"))
     return splittable_join(top_per_group(free, [USER], ["place"], limit, "title_rank"), charts, [chart, "place"])
 
 
@@ -67,15 +75,39 @@ def most_popular(users: DataFrame, played: DataFrame, limit: int = LIST_LENGTH)
     return lists.select(USER, "title_rank", TITLE, "unique_users")
 
 
+def from_leads(
+    played: DataFrame, leads: DataFrame, choose: Callable[[DataFrame], DataFrame], extra: DataFrame | None = None
+) -> DataFrame:
+    """The lists that ``choose`` makes, user by user, of the ``leads`` from the titles that they ``played``.
+
+    A lead goes from a title to a ``similar_content_id`` with a ``weight``. ``choose`` gets one row of ``played`` per
+    lead, with the ``weight`` and the title that it leads to, and the row itself once more with a null weight. ``extra``
+    adds rows of that form. A title's leads, which must be few, travel to its users as one list.
+    """
+    lists = leads.groupBy(TITLE).agg(F.collect_list(F.struct("similar_content_id", "weight")).alias("leads"))
+    lists = lists.select(TITLE, F.col("leads.similar_content_id").alias("ends"), F.col("leads.weight").alias("weights"))
+    rows = splittable_join(played, lists, [TITLE], "left").withColumn("weight", F.lit(None).cast("double"))
+    if extra is not None:
+        rows = union_all([rows, extra], fill_missing=True)
+    own = F.array(F.struct(F.col(TITLE).alias("ends"), F.col("weight").alias("weights")))
+    followed = F.inline(F.concat(own, F.coalesce(F.arrays_zip("ends", "weights"), F.array()))).alias(TITLE, "weight")
+    kept = [name for name in played.columns if name != TITLE]
+    return per_key(rows, USER, hot_test(played, USER), lambda part: choose(part.select(*kept, followed)))
+
+
 def near_played_titles(played: DataFrame, neighbours: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each user, the unplayed ``neighbours`` of their titles with the greatest summed similarity."""
-    scored = (
-        splittable_join(played, neighbours, [TITLE])
-        .groupBy(USER, F.col("similar_content_id").alias(TITLE))
-        .agg(F.sum("similarity").alias("score"), F.count("*").alias("source_titles"))
-        .join(played, [USER, TITLE], "left_anti")
-    )
-    ranked = top_per_group(scored, [USER], [comparable_score("score").desc(), TITLE], limit, "title_rank")
+
+    def choose(candidates: DataFrame) -> DataFrame:
+        scored = candidates.groupBy(USER, TITLE).agg(
+            F.sum("weight").alias("score"),
+            F.count("*").alias("source_titles"),
+            F.every(F.col("weight").isNotNull()).alias("unplayed"),
+        )
+        order = [comparable_score("score").desc(), TITLE]
+        return top_per_group(scored.where("unplayed"), [USER], order, limit, "title_rank")
+
+    ranked = from_leads(played, neighbours.withColumnRenamed("similarity", "weight"), choose)
     return ranked.select(USER, "title_rank", TITLE, "score", "source_titles")
 
 

@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from earmark.functions.measures import SCORE_DECIMALS, comparable_score
 from earmark.operators.frames import fan_out
 from earmark.operators.joins import splittable_join
-from earmark.operators.ranking import top_per_group
+from earmark.operators.ranking import number_rows, top_per_group
+from earmark.operators.sieve import likely_rows
 from earmark.sources.scratch import stage
 
 BASKET_LIMIT = 500
 
+# Up to so many items, every task can count all pairs before the shuffle.
+_FEW_ITEMS = 1_000
+
 _PAIR = ["item_a", "item_b", "size_a", "size_b"]
 _CLASS = ["member", "fingerprint"]
 _MASK = ["mask_0", "mask_1", "mask_2", "mask_3"]
@@ -57,8 +61,8 @@ def overlapping_items(
 
     ``memberships`` holds distinct non-null pairs of ``member`` and ``item``. It is read several times.
     """
-    ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
-    found = _basket_pairs(ordinary)
+    items, ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
+    found = _basket_pairs(items, ordinary, wanted)
     if heavy is not None:
         listings = _listings(heavy, wanted)
         if wanted.connect_only:
@@ -79,68 +83,108 @@ def nearest_items(
     partners give each item a provisional list first. Only pairs that might still enter a list are counted then.
     """
     wanted = Overlap(min_shared)
-    ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
+    items, ordinary, heavy = _split_members(memberships, member, item, wanted, basket_limit)
+    found = _basket_pairs(items, ordinary, wanted)
     if heavy is None:
-        return _ranked(_exact_pairs(_basket_pairs(ordinary), heavy, wanted), limit)
+        return _ranked(found, limit)
 
     listings = stage(_listings(heavy, wanted), "listings")
     smallest = _side(_smallest(listings, ["signature"], limit), "partner", "signature")
     likely = splittable_join(_side(listings, "seeker", "signature"), smallest, ["signature"])
-    found = _basket_pairs(ordinary).unionByName(_uncounted_pairs(likely))
-    known = stage(_exact_pairs(found, heavy, wanted), "known-pairs")
+    known = stage(_exact_pairs(found.unionByName(_uncounted_pairs(likely)), heavy, wanted), "known-pairs")
+    provisional = stage(_ranked(known, limit), "provisional-lists")
 
-    last_in_list = _ranked(known, limit).where(F.col("rank") == limit)
+    last_in_list = provisional.where(F.col("rank") == limit)
     floors = last_in_list.select("item", comparable_score("cosine").alias("floor"))
     seekers = listings.join(floors, "item", "left").fillna({"floor": 0.0})
     hopeful = seekers.where(comparable_score(_cosine(F.col("depth"), "size", "depth")) >= F.col("floor"))
     at_best = comparable_score(_cosine(_most_shared(), "seeker.size", "partner.size"))
     meetings = _meetings(hopeful, _unbeaten(listings, limit, min_shared), basket_limit)
     promising = _uncounted_pairs(meetings.where((_most_shared() >= min_shared) & (at_best >= F.col("seeker.floor"))))
-    return _ranked(known.unionByName(_exact_pairs(promising.join(known, _PAIR, "left_anti"), heavy, wanted)), limit)
+    promising = stage(promising, "promising-pairs")
+    unknown = promising.join(likely_rows(known, promising.select(*_PAIR)), _PAIR, "left_anti")
+    further = _exact_pairs(unknown, heavy, wanted)
+    return _best(provisional.drop("rank").unionByName(_both_ways(further)), limit)
 
 
 def _split_members(
     memberships: DataFrame, member: str, item: str, wanted: Overlap, basket_limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary members and, if there are any, of heavy ones, each with its item's ``size``."""
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The items that are large enough, their rows of ordinary members and, if there are any, of heavy ones.
+
+    Each item has its ``size`` and a small ``code``. Codes ascend with the size, and are odd if it has a heavy member.
+    """
     rows = memberships.select(F.col(member).alias("member"), F.col(item).alias("item"))
-    sizes = rows.groupBy("item").agg(F.count("*").alias("size"))
-    sized = splittable_join(rows, sizes.where(F.col("size") >= max(wanted.min_size, wanted.min_shared)), ["item"])
     heavy_members = rows.groupBy("member").agg(F.count("*").alias("load")).where(F.col("load") > basket_limit)
-    if heavy_members.isEmpty():
-        return sized, None
     heavy_members = stage(heavy_members, "heavy-members")
-    heavy = stage(splittable_join(sized, heavy_members, ["member"]), "heavy-memberships")
-    return splittable_join(sized, heavy_members, ["member"], "left_anti"), heavy
+    rows = splittable_join(rows, heavy_members, ["member"], "left")
+    is_heavy = F.col("load").isNotNull()
+    sizes = rows.groupBy("item").agg(F.count("*").alias("size"), F.bool_or(is_heavy).cast("int").alias("has_heavy"))
+    sizes = sizes.where(F.col("size") >= max(wanted.min_size, wanted.min_shared))
+    numbered = number_rows(sizes.withColumn("all", F.lit(0)), "all", ["size", "item"], "place")
+    items = stage(numbered.select("item", "size", (2 * F.col("place") + F.col("has_heavy")).alias("code")), "items")
+    if items.count() < 2**30:
+        items = items.withColumn("code", F.col("code").cast("int"))
+    ordinary = splittable_join(rows.where(~is_heavy), items, ["item"])
+    if heavy_members.isEmpty():
+        return items, ordinary, None
+    heavy = splittable_join(rows.where(is_heavy), items.drop("code"), ["item"])
+    return items, ordinary, stage(heavy, "heavy-memberships")
 
 
 def _cosine(shared: Column, one_size: str, other_size: str) -> Column:
     return shared / F.sqrt(F.col(one_size).cast("double") * F.col(other_size))
 
 
-def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "partner")
-    both_ways = pairs.select(ends, "shared", _cosine(F.col("shared"), "size_a", "size_b").alias("cosine"))
-    return top_per_group(both_ways, ["item"], [comparable_score("cosine").desc(), "partner"], limit, "rank")
+    return pairs.select(ends, "shared", _cosine(F.col("shared"), "size_a", "size_b").alias("cosine"))
+
+
+def _best(partners: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(partners, ["item"], [comparable_score("cosine").desc(), "partner"], limit, "rank")
 
 
-def _pair_columns(first: Column, second: Column, shared: int) -> list[Column]:
-    values = first["item"], second["item"], first["size"], second["size"]
-    return [*(value.alias(name) for name, value in zip(_PAIR, values)), F.lit(shared).alias("shared")]
+def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+    return _best(_both_ways(pairs), limit)
+
+
+def _pair_columns(one: Column, other: Column, shared: Column, is_open: Column) -> list[Column]:
+    """Two ends in the order of their items. A pair ``is_open`` if heavy members may add to its number ``shared``."""
+    first, second = F.least(one, other), F.greatest(one, other)
+    values = first["item"], second["item"], first["size"], second["size"], shared, is_open
+    return [value.alias(name) for name, value in zip([*_PAIR, "shared", "is_open"], values)]
+
 
+def _basket_pairs(items: DataFrame, ordinary: DataFrame, wanted: Overlap) -> DataFrame:
+    """The pairs with their numbers of ordinary members, if those are enough or heavy members may add to them.
 
-def _basket_pairs(ordinary: DataFrame) -> DataFrame:
-    """One row per ordinary member and pair of its items."""
-    basket = F.sort_array(F.collect_list(F.struct("item", "size")))
-    later_items = F.slice("basket", F.col("index") + 2, F.size("basket"))
-    return (
+    What is shuffled is not a row per pair, but each code with the list of the greater ones in its basket. That leaves
+    the least to count for the largest items, and only the pairs that are kept get their items back.
+    """
+    later_codes = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    lists = (
         fan_out(ordinary, "member")
         .groupBy("member")
-        .agg(basket.alias("basket"))
+        .agg(F.sort_array(F.collect_list("code")).alias("basket"))
         .select("basket", F.posexplode("basket").alias("index", "first"))
-        .select("first", F.explode(later_items).alias("second"))
-        .select(*_pair_columns(F.col("first"), F.col("second"), shared=1))
+        .where(F.col("index") + 1 < F.size("basket"))
+        .select("first", later_codes.alias("later"))
+    )
+    if items.count() > _FEW_ITEMS:
+        lists = fan_out(lists, "first")
+    shared, is_open = F.col("shared"), F.col("first").bitwiseAND(F.col("second")) % 2 == 1
+    pairs = (
+        lists.select("first", F.explode("later").alias("second"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("shared"))
+        .where(is_open | (shared >= wanted.min_shared))
     )
+    ends = items.select("code", F.struct("item", "size"))
+    pairs = pairs.join(ends.toDF("first", "smaller"), "first")
+    pairs = splittable_join(pairs, ends.toDF("second", "larger"), ["second"])
+    kept = pairs.where(wanted.is_enough(F.when(is_open, F.col("smaller.size")).otherwise(shared), F.col("larger.size")))
+    return kept.select(*_pair_columns(F.col("smaller"), F.col("larger"), shared, is_open))
 
 
 def _listings(heavy: DataFrame, wanted: Overlap) -> DataFrame:
@@ -207,17 +251,19 @@ def _most_shared() -> Column:
 def _uncounted_pairs(meetings: DataFrame) -> DataFrame:
     ends = [F.struct(f"{role}.item", f"{role}.size") for role in ("seeker", "partner")]
     different = meetings.where(F.col("seeker.item") != F.col("partner.item"))
-    return different.select(*_pair_columns(F.least(*ends), F.greatest(*ends), shared=0))
+    return different.select(*_pair_columns(*ends, shared=F.lit(0).cast("long"), is_open=F.lit(True)))
 
 
 def _exact_pairs(found: DataFrame, heavy: DataFrame | None, wanted: Overlap) -> DataFrame:
-    """The wanted pairs among those ``found``. Sizes too far apart ever to qualify are dropped before the shuffle."""
+    """The wanted pairs among those ``found``. Only the open ones with sizes close enough to qualify are shuffled."""
+    if heavy is None:
+        return found.drop("is_open")
     larger = F.greatest("size_a", "size_b")
-    possible = found.where(wanted.is_enough(F.least("size_a", "size_b"), larger))
-    pairs = possible.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    if heavy is not None:
-        pairs = _add_heavy_members(stage(pairs, "pairs"), heavy)
-    return pairs.where(wanted.is_enough(F.col("shared"), larger))
+    possible = stage(found.where(wanted.is_enough(F.least("size_a", "size_b"), larger)), "pairs")
+    still_open = possible.where("is_open").groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    counted = _add_heavy_members(stage(still_open, "open-pairs"), heavy)
+    settled = possible.where(~F.col("is_open")).drop("is_open")
+    return settled.unionByName(counted.where(wanted.is_enough(F.col("shared"), larger)))
 
 
 def _add_heavy_members(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

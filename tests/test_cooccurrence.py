@@ -14,6 +14,7 @@ from earmark.operators import cooccurrence
 from earmark.operators.cooccurrence import Overlap, nearest_items, overlapping_items
 from tests.brute_force import smallest_in_component
 from tests.comparison import rows_of
+from tests.metering import metered
 from tests.samples import plain_frame
 
 
@@ -133,3 +134,14 @@ def test_accounts_that_play_a_whole_large_catalog_do_not_pair_it_up(spark):
     )
     neighbours = nearest_titles(played, limit=2).groupBy("similar_content_id", "shared_users", "similarity").count()
     assert rows_of(neighbours) == [("t00000", 3, 1.0, 19_999), ("t00001", 3, 1.0, 19_999), ("t00002", 3, 1.0, 2)]
+
+
+def test_pairs_that_one_member_shares_are_not_shuffled_row_by_row(spark, no_broadcast):
+    rng = random.Random(3)
+    baskets = [range(start, start + 40) for start in range(0, 1_600, 40)] + [range(n, 1_600, 40) for n in range(40)]
+    baskets += [rng.sample(range(1_600), load) for load in (30, 30, 60, 70)]
+    memberships = [(f"m{member}", f"{item:04}") for member, basket in enumerate(baskets) for item in basket]
+    with metered(spark) as work:
+        found = ranked_by_spark(spark, memberships, 3, basket_limit=50)
+    assert found == best_partners(brute_force(memberships, Overlap(2)), 3)
+    assert work.rows_shuffled < sum(math.comb(len(basket), 2) for basket in baskets)
