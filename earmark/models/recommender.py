@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earmark.discovery.recommendations import LIST_LENGTH, most_popular, title_audiences
+from earmark.discovery.recommendations import LIST_LENGTH, from_leads, most_popular, title_audiences
 from earmark.discovery.similarity import nearest_titles
 from earmark.functions.dates import date_literal
 from earmark.functions.measures import comparable_score
-from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import top_per_group
 from earmark.preparation.usage import Usage
 from earmark.schema import BUSINESS_DATE, TITLE, USER
@@ -39,19 +38,16 @@ def recommend(usage: Usage, cutoff: date | str, limit: int = LIST_LENGTH) -> Dat
     played = tastes.select(USER, TITLE)
 
     also_play = F.col("shared_users") / (F.col("unique_users") + DOUBTERS)
-    leads = nearest_titles(played).join(title_audiences(played), TITLE)
-    by_taste = splittable_join(tastes, leads, [TITLE]).select(
-        USER, F.col("similar_content_id").alias(TITLE), (F.col("freshness") * also_play).alias("score")
-    )
+    leads = nearest_titles(played).join(title_audiences(played), TITLE).withColumn("weight", also_play)
     by_popularity = most_popular(played.select(USER).distinct(), played, limit).select(
-        USER, TITLE, (POPULARITY_SCORE / F.col("title_rank")).alias("score")
-    )
-    scored = (
-        by_taste.unionByName(by_popularity)
-        .groupBy(USER, TITLE)
-        .agg(F.sum("score").alias("score"))
-        .withColumn("score", comparable_score("score"))
-        .join(played, [USER, TITLE], "left_anti")
+        USER, TITLE, F.lit(1.0).alias("freshness"), (POPULARITY_SCORE / F.col("title_rank")).alias("weight")
     )
-    ranked = top_per_group(scored, [USER], [F.desc("score"), TITLE], limit, "title_rank")
-    return ranked.select(USER, "title_rank", TITLE, "score")
+
+    def choose(candidates: DataFrame) -> DataFrame:
+        scored = candidates.groupBy(USER, TITLE).agg(
+            comparable_score(F.sum(F.col("freshness") * F.col("weight"))).alias("score"),
+            F.every(F.col("weight").isNotNull()).alias("unplayed"),
+        )
+        return top_per_group(scored.where("unplayed"), [USER], [F.desc("score"), TITLE], limit, "title_rank")
+
+    return from_leads(tastes, leads, choose, by_popularity).select(USER, "title_rank", TITLE, "score")
