@@ -26,12 +26,18 @@ def pair_features(marts: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame
         F.col("popularity").alias("title_popularity"),
         F.col("avg_finished_percent").alias("title_finished_percent"),
     )
-    pair_genres = splittable_join(pairs.select(USER, TITLE), catalog.genres(), [TITLE])
-    tastes = (
-        splittable_join(pair_genres, marts["user_genre_mart"], [USER, GENRE])
-        .groupBy(USER, TITLE)
-        .agg(F.sum("total_hours").alias("genre_hours"), F.min("genre_rank").alias("best_genre_rank"))
+    # Both sides bring their genres along as one value, so no pair is repeated per genre.
+    genres = catalog.genres().groupBy(TITLE).agg(F.sort_array(F.collect_list(GENRE)).alias("genres"))
+    by_genre = F.map_from_entries(F.collect_list(F.struct(GENRE, F.struct("total_hours", "genre_rank"))))
+    tastes = marts["user_genre_mart"].groupBy(USER).agg(by_genre.alias("tastes"))
+    features = splittable_join(pairs, titles.join(genres, TITLE, "left").hint("merge"), [TITLE])
+    features = splittable_join(features, users.join(tastes.hint("merge"), USER, "left").hint("merge"), [USER])
+    matches = F.array_compact(F.transform("genres", lambda genre: F.try_element_at("tastes", genre)))
+    hours = F.aggregate("matches.total_hours", F.lit(0.0), lambda so_far, more: so_far + more)
+    return features.withColumn("matches", matches).select(
+        *pairs.columns,
+        *users.columns[1:],
+        *titles.columns[1:],
+        F.coalesce(hours, F.lit(0.0)).alias("genre_hours"),
+        F.array_min("matches.genre_rank").alias("best_genre_rank"),
     )
-    features = pairs.join(tastes, [USER, TITLE], "left").fillna({"genre_hours": 0.0})
-    features = splittable_join(splittable_join(features, users, [USER]), titles, [TITLE])
-    return features.select(*pairs.columns, *users.columns[1:], *titles.columns[1:], "genre_hours", "best_genre_rank")
