@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from earmark.functions.measures import percent
 from earmark.operators.frames import labelled_rows
 from earmark.operators.joins import with_keys_in
+from earmark.operators.sieve import likely_rows
+from earmark.sources.scratch import stage
 
 PREVIEW_ROWS = 5
 
@@ -77,9 +79,10 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 def describe_repeats(table: DataFrame, name: str, key: str) -> DataFrame:
     """Each repeated key with its number of rows and of different rows; one different row means exact copies.
 
-    The keys are found from their own column first, so that only the rows in question are compared in full.
+    The keys are found from their own column first, so that only the rows in question are shuffled and compared.
     """
-    repeats = with_keys_in(table, repeated_keys(table, key)).select(F.struct("*").alias("row"))
+    keys = stage(repeated_keys(table, key), "repeated-keys")
+    repeats = with_keys_in(likely_rows(table, keys), keys).select(F.struct("*").alias("row"))
     return (
         repeats.groupBy("row")
         .count()
