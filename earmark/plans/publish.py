@@ -9,15 +9,17 @@ from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earmark.marts.writer import StageListener, require_mart_names, write_marts
 from earmark.operators.frames import number_lines
 from earmark.plans.run_reports import RunReports
 from earmark.preparation.sessions import ALL_SESSIONS, SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
+from earmark.quality.profiles import PREVIEW_ROWS
 from earmark.quality.run_audit import RunAudit
 from earmark.reports import audience
-from earmark.schema import GEO, MART_NAMES
+from earmark.schema import GEO, MART_NAMES, TITLE
 from earmark.sources.inputs import DataFolder, read_sessions, read_titles
 from earmark.sources.mart_store import MartStore
 from earmark.sources.scratch import fresh_path
@@ -120,7 +122,8 @@ def _diagnose(audit: RunAudit, usage: Usage, reports: RunReports) -> None:
     join = reports.tables["join_audit"].first()
     if join.rows_after > join.rows_before:
         raise JoinAddedRows(join.rows_before, join.rows_after, reports.tables)
-    reports.preview({"joined_rows": usage.joined_rows()})
+    shown = usage.sessions.where(F.col(TITLE).isin(audit.joined_titles(PREVIEW_ROWS))).limit(PREVIEW_ROWS)
+    reports.preview({"joined_rows": usage.with_sessions(shown).joined_rows()})
 
 
 def _audience_reports(

@@ -101,6 +101,11 @@ class RunAudit:
         lost = F.col("rows_before") - F.col("rows_after")
         return counts.withColumn("net_lost_percent", percent(lost, F.col("rows_before")))
 
+    def joined_titles(self, count: int) -> list[str]:
+        """Any ``count`` titles that have a joined row, or all if there are fewer."""
+        played = self._selected.where("valid").select(TITLE).distinct()
+        return [title for (title,) in played.join(self.catalog.copies_by(), TITLE, "left_semi").take(count)]
+
     @property
     def _selected(self) -> DataFrame:
         return self.counters.where("selected")
