@@ -27,7 +27,7 @@ from earmark.preparation.catalog import Catalog
 from earmark.preparation.sessions import SessionFilter, with_parsed_dates
 from earmark.preparation.usage import Usage
 from earmark.quality.profiles import describe_table
-from earmark.schema import BUSINESS_DATE, SESSION_DATE
+from earmark.schema import BUSINESS_DATE, SESSION_DATE, TITLE, USER
 from earmark.sources.dated_table import DatedTable
 from earmark.sources.folders import child, write_folder
 from earmark.sources.inputs import DataFolder
@@ -120,9 +120,12 @@ def refresh_daily_user_mart(spark: SparkSession, data_dir: str, output_root: str
     """Store the sessions and their daily mart by date, then rewrite the dates that the session feed touches."""
     folder, root = DataFolder(spark, data_dir), output_folder(spark, output_root, "marts")
     sessions, catalog = with_parsed_dates(folder.sessions()), Catalog(folder.titles())
+    # Side by side, a user's sessions of a day compress well, both in the shuffle and in the files.
+    sessions = sessions.sortWithinPartitions(USER, BUSINESS_DATE, TITLE)
     sessions = DatedTable.store(sessions, child(root, "sessions_by_date.parquet"), BUSINESS_DATE).read()
     path = child(root, "daily_user_mart_by_date.parquet")
-    mart = DatedTable.store(MartBuilder(Usage.of(sessions, catalog)).daily_user_mart(), path, SESSION_DATE)
+    with Usage.of(sessions, catalog).gathered() as usage:
+        mart = DatedTable.store(MartBuilder(usage).daily_user_mart(), path, SESSION_DATE)
     refresh_dates(mart, Revision.of(SESSION_RULES, sessions, folder.session_feed()), catalog)
     return mart.read()
 
