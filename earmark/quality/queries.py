@@ -78,7 +78,7 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = profiles.PREVI
     folder = DataFolder(spark, data_dir)
     tables = {"sessions": folder.sessions(), "titles": folder.titles()}
     usage = Usage.of(tables["sessions"], tables["titles"])
-    tables["joined_rows"] = usage.joined_rows()
+    tables["joined_rows"] = _of_first_titles(usage, count).joined_rows()
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
     with MartBuilder(usage).sharing_plays() as builder:
         tables |= {mart: builder.build(mart) for mart in MART_NAMES}
@@ -91,6 +91,12 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = profiles.PREVI
         return stage(previews, "previews")
 
 
+def _of_first_titles(usage: Usage, count: int) -> Usage:
+    """The usage that holds the first ``count`` joined rows. They sort by title, so they come from the first titles."""
+    last = usage.distinct(TITLE).orderBy(TITLE).limit(count).select(F.max(TITLE)).first()[0]
+    return usage.with_sessions(usage.sessions.where(F.col(TITLE) <= last))
+
+
 def _run_audit(spark: SparkSession, data_dir: str, session_filter: SessionFilter = ALL_SESSIONS) -> RunAudit:
     folder = DataFolder(spark, data_dir)
     return RunAudit.of(folder.sessions(), Catalog(folder.titles()), session_filter)
