@@ -48,21 +48,22 @@ class MartBuilder:
 
     @contextmanager
     def sharing_plays(self, with_labels: bool = True) -> Iterator[MartBuilder]:
-        """A builder whose marts start from a single shuffle of the sessions, into buckets of users.
+        """A builder whose marts, all but the daily one, start from a single pass over the sessions.
 
-        The plays are cached rather than written, because a cache keeps their partitioning. It keeps their lineage
-        too, so the part that a lost executor held is computed again. Only the user mart and the user-genre mart need
-        the plays ``with_labels``.
+        The plays are cached rather than written, because a cache keeps their partitioning: those of a gathered usage
+        stay in its buckets. It keeps their lineage too, so the part that a lost executor held is computed again. Only
+        the user mart and the user-genre mart need the plays ``with_labels``.
         """
-        with self.usage.gathered(*self.by) as usage:
-            builder = replace(self, usage=usage)
-            lookup = usage.catalog.summaries() if with_labels else usage.catalog.lengths()
-            plays = builder._summed((BUCKET, *PLAY_GRAIN), lookup).persist()
-            try:
-                plays.count()
-                yield replace(builder, shared_plays=plays)
-            finally:
-                plays.unpersist()
+        if self.usage.is_gathered:
+            catalog = self.usage.catalog
+            plays = self._summed((BUCKET, *PLAY_GRAIN), catalog.summaries() if with_labels else catalog.lengths())
+        else:
+            plays = self.plays()
+        try:
+            plays.persist().count()
+            yield replace(self, shared_plays=plays)
+        finally:
+            plays.unpersist()
 
     def plays(self) -> DataFrame:
         """The plays of listed titles at ``PLAY_GRAIN``, each with the catalog's summary of its title.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -51,8 +51,11 @@ def write_marts(
     from_plays = missing - {"daily_user_mart"}
     if from_plays:
         usage.catalog.require_median()
-    unshared, with_labels = MartBuilder(usage), bool(missing & {"user_genre_mart", "user_mart"})
-    with unshared.sharing_plays(with_labels) if len(missing) > 1 else nullcontext(unshared) as builder:
+    builder = MartBuilder(usage)
+    with ExitStack() as caches:
+        if len(missing) > 1:
+            builder = MartBuilder(caches.enter_context(usage.gathered()))
+            builder = caches.enter_context(builder.sharing_plays(bool(missing & {"user_genre_mart", "user_mart"})))
         for stage in STAGES:
             if names := [mart for mart in stage if mart in missing]:
                 stored |= for_each(store.spark, lambda mart: store.write(mart, builder.build(mart), run_id), names)

@@ -80,7 +80,7 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = profiles.PREVI
     usage = Usage.of(tables["sessions"], tables["titles"])
     tables["joined_rows"] = _of_first_titles(usage, count).joined_rows()
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
-    with MartBuilder(usage).sharing_plays() as builder:
+    with usage.gathered() as gathered, MartBuilder(gathered).sharing_plays() as builder:
         tables |= {mart: builder.build(mart) for mart in MART_NAMES}
         previews = union_all(
             number_lines(profiles.first_rows(table, count).select(as_json)).select(

@@ -25,7 +25,7 @@ def test_huge_accounts_are_spread_and_their_marts_stay_right(spark, no_broadcast
     sessions = [session(n, user, f"t{n % 7}", f"2025-03-0{1 + n % 9}", n % 4 / 4) for n, user in enumerate(users)]
     titles = [title(f"t{number % 6}", 40.0 + number, f"'x', 'g{number % 3}'") for number in range(8)]
     data_dir = write_folder(tmp_path, sessions, titles)
-    with MartBuilder(Usage.read(spark, data_dir)).sharing_plays() as builder:
+    with Usage.read(spark, data_dir).gathered() as usage, MartBuilder(usage).sharing_plays() as builder:
         assert builder.usage.sessions.where("puid = 'shared'").select(buckets.BUCKET).distinct().count() > 20
         for mart in MART_NAMES:
             assert_same_rows(builder.build(mart), run_sql(statement(mart), data_dir))
