@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import comparable_score
-from earmark.operators.buckets import hot_test, per_key
+from earmark.operators.buckets import BUCKET, Buckets
 from earmark.operators.frames import fan_out, union_all
 from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import number_rows, top_per_group
@@ -21,6 +21,9 @@ LIST_LENGTH = 10
 # The places of a chart that one user must pass are generated in runs of this length, each in any task.
 _PLACES_PER_RUN = 1_000
 
+# A task can score the leads of so many played titles in memory.
+_PLAYS_PER_TASK = 60_000
+
 
 def title_audiences(played: DataFrame) -> DataFrame:
     """The number of ``unique_users`` of each title in the distinct pairs ``played``."""
@@ -76,36 +79,44 @@ def most_popular(users: DataFrame, played: DataFrame, limit: int = LIST_LENGTH)
 
 
 def from_leads(
-    played: DataFrame, leads: DataFrame, choose: Callable[[DataFrame], DataFrame], extra: DataFrame | None = None
+    played: DataFrame,
+    leads: DataFrame,
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame],
+    extra: DataFrame | None = None,
 ) -> DataFrame:
     """The lists that ``choose`` makes, user by user, of the ``leads`` from the titles that they ``played``.
 
     A lead goes from a title to a ``similar_content_id`` with a ``weight``. ``choose`` gets one row of ``played`` per
     lead, with the ``weight`` and the title that it leads to, and the row itself once more with a null weight. ``extra``
-    adds rows of that form. A title's leads, which must be few, travel to its users as one list.
+    adds rows of that form. ``choose`` is also told the columns that stand for a user, and groups by those.
+
+    A title's leads, which must be few, travel as one list to each task that has any of its users.
     """
     lists = leads.groupBy(TITLE).agg(F.collect_list(F.struct("similar_content_id", "weight")).alias("leads"))
     lists = lists.select(TITLE, F.col("leads.similar_content_id").alias("ends"), F.col("leads.weight").alias("weights"))
-    rows = splittable_join(played, lists, [TITLE], "left").withColumn("weight", F.lit(None).cast("double"))
+    rows = played.withColumn("weight", F.lit(None).cast("double"))
     if extra is not None:
         rows = union_all([rows, extra], fill_missing=True)
+    buckets = Buckets.of(played, USER, [TITLE], _PLAYS_PER_TASK)
+    rows = buckets.join(buckets.gather(rows), lists, TITLE, asking=buckets.label(played), how="left")
     own = F.array(F.struct(F.col(TITLE).alias("ends"), F.col("weight").alias("weights")))
-    followed = F.inline(F.concat(own, F.coalesce(F.arrays_zip("ends", "weights"), F.array()))).alias(TITLE, "weight")
+    onward = F.when(F.col("weight").isNull(), F.arrays_zip("ends", "weights"))
+    followed = F.inline(F.concat(own, F.coalesce(onward, F.array()))).alias(TITLE, "weight")
     kept = [name for name in played.columns if name != TITLE]
-    return per_key(rows, USER, hot_test(played, USER), lambda part: choose(part.select(*kept, followed)))
+    return buckets.per_key(rows.select(BUCKET, *kept, followed), choose)
 
 
 def near_played_titles(played: DataFrame, neighbours: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each user, the unplayed ``neighbours`` of their titles with the greatest summed similarity."""
 
-    def choose(candidates: DataFrame) -> DataFrame:
-        scored = candidates.groupBy(USER, TITLE).agg(
+    def choose(candidates: DataFrame, user: Sequence[str]) -> DataFrame:
+        scored = candidates.groupBy(*user, TITLE).agg(
             F.sum("weight").alias("score"),
             F.count("*").alias("source_titles"),
             F.every(F.col("weight").isNotNull()).alias("unplayed"),
         )
         order = [comparable_score("score").desc(), TITLE]
-        return top_per_group(scored.where("unplayed"), [USER], order, limit, "title_rank")
+        return top_per_group(scored.where("unplayed"), user, order, limit, "title_rank")
 
     ranked = from_leads(played, neighbours.withColumnRenamed("similarity", "weight"), choose)
     return ranked.select(USER, "title_rank", TITLE, "score", "source_titles")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,11 +44,11 @@ def recommend(usage: Usage, cutoff: date | str, limit: int = LIST_LENGTH) -> Dat
         USER, TITLE, F.lit(1.0).alias("freshness"), (POPULARITY_SCORE / F.col("title_rank")).alias("weight")
     )
 
-    def choose(candidates: DataFrame) -> DataFrame:
-        scored = candidates.groupBy(USER, TITLE).agg(
+    def choose(candidates: DataFrame, user: Sequence[str]) -> DataFrame:
+        scored = candidates.groupBy(*user, TITLE).agg(
             comparable_score(F.sum(F.col("freshness") * F.col("weight"))).alias("score"),
             F.every(F.col("weight").isNotNull()).alias("unplayed"),
         )
-        return top_per_group(scored.where("unplayed"), [USER], [F.desc("score"), TITLE], limit, "title_rank")
+        return top_per_group(scored.where("unplayed"), user, [F.desc("score"), TITLE], limit, "title_rank")
 
     return from_leads(tastes, leads, choose, by_popularity).select(USER, "title_rank", TITLE, "score")

@@ -5,63 +5,102 @@ Whatever is grouped by the bucket as well needs no further shuffle, and lookups
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from earmark.operators.frames import fan_out, shuffle_width, union_all
-from earmark.operators.joins import estimated_bytes, hot_key_shares
+from earmark.operators.frames import shuffle_width, union_all
+from earmark.operators.joins import count_with_hot_keys, estimated_bytes
 
 BUCKET = "_bucket"
 
-# Buckets fall on partitions at random, so each must be a small part of a partition for the load to even out.
-_BUCKETS_PER_PARTITION = 16
+# A hot key's buckets fall on partitions at random, so each must be a small part of one for the load to even out.
+_HOT_BUCKETS_PER_PARTITION = 16
+
+# Among so many numbers per partition, each partition is all but certain to get one. If not, it just stays empty.
+_TRIES_PER_PARTITION = 32
 
 # No key can overload a task with its part of a table of this size.
 _TRIFLING_BYTES = 2**20
 
 
-def hot_test(rows: DataFrame, key: str) -> Column | None:
-    """Whether a ``key`` has too large a share of ``rows`` to be gathered in one task; ``None`` if none has."""
-    hot = list(hot_key_shares(rows, key)) if estimated_bytes(rows) > _TRIFLING_BYTES else []
-    return F.xxhash64(key).isin(hot) if hot else None
-
-
-def per_key(rows: DataFrame, key: str, is_hot: Column | None, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A ``job`` whose steps all group by ``key`` and more, in one shuffle. Only hot keys get a shuffle per step."""
-    if is_hot is None:
-        return job(fan_out(rows, key))
-    return job(fan_out(rows.where(~is_hot), key)).unionByName(job(rows.where(is_hot)))
-
+@dataclass(frozen=True)
+class Buckets:
+    """A way to deal rows by ``key`` over ``width`` partitions, each of which holds one of the bucket ``numbers``.
 
-def into_buckets(rows: DataFrame, key: str, is_hot: Column | None, spread_by: Sequence[str]) -> DataFrame:
-    """The rows partitioned by a new column ``BUCKET``, in which all rows of an ordinary ``key`` agree.
-
-    Those of a hot key are dealt by the columns ``spread_by`` over many buckets, all with negative numbers.
+    The rows of the keys whose hashes are ``hot`` are dealt by the columns ``spread_by`` over many further buckets, all
+    with negative numbers.
     """
-    count = _BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(key), count)
-    if is_hot is not None:
-        bucket = F.when(is_hot, -1 - F.pmod(F.xxhash64(key, *spread_by), count)).otherwise(bucket)
-    # Side by side, the rows of a key compress to a much smaller shuffle.
-    return fan_out(rows.sortWithinPartitions(key, *spread_by).withColumn(BUCKET, bucket.cast("int")), BUCKET)
-
 
-def join_in_place(rows: DataFrame, lookup: DataFrame, key: str, asking: DataFrame) -> DataFrame:
-    """An inner join that leaves ``rows`` in their buckets, for a ``lookup`` with few rows per key.
-
-    ``asking`` holds at least the rows' combinations of bucket and key. Each gets its lookup rows once, so a hot key
-    costs no more than one copy per bucket.
-    """
-    details = [name for name in lookup.columns if name != key]
-    answers = lookup.groupBy(key).agg(F.collect_list(F.struct(*details)).alias("_answer"))
-    askers = asking.groupBy(key).agg(F.collect_set(BUCKET).alias("_askers"))
-    sent = askers.join(answers.hint("merge"), key).select(F.explode("_askers").alias(BUCKET), key, "_answer")
-    answer_first = Window.partitionBy(BUCKET, key).orderBy("_asks").rowsBetween(Window.unboundedPreceding, 0)
+    key: str
+    width: int
+    numbers: Sequence[int]
+    hot: Sequence[int] = ()
+    spread_by: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, spread_by: Sequence[str], rows_per_task: int) -> Buckets:
+        """The buckets for ``rows``, which are counted and searched for hot keys unless they are very few."""
+        count, hot = count_with_hot_keys(rows, key) if estimated_bytes(rows) > _TRIFLING_BYTES else (0, [])
+        return replace(cls.for_count(rows.sparkSession, key, count, rows_per_task), hot=hot, spread_by=spread_by)
+
+    @classmethod
+    def for_count(cls, spark: SparkSession, key: str, count: int, rows_per_task: int) -> Buckets:
+        """The buckets for ``count`` rows without a hot key. More rows get more tasks, since larger ones would spill."""
+        width = max(shuffle_width(spark), math.ceil(count / rows_per_task))
+        tried = spark.range(0, _TRIES_PER_PARTITION * width, numPartitions=1).select(F.col("id").cast("int"))
+        firsts = tried.groupBy(F.pmod(F.hash("id"), width)).agg(F.min("id"))
+        return cls(key, width, sorted(number for _, number in firsts.collect()))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket in a new column ``BUCKET``."""
+        numbers = F.expr(f"array({', '.join(map(str, self.numbers))})")
+        bucket = numbers[F.pmod(F.xxhash64(self.key), len(self.numbers)).cast("int")]
+        if self.hot:
+            spread = -1 - F.pmod(F.xxhash64(self.key, *self.spread_by), _HOT_BUCKETS_PER_PARTITION * self.width)
+            bucket = F.when(F.xxhash64(self.key).isin(*self.hot), spread).otherwise(bucket)
+        return rows.withColumn(BUCKET, bucket.cast("int"))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned by a new column ``BUCKET``."""
+        # Side by side, the rows of a key compress to a much smaller shuffle.
+        return self.label(rows.sortWithinPartitions(self.key, *self.spread_by)).repartition(self.width, BUCKET)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, asking: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner`` or ``left`` join that leaves ``rows`` in their buckets, for a ``lookup`` with few rows per key.
+
+        ``asking`` holds the combinations of bucket and key that want an answer. Each gets its lookup rows once, so a
+        hot key costs no more than one copy per bucket.
+        """
+        # Lists take the most room. Sorted by them, answers with similar ones travel side by side and compress well.
+        lists_first = sorted(lookup.drop(key).schema, key=lambda field: not isinstance(field.dataType, ArrayType))
+        answer = F.collect_list(F.struct(*(field.name for field in lists_first)))
+        answers = lookup.groupBy(key).agg(answer.alias("_answer"))
+        askers = asking.groupBy(key).agg(F.collect_set(BUCKET).alias("_askers"))
+        asked = askers.join(answers.hint("merge"), key).withColumn("_text", F.col("_answer").cast("string"))
+        sent = asked.sortWithinPartitions("_text").select(F.explode("_askers").alias(BUCKET), key, "_answer")
+        return _answered(rows, sent.repartition(self.width, BUCKET), key, how)
+
+    def per_key(self, rows: DataFrame, job: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """A ``job`` on gathered rows whose steps all group by the columns that it is told. Only hot keys move."""
+        if not self.hot:
+            return job(rows, [self.key, BUCKET]).drop(BUCKET)
+        spread = F.col(BUCKET) < 0
+        in_place = job(rows.where(~spread), [self.key, BUCKET]).drop(BUCKET)
+        return in_place.unionByName(job(rows.where(spread).drop(BUCKET), [self.key]))
+
+
+def _answered(rows: DataFrame, answers: DataFrame, key: str, how: str) -> DataFrame:
+    """The rows with each entry of the list ``_answer`` that lies in their bucket under their key."""
+    answer_first = Window.partitionBy(key, BUCKET).orderBy("_asks").rowsBetween(Window.unboundedPreceding, 0)
+    entries = {"inner": F.inline, "left": F.inline_outer}[how]
     return (
-        union_all([rows.withColumn("_asks", F.lit(True)), fan_out(sent, BUCKET)], fill_missing=True)
+        union_all([rows.withColumn("_asks", F.lit(True)), answers], fill_missing=True)
         .withColumn("_answer", F.first("_answer").over(answer_first))
         .where("_asks")
-        .select(*rows.columns, F.inline("_answer"))
+        .select(*rows.columns, entries("_answer"))
     )

@@ -82,9 +82,18 @@ def looks_small(table: DataFrame, times: int = 1) -> bool:
 
 def hot_key_shares(rows: DataFrame, key: str) -> dict[int, float]:
     """The hash of each hot key, null included, with its share of the rows."""
+    return dict(_key_shares(rows, key).where(F.col("share") >= HOT_KEY_SHARE).drop("count").collect())
+
+
+def count_with_hot_keys(rows: DataFrame, key: str) -> tuple[int, list[int]]:
+    """The number of rows and the hashes of the hot keys, null included, from one pass."""
+    hot = F.when(F.col("share") >= HOT_KEY_SHARE, F.col(key))
+    return tuple(_key_shares(rows, key).select(F.zeroifnull(F.sum("count")), F.collect_list(hot)).first())
+
+
+def _key_shares(rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(F.xxhash64(key).alias(key)).count()
-    shares = counts.select(key, (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
-    return dict(shares.where(F.col("share") >= HOT_KEY_SHARE).collect())
+    return counts.withColumn("share", F.col("count") / counts.select(F.sum("count")).scalar())
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

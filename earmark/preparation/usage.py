@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.dates import date_literal
 from earmark.functions.measures import MAX_SESSION_HOURS
-from earmark.operators.buckets import BUCKET, hot_test, into_buckets, join_in_place
+from earmark.operators.buckets import BUCKET, Buckets
 from earmark.operators.frames import labelled_rows, union_all
 from earmark.operators.joins import DimensionJoin
 from earmark.preparation.catalog import COPIES, Catalog
@@ -37,7 +38,7 @@ class Usage:
     sessions: DataFrame
     catalog: Catalog
     join_titles: DimensionJoin
-    has_spread_users: bool = False
+    buckets: Buckets | None = None
 
     @classmethod
     def of(cls, sessions: DataFrame, titles: DataFrame | Catalog, max_hours: float = MAX_SESSION_HOURS) -> Usage:
@@ -71,11 +72,11 @@ class Usage:
             yield self
             return
         narrow = self.sessions.select(*(name for name in self.sessions.columns if name in {*MART_COLUMNS, *columns}))
-        is_huge = hot_test(narrow, USER)
-        sessions = into_buckets(narrow, USER, is_huge, spread_by=[TITLE, BUSINESS_DATE])
+        buckets = Buckets.of(narrow, USER, [TITLE, BUSINESS_DATE], sys.maxsize)
+        sessions = buckets.gather(narrow)
         try:
             sessions.persist().count()
-            yield replace(self.with_sessions(sessions), has_spread_users=is_huge is not None)
+            yield replace(self.with_sessions(sessions), buckets=buckets)
         finally:
             sessions.unpersist()
 
@@ -84,10 +85,15 @@ class Usage:
         """Whether the sessions lie in the buckets of :meth:`gathered`."""
         return BUCKET in self.sessions.columns
 
+    @property
+    def has_spread_users(self) -> bool:
+        """Whether :meth:`gathered` has spread a huge account over several buckets."""
+        return bool(self.buckets and self.buckets.hot)
+
     def join_sums(self, sums: DataFrame, lookup: DataFrame, salt_by: Sequence[str]) -> DataFrame:
         """Sums of the sessions joined to a lookup from the catalog. Sums per bucket stay in their buckets."""
         if BUCKET in sums.columns and not self.join_titles.broadcasts(lookup):
-            return join_in_place(sums, lookup, TITLE, asking=self.sessions)
+            return self.buckets.join(sums, lookup, TITLE, asking=self.sessions)
         return self.join_titles(sums, lookup, salt_by=salt_by)
 
     def with_column(self, name: str, value: Column) -> Usage:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from earmark.discovery.recommendations import near_played_titles
 from earmark.operators import buckets
@@ -18,3 +19,16 @@ def test_neighbours_travel_to_their_users_as_lists(spark, no_broadcast, monkeypa
         lists = rows_of(near_played_titles(played, neighbours, limit=1))
     assert lists == [(user, 1, "0", 1.0, 1) for user, _ in plays[:1_000]] + [("x", 1, "9", 2 / 2**9, 2)]
     assert work.rows_shuffled < 6 * len(plays)
+
+
+def test_plays_are_shuffled_once_and_a_list_of_neighbours_once_per_task(spark, no_broadcast):
+    row = F.col("id")
+    user, start = F.floor(row / 20), F.floor(row / 10)
+    played = spark.range(20_000).select(user.alias("puid"), (row % 20).alias("main_content_id"))
+    neighbours = spark.range(200).select(
+        start.alias("main_content_id"), (20 + row % 10).alias("similar_content_id"), F.lit(0.5).alias("similarity")
+    )
+    with metered(spark) as work:
+        lists = rows_of(near_played_titles(played, neighbours, limit=1))
+    assert lists == [(user, 1, 20, 10.0, 20) for user in range(1_000)]
+    assert work.rows_shuffled < 1.2 * 20_000
