@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -26,6 +25,9 @@ MART_COLUMNS = (USER, TITLE, BUSINESS_DATE, PLATFORM, HOURS, ADULT, KIDS)
 
 _MEASURES = ("sessions", "total_hours")
 
+# A task can sum so many sessions into any mart in memory.
+_SESSIONS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Usage:
@@ -72,7 +74,7 @@ class Usage:
             yield self
             return
         narrow = self.sessions.select(*(name for name in self.sessions.columns if name in {*MART_COLUMNS, *columns}))
-        buckets = Buckets.of(narrow, USER, [TITLE, BUSINESS_DATE], sys.maxsize)
+        buckets = Buckets.of(narrow, USER, [TITLE, BUSINESS_DATE], _SESSIONS_PER_TASK)
         sessions = buckets.gather(narrow)
         try:
             sessions.persist().count()

@@ -1,5 +1,7 @@
 """Marts from sessions that are shuffled once, into buckets of users."""
 
+from pyspark.sql import functions as F
+
 from earmark.marts.builder import MartBuilder
 from earmark.operators import buckets
 from earmark.plans.publish import publish_folder
@@ -8,7 +10,7 @@ from earmark.schema import MART_NAMES
 from earmark.sql_text import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.metering import metered
-from tests.samples import session, title, write_folder
+from tests.samples import frame, session, title, write_folder
 
 
 def test_all_marts_and_reports_share_one_shuffle_of_the_sessions(spark, no_broadcast, tmp_path):
@@ -29,3 +31,12 @@ def test_huge_accounts_are_spread_and_their_marts_stay_right(spark, no_broadcast
         assert builder.usage.sessions.where("puid = 'shared'").select(buckets.BUCKET).distinct().count() > 20
         for mart in MART_NAMES:
             assert_same_rows(builder.build(mart), run_sql(statement(mart), data_dir))
+
+
+def test_more_sessions_get_more_tasks_of_even_size(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    copies = spark.range(1_000_000).crossJoin(frame(spark, "sessions", [session()]))
+    sessions = copies.withColumn("puid", (F.col("id") % 50_000).cast("string"))
+    with Usage.of(sessions, frame(spark, "titles", [title()])).gathered() as usage:
+        sizes = [size for _, size in usage.sessions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 210_000
