@@ -95,7 +95,7 @@ def upsert_sessions(spark: SparkSession, data_dir: str, output_root: str | None
     """Merge new, late and corrected sessions into the stored session table, which starts as the export."""
     folder = DataFolder(spark, data_dir)
     table = FedTable(spark, child(output_folder(spark, output_root, "tables"), "sessions"), SESSION_RULES)
-    table.start_with(folder.sessions())
+    table.start_with(folder.sessions(), shuffle=False)
     table.merge(folder.session_feed())
     return table.read()
 
@@ -104,7 +104,7 @@ def upsert_titles(spark: SparkSession, data_dir: str, output_root: str | None =
     """Merge additions, revisions and withdrawals into the stored catalog, which starts as the export."""
     folder = DataFolder(spark, data_dir)
     table = FedTable(spark, child(output_folder(spark, output_root, "tables"), "titles"), TITLE_RULES)
-    table.start_with(folder.titles())
+    table.start_with(folder.titles(), shuffle=False)
     table.merge(folder.title_feed())
     return table.read()
 

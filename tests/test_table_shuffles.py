@@ -1,10 +1,16 @@
 """What stored tables shuffle when they are started and read."""
 
+from hashlib import sha512
+
+import pytest
 from pyspark.sql import functions as F
 
+from earmark.registry import all_queries
 from earmark.sources.versioned_table import VersionedTable
-from tests.comparison import rows_of
+from earmark.sql_text import statement
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.metering import metered
+from tests.samples import change, message, session, title, write_folder
 
 
 def test_starting_and_reading_a_changed_table_can_do_with_shuffling_keys(spark, no_broadcast, tmp_path):
@@ -17,3 +23,19 @@ def test_starting_and_reading_a_changed_table_can_do_with_shuffling_keys(spark,
         stored = rows_of(table.read())
     assert len(stored) == 5_000 and stored[1:3] == [(1, "v1"), (2, "v2")]
     assert work.bytes_shuffled < 5_000 * 128 / 4
+
+
+@pytest.mark.parametrize("name", ["upsert_sessions", "upsert_titles"])
+def test_a_merge_does_not_shuffle_the_exported_rows(spark, no_broadcast, tmp_path, name):
+    texts = [sha512(str(number).encode()).hexdigest() for number in range(5_000)]
+    data_dir = write_folder(
+        tmp_path,
+        [session(number, text) for number, text in enumerate(texts)],
+        [title(str(number), author=text) for number, text in enumerate(texts)],
+        [message(1, 0, session(7, hours=2.0)), message(2, 0, session(5_000))],
+        [change(1, 0, title("7", 3.0)), change(2, 0, title("5000"))],
+    )
+    with metered(spark) as work:
+        stored = all_queries()[name](spark, data_dir).toArrow()
+    assert_same_rows(stored, run_sql(statement(name), data_dir))
+    assert work.bytes_shuffled < 5_000 * 128 / 4
