@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earmark.functions.measures import total
 from earmark.operators.frames import union_all
 from earmark.schema import TITLE, USER
 from earmark.sources.mart_store import MartStore, hours_column
 
 TOLERANCE_HOURS = 0.0001
 
-_COMPARED_BY = {"user_mart": USER, "content_mart": TITLE, "daily_user_mart": USER}
+_COMPARED_BY = {USER: ("user_mart", "daily_user_mart"), TITLE: ("content_mart",)}
 
 
 def reconcile(store: MartStore, tolerance: float = TOLERANCE_HOURS) -> DataFrame:
@@ -20,21 +23,28 @@ def reconcile(store: MartStore, tolerance: float = TOLERANCE_HOURS) -> DataFrame
     Marts of one complete run agree. Keys on one side only, or with other hours, show that old and new marts lie
     side by side. The genre mart is left out because it counts an hour once per genre.
     """
-    progress = store.read("user_content_mart")
-    return union_all(_compare(progress, store.read(mart), mart, key, tolerance) for mart, key in _COMPARED_BY.items())
+    return union_all(_compare(store, marts, key, tolerance) for key, marts in _COMPARED_BY.items())
 
 
-def _compare(progress: DataFrame, other: DataFrame, mart: str, key: str, tolerance: float) -> DataFrame:
-    signed = progress.select(key, F.col("total_hours").alias("hours"), F.lit(1).alias("side")).unionByName(
-        other.select(key, F.col(hours_column(mart)).alias("hours"), F.lit(-1).alias("side"))
-    )
-    keys = signed.groupBy(key).agg(
-        (F.min("side") < F.max("side")).alias("on_both_sides"),
-        F.abs(F.sum(F.col("hours") * F.col("side"))).alias("gap"),
+def _compare(store: MartStore, marts: Sequence[str], key: str, tolerance: float) -> DataFrame:
+    """One row for each of the ``marts`` that share a ``key``, from one shuffle. Side 0 is the user-content mart."""
+    sides = dict(enumerate(["user_content_mart", *marts]))
+    rows = union_all(
+        store.read(mart).select(key, F.col(hours_column(mart)).alias("hours"), F.lit(side).alias("side"))
+        for side, mart in sides.items()
     )
-    return keys.select(
-        F.lit(mart).alias("mart"),
-        F.count("*").alias("keys_checked"),
-        F.count_if(~F.col("on_both_sides")).alias("keys_one_sided"),
-        F.count_if(F.col("on_both_sides") & (F.col("gap") > tolerance)).alias("keys_differing"),
+    keys = rows.groupBy(key).agg(
+        *(F.bool_or(F.col("side") == side).alias(f"on_{side}") for side in sides),
+        *(total(F.when(F.col("side") == side, F.col("hours"))).alias(f"hours_{side}") for side in sides),
     )
+
+    def verdict(side: int) -> Column:
+        expected, found, gap = F.col("on_0"), F.col(f"on_{side}"), F.abs(F.col("hours_0") - F.col(f"hours_{side}"))
+        return F.struct(
+            F.lit(sides[side]).alias("mart"),
+            F.count_if(expected | found).alias("keys_checked"),
+            F.count_if(expected != found).alias("keys_one_sided"),
+            F.count_if(expected & found & (gap > tolerance)).alias("keys_differing"),
+        )
+
+    return keys.select(F.array(*map(verdict, range(1, len(sides)))).alias("verdicts")).select(F.inline("verdicts"))
