@@ -13,7 +13,7 @@ from earmark.functions.dates import weekday_label
 from earmark.functions.measures import comparable_hours, finished_fraction
 from earmark.marts.plays import PLAY_GRAIN, roll_up, session_plays
 from earmark.marts.profiles import user_profiles
-from earmark.operators.buckets import BUCKET
+from earmark.operators.buckets import BUCKET, join_in_place
 from earmark.operators.joins import splittable_join
 from earmark.preparation.catalog import COPIES, GENRE_FACET, LABELS
 from earmark.preparation.usage import Usage
@@ -161,7 +161,7 @@ class MartBuilder:
 
     def _days(self) -> DataFrame:
         days = (
-            self.usage.totals(*self.by, USER, BUSINESS_DATE, TITLE)
+            self._daily_totals()
             .groupBy(*self.by, USER, F.col(BUSINESS_DATE).alias(SESSION_DATE))
             .agg(
                 F.count("*").alias("content_count"),
@@ -171,6 +171,17 @@ class MartBuilder:
         )
         return self._in_order(days.withColumn("day_of_week", weekday_label(SESSION_DATE)), "daily_user_mart")
 
+    def _daily_totals(self) -> DataFrame:
+        """The totals per user, date and title. Shared plays in buckets have brought the catalog there already."""
+        grain = (USER, *self.by, BUSINESS_DATE, TITLE)
+        in_buckets = self.shared_plays is not None and BUCKET in self.shared_plays.columns
+        if not in_buckets or self.usage.join_titles.broadcasts(self.usage.catalog.copies_by()):
+            return self.usage.totals(*grain)
+        grouped = self.usage.sessions.groupBy(*dict.fromkeys([*grain, BUCKET]))
+        sums = grouped.agg(F.count("*").alias("sessions"), F.sum(HOURS).alias("total_hours"))
+        joined = join_in_place(sums, self.shared_plays.select(BUCKET, TITLE, COPIES).distinct(), TITLE)
+        return joined.withColumns({name: F.col(name) * F.col(COPIES) for name in ("sessions", "total_hours")})
+
     def title_reach(self) -> DataFrame:
         """Each played title's ``unique_users``, ``total_hours`` and ``avg_finished_percent``."""
         return (

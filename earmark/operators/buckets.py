@@ -94,6 +94,12 @@ class Buckets:
         return in_place.unionByName(job(rows.where(spread).drop(BUCKET), [self.key]))
 
 
+def join_in_place(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join without a shuffle, for a ``lookup`` that lies in the rows' buckets with one row per key in each."""
+    answer = F.array(F.struct(*lookup.drop(BUCKET, key).columns))
+    return _answered(rows, lookup.select(BUCKET, key, answer.alias("_answer")), key, "inner")
+
+
 def _answered(rows: DataFrame, answers: DataFrame, key: str, how: str) -> DataFrame:
     """The rows with each entry of the list ``_answer`` that lies in their bucket under their key."""
     answer_first = Window.partitionBy(key, BUCKET).orderBy("_asks").rowsBetween(Window.unboundedPreceding, 0)

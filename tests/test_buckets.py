@@ -40,3 +40,11 @@ def test_more_sessions_get_more_tasks_of_even_size(spark, configure):
     with Usage.of(sessions, frame(spark, "titles", [title()])).gathered() as usage:
         sizes = [size for _, size in usage.sessions.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000_000 and max(sizes) < 210_000
+
+
+def test_the_daily_mart_finds_the_catalog_in_the_shared_plays(spark, no_broadcast, messy_dir):
+    with Usage.read(spark, messy_dir).gathered() as usage, MartBuilder(usage).sharing_plays(False) as builder:
+        with metered(spark) as work:
+            days = builder.daily_user_mart().toArrow()
+    assert_same_rows(days, run_sql(statement("daily_user_mart"), messy_dir))
+    assert work.rows_shuffled == 0
