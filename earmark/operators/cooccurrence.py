@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import SCORE_DECIMALS, comparable_score
-from earmark.operators.frames import fan_out
+from earmark.operators.buckets import BUCKET, Buckets
+from earmark.operators.frames import fan_out, union_all
 from earmark.operators.joins import splittable_join
 from earmark.operators.ranking import number_rows, top_per_group
 from earmark.operators.sieve import likely_rows
@@ -28,6 +29,9 @@ BASKET_LIMIT = 500
 # Up to so many items, every task can count all pairs before the shuffle.
 _FEW_ITEMS = 1_000
 
+# With baskets of some dozen items, a task can count the pairs of so many memberships in memory.
+_MEMBERSHIPS_PER_TASK = 60_000
+
 _PAIR = ["item_a", "item_b", "size_a", "size_b"]
 _CLASS = ["member", "fingerprint"]
 _MASK = ["mask_0", "mask_1", "mask_2", "mask_3"]
@@ -91,8 +95,9 @@ def nearest_items(
     listings = stage(_listings(heavy, wanted), "listings")
     smallest = _side(_smallest(listings, ["signature"], limit), "partner", "signature")
     likely = splittable_join(_side(listings, "seeker", "signature"), smallest, ["signature"])
-    known = stage(_exact_pairs(found.unionByName(_uncounted_pairs(likely)), heavy, wanted), "known-pairs")
-    provisional = stage(_ranked(known, limit), "provisional-lists")
+    settled, known = _settled_and_counted(found.unionByName(_uncounted_pairs(likely)), heavy, wanted)
+    known = stage(known, "known-pairs")
+    provisional = stage(_ranked(settled.unionByName(known), limit), "provisional-lists")
 
     last_in_list = provisional.where(F.col("rank") == limit)
     floors = last_in_list.select("item", comparable_score("cosine").alias("floor"))
@@ -110,7 +115,7 @@ def nearest_items(
 def _split_members(
     memberships: DataFrame, member: str, item: str, wanted: Overlap, basket_limit: int
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The items that are large enough, their rows of ordinary members and, if there are any, of heavy ones.
+    """The items that are large enough, the rows of ordinary members and, if any, those items' rows of heavy ones.
 
     Each item has its ``size`` and a small ``code``. Codes ascend with the size, and are odd if it has a heavy member.
     """
@@ -125,7 +130,7 @@ def _split_members(
     items = stage(numbered.select("item", "size", (2 * F.col("place") + F.col("has_heavy")).alias("code")), "items")
     if items.count() < 2**30:
         items = items.withColumn("code", F.col("code").cast("int"))
-    ordinary = splittable_join(rows.where(~is_heavy), items, ["item"])
+    ordinary = rows.where(~is_heavy).select("member", "item")
     if heavy_members.isEmpty():
         return items, ordinary, None
     heavy = splittable_join(rows.where(is_heavy), items.drop("code"), ["item"])
@@ -163,16 +168,18 @@ def _basket_pairs(items: DataFrame, ordinary: DataFrame, wanted: Overlap) -> Dat
     the least to count for the largest items, and only the pairs that are kept get their items back.
     """
     later_codes = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    item_count, memberships = items.select(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    buckets = Buckets.for_count(items.sparkSession, "member", memberships, _MEMBERSHIPS_PER_TASK)
     lists = (
-        fan_out(ordinary, "member")
-        .groupBy("member")
+        buckets.join(buckets.gather(ordinary), items.select("item", "code"), "item", asking=buckets.label(ordinary))
+        .groupBy("member", BUCKET)
         .agg(F.sort_array(F.collect_list("code")).alias("basket"))
         .select("basket", F.posexplode("basket").alias("index", "first"))
         .where(F.col("index") + 1 < F.size("basket"))
         .select("first", later_codes.alias("later"))
     )
-    if items.count() > _FEW_ITEMS:
-        lists = fan_out(lists, "first")
+    if item_count > _FEW_ITEMS:
+        lists = lists.repartition(buckets.width, "first")
     shared, is_open = F.col("shared"), F.col("first").bitwiseAND(F.col("second")) % 2 == 1
     pairs = (
         lists.select("first", F.explode("later").alias("second"))
@@ -258,12 +265,17 @@ def _exact_pairs(found: DataFrame, heavy: DataFrame | None, wanted: Overlap) ->
     """The wanted pairs among those ``found``. Only the open ones with sizes close enough to qualify are shuffled."""
     if heavy is None:
         return found.drop("is_open")
+    return union_all(_settled_and_counted(found, heavy, wanted))
+
+
+def _settled_and_counted(found: DataFrame, heavy: DataFrame, wanted: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The wanted pairs that no heavy member can add to, and those of two items that both have heavy members."""
     larger = F.greatest("size_a", "size_b")
     possible = stage(found.where(wanted.is_enough(F.least("size_a", "size_b"), larger)), "pairs")
     still_open = possible.where("is_open").groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     counted = _add_heavy_members(stage(still_open, "open-pairs"), heavy)
     settled = possible.where(~F.col("is_open")).drop("is_open")
-    return settled.unionByName(counted.where(wanted.is_enough(F.col("shared"), larger)))
+    return settled, counted.where(wanted.is_enough(F.col("shared"), larger))
 
 
 def _add_heavy_members(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

@@ -145,3 +145,12 @@ def test_pairs_that_one_member_shares_are_not_shuffled_row_by_row(spark, no_broa
         found = ranked_by_spark(spark, memberships, 3, basket_limit=50)
     assert found == best_partners(brute_force(memberships, Overlap(2)), 3)
     assert work.rows_shuffled < sum(math.comb(len(basket), 2) for basket in baskets)
+
+
+def test_one_heavy_member_does_not_have_all_pairs_stored_twice(spark):
+    baskets = [range(200), range(200), range(195, 400)]
+    memberships = [(f"m{member}", f"{item:03}") for member, basket in enumerate(baskets) for item in basket]
+    with metered(spark) as work:
+        found = ranked_by_spark(spark, memberships, 3, basket_limit=200)
+    assert found == best_partners(brute_force(memberships, Overlap(2)), 3)
+    assert work.rows_written < 1.5 * math.comb(200, 2)
