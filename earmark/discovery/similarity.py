@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earmark.functions.measures import SCORE_DECIMALS
+from earmark.operators.buckets import BUCKET, Buckets
 from earmark.operators.cooccurrence import Overlap, nearest_items, overlapping_items
 from earmark.operators.graphs import connected_components, spread_from
 from earmark.operators.joins import splittable_join
@@ -19,10 +20,26 @@ from earmark.preparation.usage import Usage
 from earmark.schema import GENRE, TITLE, USER
 from earmark.sources.scratch import stage
 
+# A task can sort the users and titles of so many sessions in memory.
+_SESSIONS_PER_TASK = 500_000
+
 
 def played_titles(usage: Usage) -> DataFrame:
-    """Who played what, stored once for the several passes that the jobs here make over it."""
-    return stage(usage.identified().distinct(USER, TITLE), "played")
+    """Who played what, stored once for the several passes that the jobs here make over it.
+
+    The sessions are shuffled once, by user. A user's titles are stored side by side, which keeps the files and all
+    later shuffles by user small.
+    """
+    sessions = usage.identified().sessions.select(USER, TITLE)
+    buckets = Buckets.of(sessions, USER, [TITLE], _SESSIONS_PER_TASK)
+    shelves = buckets.gather(sessions).groupBy(USER, BUCKET).agg(F.collect_set(TITLE).alias("titles"))
+    try:
+        shelves.persist().count()
+        pairs = shelves.select(USER, BUCKET, F.explode("titles").alias(TITLE))
+        listed = buckets.join(pairs, usage.catalog.copies_by(), TITLE, asking=pairs)
+        return stage(listed.select(USER, TITLE).sortWithinPartitions(USER, TITLE), "played")
+    finally:
+        shelves.unpersist()
 
 
 def nearest_titles(played: DataFrame, limit: int = 10, min_shared: int = 2) -> DataFrame:
