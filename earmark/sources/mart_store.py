@@ -49,7 +49,7 @@ class MartStore:
 
     def write(self, mart: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace one mart, leaving the others as they are, and return it as stored. ``run_id`` is noted beside it."""
-        stored = write_folder(require_columns(rows, MARTS[mart], mart), self.path(mart))
+        stored = write_folder(require_columns(rows, MARTS[mart], mart), self.path(mart), compression="zstd")
         if run_id:
             touch(self.spark, self._run_marker(mart, run_id))
         return stored
