@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earmark.functions.genres import split_genres
 from earmark.functions.measures import has_usable_duration
+from earmark.operators.frames import fan_out
 from earmark.operators.quantiles import exact_quantiles
 from earmark.schema import CONTENT_TYPE, DURATION, GENRE, GENRE_LIST, TITLE
 
@@ -93,15 +94,17 @@ class Catalog:
         """The :meth:`lengths` together with each title's ``labels``: its distinct content types and genres.
 
         A label has a ``facet``, a ``value`` and the number of its ``mentions`` in the title's rows. Repeats are counted
-        before they are listed, so a key with any number of copies has a short list.
+        before they are listed, so a key with any number of copies has a short list. Genres are shuffled as the one
+        text that they come in, and split afterwards.
         """
         values = F.concat(F.array(CONTENT_TYPE), F.array_remove(F.coalesce(split_genres(GENRE_LIST), F.array()), ""))
         facet = F.when(F.col("index") == 0, TYPE_FACET).otherwise(GENRE_FACET)
+        alike = self.imputed().groupBy(TITLE, CONTENT_TYPE, GENRE_LIST)
         return (
-            self.imputed()
-            .select(TITLE, DURATION, F.posexplode_outer(values).alias("index", "value"))
+            fan_out(alike.agg(F.count("*").alias(COPIES), F.max(DURATION).alias(DURATION)), TITLE)
+            .select(TITLE, COPIES, DURATION, F.posexplode_outer(values).alias("index", "value"))
             .groupBy(TITLE, facet.alias("facet"), "value")
-            .agg(F.count("*").alias("mentions"), F.max(DURATION).alias(DURATION))
+            .agg(F.sum(COPIES).alias("mentions"), F.max(DURATION).alias(DURATION))
             .groupBy(TITLE)
             .agg(
                 F.sum(F.when(F.col("facet") == TYPE_FACET, F.col("mentions"))).alias(COPIES),
